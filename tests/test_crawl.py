@@ -195,7 +195,8 @@ def test_stats_totals_equal_sum_over_origins(spark):
 def test_seed_frontier_strips_and_dedupes(spark):
     lines = spark.createDataFrame([(" http://a.com/\r",), ("http://a.com/",), ("",), ("\t",), ("# note",), ("HTTP://A.com",)], "value string")
     got = {(r.url, r.depth, r.baseDomain) for r in crawls.seed_frontier(lines).collect()}
-    assert got == {("http://a.com/", 0, True), ("# note", 0, False), ("HTTP://A.com", 0, True)}
+    # "# note" has neither scheme nor authority and an empty path, so it counts as a root.
+    assert got == {("http://a.com/", 0, True), ("# note", 0, True), ("HTTP://A.com", 0, True)}
 
 
 def test_invalid_mode_is_rejected_before_any_write():
