@@ -21,6 +21,8 @@ from telarana.operators import extract, frontier, reports, search
 from telarana.plans import crawl as crawls
 from telarana.plans.state import CrawlStore, crawl_output
 from telarana.session import fresh_dir
+from telarana.sources.http import fetch_urls as _fetch_live
+from telarana.sources.http import live_fetcher
 from telarana.sources.tables import read_seed_lines, read_table, table_path
 
 # ----------------------------------------------------------------- inputs
@@ -121,6 +123,11 @@ def fetch_recorded(spark, folder):
     return cap.fetch_recorded(scan_frontier(spark, folder), _t(spark, folder, "capture_log"))
 
 
+def fetch_urls(spark, folder, timeout: float = 3.0, per_site: int = 4):
+    """Fetch every pending frontier URL over HTTP into the responses table."""
+    return _fetch_live(scan_frontier(spark, folder), timeout=timeout, per_site=per_site)
+
+
 def select_explore(spark, folder):
     return frontier.select_explore(_pending(spark, folder))
 
@@ -339,6 +346,13 @@ def run_crawl(spark, folder, settings: crawls.CrawlSettings, name: str) -> crawl
     return crawls.crawl(store, fetch, settings)
 
 
+def crawl_live_fetch(spark, folder, timeout: float = 3.0, per_site: int = 4):
+    """One normal-mode round whose selection is fetched from live web servers."""
+    store = _store(spark, folder, "crawl_live_fetch")
+    fetch = live_fetcher(timeout=timeout, per_site=per_site)
+    return crawls.crawl(store, fetch, crawls.CrawlSettings(mode="normal")).output()
+
+
 def crawl_round_normal(spark, folder):
     return run_crawl(spark, folder, crawls.CrawlSettings(mode="normal"), "crawl_round_normal").output()
 
