@@ -15,6 +15,22 @@ from telarana.functions.urls import strip_ws, url_is_root, url_origin
 from telarana.schemas import HEADING_LEVELS, META_NAMES
 
 
+def explode_items(df: DataFrame, keep: list, items: Column, name: str, position: str | None = None) -> DataFrame:
+    """One row per element of ``items`` (whose elements are never NULL), with
+    the ``keep`` columns and, when ``position`` is given, a 0-based position.
+
+    The outer generator is used and its NULL row for an empty array dropped.
+    An inner ``explode`` lets the optimizer infer a ``size(items) > 0`` filter
+    and push it below the projection that tokenises the page, which would run
+    the tokeniser twice per page.
+    """
+    if position is None:
+        out = df.select(*keep, F.explode_outer(items).alias(name))
+    else:
+        out = df.select(*keep, F.posexplode_outer(items).alias(position, name))
+    return out.where(F.col(name).isNotNull())
+
+
 def parse_pages(pages: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``parsed`` from the page text column (drops the text)."""
     return pages.withColumn("parsed", parse_html(F.col(text_col))).drop(text_col)
@@ -30,7 +46,7 @@ def page_content(parsed: DataFrame) -> DataFrame:
 
 def page_headings(parsed: DataFrame) -> DataFrame:
     """Long form: one row per heading with its level and position in the level."""
-    return parsed.select("url", F.explode("parsed.headings").alias("h")).select(
+    return explode_items(parsed, ["url"], F.col("parsed.headings"), "h").select(
         "url", F.col("h.level").alias("level"), F.col("h.position").alias("position"), F.col("h.text").alias("text")
     )
 
@@ -79,7 +95,7 @@ def kept_links(all_links: bool) -> Column:
 
 def page_links(parsed: DataFrame, all_links: bool = False) -> DataFrame:
     """One row per kept link with its 1-based position among the kept links."""
-    return parsed.select("url", F.posexplode(kept_links(all_links)).alias("pos", "link")).select(
+    return explode_items(parsed, ["url"], kept_links(all_links), "link", "pos").select(
         "url", (F.col("pos") + 1).cast("int").alias("position"), "link"
     )
 

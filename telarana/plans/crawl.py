@@ -21,7 +21,7 @@ from telarana import schemas
 from telarana.functions.html import parse_html
 from telarana.functions.urls import strip_ws, url_is_root, url_origin
 from telarana.operators.captures import classify, newest_captures
-from telarana.operators.extract import kept_links, page_records
+from telarana.operators.extract import explode_items, kept_links, page_records
 from telarana.operators.frontier import (
     crawl_budget,
     link_rows,
@@ -192,9 +192,7 @@ def run_level(
 
     frontier, visited, errors = store.state(below=batch)
     successes = results.where(F.col("outcome") == "success")
-    edges = successes.select(
-        F.col("depth").alias("parent_depth"), F.explode(kept_links(settings.all_links)).alias("url")
-    )
+    edges = explode_items(successes, [F.col("depth").alias("parent_depth")], kept_links(settings.all_links), "url")
     queued = link_rows(edges, frontier, visited, errors, settings.max_depth)
     has_links = not queued.isEmpty()
     if has_links:

@@ -151,7 +151,7 @@ def _link_rows(spark, folder, max_depth: int = 1, all_links: bool = False) -> Da
     parents = pages.join(fr.select("url", "depth"), "url", "left").withColumn(
         "parent_depth", F.coalesce(F.col("depth"), F.lit(0))
     )
-    edges = parents.select("parent_depth", F.explode(extract.kept_links(all_links)).alias("url"))
+    edges = extract.explode_items(parents, ["parent_depth"], extract.kept_links(all_links), "url")
     return frontier.link_rows(edges, fr, vi, er, max_depth)
 
 
@@ -461,7 +461,7 @@ def seed_reachability(spark, folder, max_hops: int = 3, all_links: bool = False)
     root = fresh_dir(spark, "seed_reachability")
     seeds = crawls.seed_frontier(read_seed_lines(spark, table_path(folder, "seed_list"))).select("url")
     pages = capture_pages(spark, folder)
-    edges = pages.select(F.col("url").alias("src"), F.explode(extract.kept_links(all_links)).alias("url")).distinct()
+    edges = extract.explode_items(pages, [F.col("url").alias("src")], extract.kept_links(all_links), "url").distinct()
     edges.write.mode("overwrite").parquet(f"{root}/edges")
     edges = spark.read.parquet(f"{root}/edges")
     seeds.select("url", F.lit(0).alias("hops")).write.mode("overwrite").parquet(f"{root}/reached/hops=0")

@@ -28,7 +28,7 @@ from telarana import schemas
 from telarana.functions.html import parse_html
 from telarana.functions.urls import url_is_root
 from telarana.operators.captures import capture_fingerprint, classify, newest_captures
-from telarana.operators.extract import kept_links, page_records
+from telarana.operators.extract import explode_items, kept_links, page_records
 from telarana.plans.state import crawl_output
 
 IDENTITY = ("url", "status", "charset", "body_digest", "failure", "message", "fetchedAt")
@@ -120,7 +120,9 @@ def discovered_link_stream(stream: DataFrame, root: str, checkpoint: str, once:
         classify(stream)
         .where(F.col("outcome") == "success")
         .select(F.col("url").alias("page"), "fetchedAt", parse_html(F.col("text")).alias("parsed"))
-        .select("page", "fetchedAt", F.explode("parsed.links").alias("url"))
+    )
+    pairs = (
+        explode_items(pairs, ["page", "fetchedAt"], F.col("parsed.links"), "url")
         .groupBy("url", "page")
         .agg(F.min("fetchedAt").alias("first_seen"))
     )
@@ -227,8 +229,12 @@ class StreamFold:
         )
         known = frontier.select("url").unionByName(visited.select("url")).unionByName(errors.select("url"))
         queued = (
-            ok.where(F.col("depth") + 1 <= self.max_depth)
-            .select((F.col("depth") + 1).alias("depth"), F.explode(kept_links(self.all_links)).alias("url"))
+            explode_items(
+                ok.where(F.col("depth") + 1 <= self.max_depth),
+                [(F.col("depth") + 1).alias("depth")],
+                kept_links(self.all_links),
+                "url",
+            )
             .groupBy("url")
             .agg(F.min("depth").cast("int").alias("depth"))
             .join(known, "url", "left_anti")
