@@ -58,3 +58,16 @@ def test_page_records_headers_struct(spark):
     ).first()
     assert rec.headers.h1 == ["a", "b"] and rec.headers.h3 == ["c"] and rec.headers.h2 is None
     assert rec.title == "T" and rec.baseDomain is False
+
+
+def test_links_and_headings_tokenise_each_page_once(spark):
+    pages = spark.createDataFrame(
+        [("http://a.com/", "<h1>h</h1><a href='http://a.com/x'>x</a><a href='http://b.com/'>b</a>"), ("http://a.com/e", "")],
+        "url string, text string",
+    )
+    parsed = extract.parse_pages(pages)
+    for df in (extract.page_links(parsed, all_links=True), extract.page_links(parsed), extract.page_headings(parsed)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("ArrowEvalPython") == 1
+    assert sorted(r.link for r in extract.page_links(parsed, all_links=True).collect()) == ["http://a.com/x", "http://b.com/"]
+    assert [r.link for r in extract.page_links(parsed).collect()] == ["http://a.com/x"]
