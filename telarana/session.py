@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins and
 # coalesces partitions from measured sizes, skewed partitions are split, and
-# timestamps are UTC everywhere.
+# timestamps are UTC everywhere.  Streaming state (seen captures, newest
+# capture per URL) never expires, so it lives in RocksDB on local disk rather
+# than on the executor heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
