@@ -221,6 +221,30 @@ def recovered_errors(errors: DataFrame, captures: DataFrame) -> DataFrame:
     )
 
 
+def broken_links(links: DataFrame, errors: DataFrame) -> DataFrame:
+    """Link rows ``(url, position, link)`` whose target failed for good, with
+    the stored ``errorType`` and ``message`` of that target.
+
+    An equi-join on the link target; a failed page linked from a third of all
+    pages makes one skewed key, which adaptive execution splits on the link
+    side.
+    """
+    failed = errors.select(F.col("url").alias("link"), "errorType", "message")
+    return links.join(failed, "link").select("url", "position", "link", "errorType", "message")
+
+
+def orphan_pages(visited: DataFrame, links: DataFrame) -> DataFrame:
+    """Visited pages that no other decoded page links to: ``(url, origin, baseDomain)``.
+
+    Self-links do not count.  The link targets are reduced to distinct strings
+    (with partial aggregation) before the anti-join with the visited table.
+    """
+    inbound = links.where(F.col("link") != F.col("url")).select(F.col("link").alias("url")).distinct()
+    return visited.select("url", "baseDomain").join(inbound, "url", "left_anti").select(
+        "url", url_origin("url").alias("origin"), "baseDomain"
+    )
+
+
 def capture_problems(captures: DataFrame) -> DataFrame:
     """Every capture row with its first broken rule (NULL when clean)."""
     status, failure, body = F.col("status"), F.col("failure"), F.col("body")

@@ -193,10 +193,11 @@ def run_level(
     frontier, visited, errors = store.state(below=batch)
     successes = results.where(F.col("outcome") == "success")
     edges = explode_items(successes, [F.col("depth").alias("parent_depth")], kept_links(settings.all_links), "url")
-    queued = link_rows(edges, frontier, visited, errors, settings.max_depth)
-    has_links = not queued.isEmpty()
-    if has_links:
-        store.write("frontier", queued, batch)
+    # The new frontier rows are written once and counted from the written
+    # batch, so the anti-join against the whole state runs a single time.
+    store.write("frontier", link_rows(edges, frontier, visited, errors, settings.max_depth), batch)
+    queued_count = store.read_batches("frontier", only=batch).count()
+    has_links = queued_count > 0
     store.write("visited", page_records(successes), batch)
     store.write(
         "errors",
@@ -219,7 +220,7 @@ def run_level(
         .first()
         .asDict()
     )
-    counts["queued"] = store.read_batches("frontier", only=batch).count() if has_links else 0
+    counts["queued"] = queued_count
     info = {
         "level": level,
         "run_start": run_start,

@@ -254,6 +254,16 @@ def recovered_errors(spark, folder):
     return reports.recovered_errors(_t(spark, folder, "crawl_errors"), _t(spark, folder, "capture_log"))
 
 
+def broken_links(spark, folder):
+    """Links of decoded pages that point at URLs stored as failed."""
+    return reports.broken_links(_all_links(spark, folder), _t(spark, folder, "crawl_errors"))
+
+
+def orphan_pages(spark, folder):
+    """Visited pages without an inbound link from another decoded page."""
+    return reports.orphan_pages(_t(spark, folder, "visited_pages"), _all_links(spark, folder))
+
+
 def validate_capture_log(spark, folder):
     """Problem rows; writes the quarantine and the clean capture table."""
     out = fresh_dir(spark, "validate_capture_log")
