@@ -84,13 +84,16 @@ def _level_texts(level: int) -> Column:
     return F.when(F.size(texts) > 0, texts).alias(f"h{level}")
 
 
+def internal_links(links: Column, page_url: Column) -> Column:
+    """The links of ``links`` whose origin equals the origin of ``page_url``."""
+    origin = url_origin(page_url)
+    return F.filter(links, lambda link: url_origin(link) == origin)
+
+
 def kept_links(all_links: bool) -> Column:
     """Absolute links of the page, restricted to its own origin unless ``all_links``."""
     links = F.col("parsed.links")
-    if all_links:
-        return links
-    origin = url_origin(F.col("url"))
-    return F.filter(links, lambda link: url_origin(link) == origin)
+    return links if all_links else internal_links(links, F.col("url"))
 
 
 def page_links(parsed: DataFrame, all_links: bool = False) -> DataFrame:
@@ -118,3 +121,9 @@ def keyword_items(visited: DataFrame) -> DataFrame:
     return visited.select("url", F.posexplode("meta.keywords").alias("pos", "keyword")).select(
         "url", (F.col("pos") + 1).cast("int").alias("position"), "keyword"
     )
+
+
+def page_keywords(parsed: DataFrame) -> DataFrame:
+    """``(url, keywords)``: the last non-empty keywords meta tag, split on ','
+    with each item stripped; NULL when the page has none."""
+    return parsed.select("url", split_keywords(meta_value("keywords")).alias("keywords"))

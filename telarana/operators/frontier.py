@@ -23,10 +23,15 @@ def known_urls(frontier: DataFrame, visited: DataFrame, errors: DataFrame) -> Da
     return frontier.select("url").unionByName(visited.select("url")).unionByName(errors.select("url"))
 
 
+def dequeue_done(frontier: DataFrame, done: DataFrame) -> DataFrame:
+    """Frontier rows whose URL is not in ``done(url)``; timed-out URLs, never
+    finished, stay queued."""
+    return frontier.join(done.select("url"), "url", "left_anti")
+
+
 def pending(frontier: DataFrame, visited: DataFrame, errors: DataFrame) -> DataFrame:
     """Frontier rows whose URL is neither visited nor failed (url, depth, baseDomain)."""
-    done = visited.select("url").unionByName(errors.select("url"))
-    return frontier.select("url", "depth", "baseDomain").join(done, "url", "left_anti")
+    return dequeue_done(frontier.select("url", "depth", "baseDomain"), completed_urls(visited, errors))
 
 
 def scan_frontier(frontier: DataFrame, visited: DataFrame, errors: DataFrame) -> DataFrame:
@@ -71,6 +76,20 @@ def unseen_links(link_targets: DataFrame, frontier: DataFrame, visited: DataFram
     return link_targets.select("url").distinct().join(known_urls(frontier, visited, errors), "url", "left_anti")
 
 
+def depth_gate(edges: DataFrame, max_depth: int) -> DataFrame:
+    """Edges ``(parent_depth, url)`` whose parent may still yield links
+    (``parent_depth + 1 <= max_depth``), as ``(url, depth)`` one level deeper."""
+    return edges.where(F.col("parent_depth") + 1 <= max_depth).select(
+        "url", (F.col("parent_depth") + 1).cast("int").alias("depth")
+    )
+
+
+def unique_urls(rows: DataFrame) -> DataFrame:
+    """One ``(url, depth)`` row per URL, at its smallest depth.  The partial
+    aggregation collapses repeats of a hot URL before the shuffle."""
+    return rows.groupBy("url").agg(F.min("depth").cast("int").alias("depth"))
+
+
 def link_rows(edges: DataFrame, frontier: DataFrame, visited: DataFrame, errors: DataFrame, max_depth: int) -> DataFrame:
     """New frontier rows from ``edges(parent_depth, url)``.
 
@@ -78,12 +97,7 @@ def link_rows(edges: DataFrame, frontier: DataFrame, visited: DataFrame, errors:
     targets already in a state table are dropped; each remaining target is
     queued once at the smallest ``d + 1``.
     """
-    fresh = (
-        edges.where(F.col("parent_depth") + 1 <= max_depth)
-        .select("url", (F.col("parent_depth") + 1).cast("int").alias("depth"))
-        .groupBy("url")
-        .agg(F.min("depth").alias("depth"))
-    )
+    fresh = unique_urls(depth_gate(edges, max_depth))
     return fresh.join(known_urls(frontier, visited, errors), "url", "left_anti").select(
         "url", "depth", url_is_root("url").alias("baseDomain")
     )

@@ -293,6 +293,44 @@ def crawl(
     return CrawlRun(store, batches, levels)
 
 
+def crawl_round(
+    store: CrawlStore,
+    fetch: Fetcher,
+    mode: str = "normal",
+    limit: int | None = 1016,
+    max_depth: int = 1,
+    all_links: bool = False,
+    visited_at: _dt.datetime | None = None,
+) -> CrawlRun:
+    """One pass in ``normal`` or ``explore`` mode: select, fetch, classify,
+    tokenise, queue new links and store the level.  ``in-depth`` mode always
+    recurses; use :func:`crawl_recursive` for it."""
+    if mode == "in-depth":
+        raise ValueError("in-depth mode always recurses; use crawl_recursive")
+    settings = CrawlSettings(mode, limit, max_depth, None, all_links, False)
+    return crawl(store, fetch, settings, visited_at)
+
+
+def crawl_recursive(
+    store: CrawlStore,
+    fetch: Fetcher,
+    mode: str = "normal",
+    limit: int | None = 1016,
+    max_depth: int = 1,
+    budget: int | None = 200,
+    all_links: bool = False,
+    visited_at: _dt.datetime | None = None,
+) -> CrawlRun:
+    """Crawl level by level from a ``normal`` or ``in-depth`` selection,
+    following only the URLs each level newly queued, within ``max_depth`` and
+    ``budget`` stored pages and errors per origin.  A stopped run resumes
+    from its last stored level."""
+    if mode == "explore":
+        raise ValueError("explore mode never recurses; use crawl_round")
+    settings = CrawlSettings(mode, limit, max_depth, budget, all_links, True)
+    return crawl(store, fetch, settings, visited_at)
+
+
 def _next_level(store: CrawlStore, batch: int, info: dict) -> DataFrame | None:
     if not info.get("has_links"):
         return None

@@ -19,6 +19,7 @@ from telarana.functions.urls import url_is_root
 from telarana.operators import captures as cap
 from telarana.operators import extract, frontier, reports, search
 from telarana.plans import crawl as crawls
+from telarana.plans import state
 from telarana.plans.state import CrawlStore, crawl_output
 from telarana.session import fresh_dir
 from telarana.sources.http import fetch_urls as _fetch_live
@@ -145,25 +146,26 @@ def unseen_links(spark, folder):
     return frontier.unseen_links(targets, *_state(spark, folder))
 
 
-def _link_rows(spark, folder, max_depth: int = 1, all_links: bool = False) -> DataFrame:
-    fr, vi, er = _state(spark, folder)
+def _candidate_rows(spark, folder, max_depth: int = 1, all_links: bool = False) -> DataFrame:
+    """Link targets of decoded pages within the depth bound, one row per URL at
+    its smallest parent depth + 1; not yet checked against the state."""
+    fr = _t(spark, folder, "crawl_frontier")
     pages = capture_pages(spark, folder)
     parents = pages.join(fr.select("url", "depth"), "url", "left").withColumn(
         "parent_depth", F.coalesce(F.col("depth"), F.lit(0))
     )
     edges = extract.explode_items(parents, ["parent_depth"], extract.kept_links(all_links), "url")
-    return frontier.link_rows(edges, fr, vi, er, max_depth)
+    fresh = frontier.unique_urls(frontier.depth_gate(edges, max_depth))
+    return fresh.select("url", "depth", url_is_root("url").alias("baseDomain"))
 
 
 def link_rows(spark, folder):
     """New frontier rows, appended to a frontier batch (nothing when empty)."""
-    store = CrawlStore(spark, fresh_dir(spark, "link_rows"), base={"frontier": table_path(folder, "crawl_frontier")})
-    rows = _link_rows(spark, folder)
-    if not rows.isEmpty():
-        store.write("frontier", rows, 0)
-        store.commit(0, {"step": "link_rows"})
-        return store.read_batches("frontier", only=0).select("url", "depth", "baseDomain")
-    return spark.createDataFrame([], schemas.FRONTIER)
+    store = _store(spark, folder, "link_rows")
+    if state.enqueue_links(store, _candidate_rows(spark, folder), 0) == 0:
+        return spark.createDataFrame([], schemas.FRONTIER)
+    store.commit(0, {"step": "link_rows"})
+    return store.read_batches("frontier", only=0).select("url", "depth", "baseDomain")
 
 
 def known_origins(spark, folder):
@@ -363,21 +365,24 @@ def crawl_live_fetch(spark, folder, timeout: float = 3.0, per_site: int = 4):
     return crawls.crawl(store, fetch, crawls.CrawlSettings(mode="normal")).output()
 
 
+def _recorded(spark, folder, name: str):
+    return _store(spark, folder, name), crawls.recorded_fetcher(_t(spark, folder, "capture_log"))
+
+
 def crawl_round_normal(spark, folder):
-    return run_crawl(spark, folder, crawls.CrawlSettings(mode="normal"), "crawl_round_normal").output()
+    return crawls.crawl_round(*_recorded(spark, folder, "crawl_round_normal"), mode="normal").output()
 
 
 def crawl_round_explore(spark, folder):
-    return run_crawl(spark, folder, crawls.CrawlSettings(mode="explore"), "crawl_round_explore").output()
+    return crawls.crawl_round(*_recorded(spark, folder, "crawl_round_explore"), mode="explore").output()
 
 
 def crawl_recursive(spark, folder):
-    settings = crawls.CrawlSettings(mode="normal", recursive=True, budget=200)
-    return run_crawl(spark, folder, settings, "crawl_recursive").output()
+    return crawls.crawl_recursive(*_recorded(spark, folder, "crawl_recursive"), mode="normal", budget=200).output()
 
 
 def crawl_in_depth(spark, folder):
-    return run_crawl(spark, folder, crawls.CrawlSettings(mode="in-depth", budget=200), "crawl_in_depth").output()
+    return crawls.crawl_recursive(*_recorded(spark, folder, "crawl_in_depth"), mode="in-depth", budget=200).output()
 
 
 def crawl_stats(spark, folder):
@@ -415,29 +420,28 @@ def initialize_crawl(spark, folder):
 def append_page_records(spark, folder):
     """Visited table plus new page records for URLs not stored yet."""
     store = CrawlStore(spark, fresh_dir(spark, "append_page_records"), base={"visited": table_path(folder, "visited_pages")})
-    new = extract_capture_pages(spark, folder).join(store.read("visited").select("url"), "url", "left_anti")
-    store.write("visited", new, 0)
+    state.append_visited(store, extract_capture_pages(spark, folder), 0)
     store.commit(0, {"step": "append_page_records"})
     return _with_source(store, "visited", ["url", "lastVisited"])
 
 
 def append_error_records(spark, folder):
     """Error table plus records of URLs whose newest capture failed."""
-    store = CrawlStore(spark, fresh_dir(spark, "append_error_records"), base={"errors": table_path(folder, "crawl_errors")})
+    store = CrawlStore(
+        spark,
+        fresh_dir(spark, "append_error_records"),
+        base={"errors": table_path(folder, "crawl_errors"), "visited": table_path(folder, "visited_pages")},
+    )
     classified = cap.classify(cap.newest_captures(_t(spark, folder, "capture_log")))
-    known = store.read("errors").select("url").unionByName(_t(spark, folder, "visited_pages").select("url"))
-    new = cap.error_records(classified).join(known, "url", "left_anti")
-    store.write("errors", new, 0)
+    state.append_errors(store, cap.error_records(classified), 0)
     store.commit(0, {"step": "append_error_records"})
     return _with_source(store, "errors", ["url", "errorType", "lastVisited"])
 
 
 def enqueue_links(spark, folder):
     """Frontier plus new link rows; an empty batch writes nothing."""
-    store = CrawlStore(spark, fresh_dir(spark, "enqueue_links"), base={"frontier": table_path(folder, "crawl_frontier")})
-    rows = _link_rows(spark, folder)
-    if not rows.isEmpty():
-        store.write("frontier", rows, 0)
+    store = _store(spark, folder, "enqueue_links")
+    state.enqueue_links(store, _candidate_rows(spark, folder), 0)
     store.commit(0, {"step": "enqueue_links"})
     return _with_source(store, "frontier", ["url", "depth", "baseDomain"])
 

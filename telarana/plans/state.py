@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from telarana import schemas
 from telarana.functions.html import PARSED_TYPE
-from telarana.operators.frontier import pending
+from telarana.operators.frontier import completed_urls, known_urls, pending
 from telarana.session import list_dir, path_exists, read_marker, write_marker
 
 RESULTS = T.StructType(
@@ -105,6 +105,12 @@ class CrawlStore:
         out = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         out.write.mode("overwrite").parquet(self.batch_dir(table, batch))
 
+    def drop_batch(self, table: str, batch: int) -> None:
+        """Remove batch ``batch`` of ``table``, a folder this store wrote."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.batch_dir(table, batch))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def batches(self, table: str) -> list[int]:
         out = []
         for name in list_dir(self.spark, self.table_dir(table)):
@@ -157,3 +163,38 @@ def crawl_output(frontier: DataFrame, visited: DataFrame, errors: DataFrame) ->
     )
     best = rows.groupBy("url").agg(F.min_by(F.struct("state", "depth", "errorType"), F.struct("p", "depth")).alias("s"))
     return best.select("url", "s.state", F.col("s.depth").cast("int").alias("depth"), "s.errorType")
+
+
+def append_visited(store: CrawlStore, pages: DataFrame, batch: int) -> None:
+    """Write page records as batch ``batch`` of the visited table.
+
+    Records of URLs already visited or failed (in the base table or an
+    earlier batch) are skipped, so a stored page is never replaced.  The batch
+    is written with overwrite, so replaying it changes nothing.
+    """
+    done = completed_urls(store.read("visited", below=batch), store.read("errors", below=batch))
+    store.write("visited", pages.join(done, "url", "left_anti"), batch)
+
+
+def append_errors(store: CrawlStore, errors: DataFrame, batch: int) -> None:
+    """Write error records as batch ``batch`` of the error table, skipping URLs
+    already failed or visited (a visited page is never marked failed)."""
+    done = completed_urls(store.read("visited", below=batch), store.read("errors", below=batch))
+    store.write("errors", errors.join(done, "url", "left_anti"), batch)
+
+
+def enqueue_links(store: CrawlStore, rows: DataFrame, batch: int) -> int:
+    """Append frontier rows ``(url, depth, baseDomain)`` as batch ``batch``.
+
+    URLs already queued, visited or failed are skipped (a queued URL keeps its
+    first depth).  Returns the number of rows queued; an empty batch writes
+    nothing.
+    """
+    known = known_urls(*store.state(below=batch))
+    fresh = rows.select("url", "depth", "baseDomain").join(known, "url", "left_anti")
+    store.write("frontier", fresh, batch)
+    written = store.read_batches("frontier", only=batch)
+    count = written.count() if written is not None else 0
+    if count == 0:
+        store.drop_batch("frontier", batch)
+    return count

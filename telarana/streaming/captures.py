@@ -251,7 +251,28 @@ class StreamFold:
         return writer.start()
 
 
+def crawl_stream(
+    stream: DataFrame,
+    root: str,
+    frontier: DataFrame,
+    visited: DataFrame,
+    errors: DataFrame,
+    checkpoint: str,
+    max_depth: int = 1,
+    all_links: bool = False,
+    once: bool = True,
+) -> tuple[StreamFold, StreamingQuery]:
+    """Fold a stream of responses into the crawl state kept under ``root``.
+
+    Returns the fold (whose ``tables()`` and ``output()`` read the current
+    state) and the running query.
+    """
+    fold = StreamFold(stream.sparkSession, root, frontier, visited, errors, max_depth, all_links)
+    return fold, fold.start(stream, checkpoint, once)
+
+
 __all__ = [
+    "crawl_stream",
     "capture_stream",
     "latest_capture_stream",
     "outcome_count_stream",

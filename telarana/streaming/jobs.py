@@ -38,13 +38,14 @@ def stream_discovered_links(spark: SparkSession, folder: str, max_files_per_trig
 
 def crawl_stream_captures(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     root = fresh_dir(spark, "crawl_stream_captures")
-    fold = sc.StreamFold(
-        spark,
+    stream = sc.capture_stream(spark, table_path(folder, "capture_log"), max_files_per_trigger)
+    fold, query = sc.crawl_stream(
+        stream,
         f"{root}/state",
         read_table(spark, folder, "crawl_frontier"),
         read_table(spark, folder, "visited_pages"),
         read_table(spark, folder, "crawl_errors"),
+        f"{root}/checkpoint",
     )
-    stream = sc.capture_stream(spark, table_path(folder, "capture_log"), max_files_per_trigger)
-    _run(fold.start(stream, f"{root}/checkpoint"))
+    _run(query)
     return fold.output()
