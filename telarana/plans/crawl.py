@@ -11,6 +11,7 @@ driver; every row stays in Spark.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
@@ -24,12 +25,16 @@ from telarana.operators.captures import classify, newest_captures
 from telarana.operators.extract import explode_items, kept_links, page_records
 from telarana.operators.frontier import (
     crawl_budget,
+    depth_gate,
+    known_urls,
     link_rows,
     pending,
     select_explore,
     select_in_depth,
     select_normal,
+    unique_urls,
 )
+from telarana.plans.index import BucketedTables
 from telarana.plans.state import CrawlStore, crawl_output
 
 MODES = ("normal", "explore", "in-depth")
@@ -172,8 +177,14 @@ def run_level(
     visited_at: _dt.datetime,
     run_start: int,
     level: int,
+    known: DataFrame | None = None,
 ) -> dict:
-    """Fetch, classify, tokenise and store one level as batch ``batch``."""
+    """Fetch, classify, tokenise and store one level as batch ``batch``.
+
+    ``known``, when given, is a bucketed snapshot of the URLs the state knew
+    when the run started; new links are then checked against it and against
+    the run's own batches, with no shuffle of the snapshot.
+    """
     classified = classify(fetch(selection))
     if settings.recursive and settings.budget is not None:
         classified = _apply_budget(classified, settings.budget, _used_budget(store, run_start, batch))
@@ -195,7 +206,11 @@ def run_level(
     edges = explode_items(successes, [F.col("depth").alias("parent_depth")], kept_links(settings.all_links), "url")
     # The new frontier rows are written once and counted from the written
     # batch, so the anti-join against the whole state runs a single time.
-    store.write("frontier", link_rows(edges, frontier, visited, errors, settings.max_depth), batch)
+    if known is None:
+        queued = link_rows(edges, frontier, visited, errors, settings.max_depth)
+    else:
+        queued = _new_links(store, edges, known, run_start, batch, settings.max_depth)
+    store.write("frontier", queued, batch)
     queued_count = store.read_batches("frontier", only=batch).count()
     has_links = queued_count > 0
     store.write("visited", page_records(successes), batch)
@@ -233,6 +248,17 @@ def run_level(
     return info
 
 
+def _new_links(store: CrawlStore, edges: DataFrame, known: DataFrame, run_start: int, batch: int, max_depth: int) -> DataFrame:
+    """Link rows not in the run-start snapshot ``known`` nor in the run's
+    batches before ``batch``; each queued once at its smallest depth."""
+    fresh = unique_urls(depth_gate(edges, max_depth)).join(known, "url", "left_anti")
+    for table in ("frontier", "visited", "errors"):
+        added = store.read_batches(table, below=batch)
+        if added is not None:
+            fresh = fresh.join(added.where(F.col("batch") >= run_start).select("url"), "url", "left_anti")
+    return fresh.select("url", "depth", url_is_root("url").alias("baseDomain"))
+
+
 # -- runs ----------------------------------------------------------------
 
 
@@ -277,15 +303,23 @@ def crawl(
         run_start = batch
         level = 0
         selection = _select(store, batch, settings)
-    while selection is not None and not selection.isEmpty():
-        info = run_level(store, batch, selection, fetch, settings, visited_at, run_start, level)
-        levels.append(info)
-        batches.append(batch)
-        if not settings.recursive:
-            break
-        selection = _next_level(store, batch, info)
-        batch += 1
-        level += 1
+    tables = BucketedTables(store.spark, f"{store.root}/_index/run={run_start}-{uuid.uuid4().hex[:8]}") if settings.recursive else None
+    known = None
+    try:
+        while selection is not None and not selection.isEmpty():
+            if tables is not None and known is None:
+                known = tables.write(known_urls(*store.state(below=run_start)), "known_urls")
+            info = run_level(store, batch, selection, fetch, settings, visited_at, run_start, level, known)
+            levels.append(info)
+            batches.append(batch)
+            if not settings.recursive:
+                break
+            selection = _next_level(store, batch, info)
+            batch += 1
+            level += 1
+    finally:
+        if tables is not None:
+            tables.drop()
     if batches:
         final = dict(levels[-1])
         final["finished"] = True

@@ -10,6 +10,8 @@ and return what they read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from telarana.operators import captures as cap
 from telarana.operators import extract, frontier, reports, search
 from telarana.plans import crawl as crawls
 from telarana.plans import state
+from telarana.plans.index import BucketedTables, indexed_recorded_fetcher
 from telarana.plans.state import CrawlStore, crawl_output
 from telarana.session import fresh_dir
 from telarana.sources.http import fetch_urls as _fetch_live
@@ -352,10 +355,22 @@ def _store(spark, folder, name: str) -> CrawlStore:
     )
 
 
+def _recorded_crawl(store: CrawlStore, captures: DataFrame, run) -> crawls.CrawlRun:
+    """Run ``run(fetch)`` with a fetcher over recorded captures whose newest
+    capture per URL is bucketed once for all levels of the run."""
+    tables = BucketedTables(store.spark, f"{store.root}/_index/captures-{uuid.uuid4().hex[:8]}")
+    try:
+        return run(indexed_recorded_fetcher(captures, tables))
+    finally:
+        tables.drop()
+
+
 def run_crawl(spark, folder, settings: crawls.CrawlSettings, name: str) -> crawls.CrawlRun:
     store = _store(spark, folder, name)
-    fetch = crawls.recorded_fetcher(_t(spark, folder, "capture_log"))
-    return crawls.crawl(store, fetch, settings)
+    captures = _t(spark, folder, "capture_log")
+    if crawls.resolve_settings(settings).recursive:
+        return _recorded_crawl(store, captures, lambda fetch: crawls.crawl(store, fetch, settings))
+    return crawls.crawl(store, crawls.recorded_fetcher(captures), settings)
 
 
 def crawl_live_fetch(spark, folder, timeout: float = 3.0, per_site: int = 4):
@@ -378,11 +393,19 @@ def crawl_round_explore(spark, folder):
 
 
 def crawl_recursive(spark, folder):
-    return crawls.crawl_recursive(*_recorded(spark, folder, "crawl_recursive"), mode="normal", budget=200).output()
+    store = _store(spark, folder, "crawl_recursive")
+    run = _recorded_crawl(
+        store, _t(spark, folder, "capture_log"), lambda fetch: crawls.crawl_recursive(store, fetch, mode="normal", budget=200)
+    )
+    return run.output()
 
 
 def crawl_in_depth(spark, folder):
-    return crawls.crawl_recursive(*_recorded(spark, folder, "crawl_in_depth"), mode="in-depth", budget=200).output()
+    store = _store(spark, folder, "crawl_in_depth")
+    run = _recorded_crawl(
+        store, _t(spark, folder, "capture_log"), lambda fetch: crawls.crawl_recursive(store, fetch, mode="in-depth", budget=200)
+    )
+    return run.output()
 
 
 def crawl_stats(spark, folder):
@@ -458,9 +481,8 @@ def seed_to_index(spark, folder):
     """Seed file -> fresh recursive crawl over recorded captures -> postings."""
     root = fresh_dir(spark, "seed_to_index")
     store = crawls.initialize_crawl(spark, read_seed_lines(spark, table_path(folder, "seed_list")), f"{root}/state")
-    fetch = crawls.recorded_fetcher(_t(spark, folder, "capture_log"))
     settings = crawls.CrawlSettings(mode="normal", limit=None, max_depth=1, budget=None, all_links=False, recursive=True)
-    crawls.crawl(store, fetch, settings)
+    _recorded_crawl(store, _t(spark, folder, "capture_log"), lambda fetch: crawls.crawl(store, fetch, settings))
     search.build_search_index(store.read("visited")).write.mode("overwrite").parquet(f"{root}/postings")
     return spark.read.schema(schemas.POSTINGS).parquet(f"{root}/postings")
 
