@@ -193,6 +193,7 @@ def test_stats_totals_equal_sum_over_origins(spark):
 
 
 def test_seed_frontier_strips_and_dedupes(spark):
+    # Made-up seed file lines for the test.
     lines = spark.createDataFrame([(" http://a.com/\r",), ("http://a.com/",), ("",), ("\t",), ("# note",), ("HTTP://A.com",)], "value string")
     got = {(r.url, r.depth, r.baseDomain) for r in crawls.seed_frontier(lines).collect()}
     # "# note" has neither scheme nor authority and an empty path, so it counts as a root.

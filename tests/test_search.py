@@ -29,6 +29,7 @@ def test_analyser_laws(spark):
 
 
 def test_ranking_case(spark):
+    # Made-up pages and search queries for the test.
     visited = _visited(
         spark,
         [
