@@ -9,9 +9,11 @@ timeout ``timeout``, and anything else is recorded under its exception name.
 Work is spread with ``repartition(partitions, origin, slot)`` where ``slot`` is
 a hash of the URL modulo ``per_site``: at most ``per_site`` tasks ever talk to
 one site at a time, and a site holding a third of all URLs is still split over
-``per_site`` tasks instead of landing in one.  Each task fetches its rows in
-order and emits small Arrow batches, so at most ``batch_rows`` bodies of at
-most ``max_bytes`` each are held in memory.
+``per_site`` tasks instead of landing in one.  A task takes its rows in
+chunks of ``batch_rows``; within a chunk it fetches up to ``threads`` sites at
+once, each site's URLs one after another, so a task never has two requests in
+flight to one site.  Each chunk is emitted as one Arrow batch, so at most
+``batch_rows`` bodies of at most ``max_bytes`` each are held in memory.
 
 Fetching is a side effect: the result is checkpointed once into the session's
 checkpoint folder, so later branches of a plan never fetch again.  Run these
@@ -22,10 +24,12 @@ from __future__ import annotations
 
 import datetime as _dt
 import http.client
+import re
 import socket
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -103,24 +107,45 @@ def fetch_one(url: str, opener: Opener, timeout: float, max_bytes: int) -> tuple
     return status, charset, body, failure, message, done
 
 
+_AUTHORITY = re.compile(r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://([^/?#]*))?")
+
+
+def _site(url: str) -> str:
+    """The URL's authority, lower-cased: the key requests are serialised on."""
+    m = _AUTHORITY.match(url)
+    return (m.group(1) or "").lower() if m else ""
+
+
 def _fetch_batches(
-    opener: Opener, timeout: float, max_bytes: int, batch_rows: int, out_schema: pa.Schema
+    opener: Opener, timeout: float, max_bytes: int, batch_rows: int, threads: int, out_schema: pa.Schema
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = out_schema.names
 
+    def fetch_site(urls: list[str]) -> list[tuple]:
+        return [fetch_one(u, opener, timeout, max_bytes) for u in urls]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.to_pylist()
-            for start in range(0, len(rows), batch_rows):
-                chunk = rows[start : start + batch_rows]
-                cols: dict[str, list] = {n: [] for n in names}
-                for row in chunk:
-                    fetched = fetch_one(row["url"], opener, timeout, max_bytes)
-                    for n in batch.schema.names:
-                        cols[n].append(row[n])
-                    for n, v in zip(RESPONSE_FIELDS.names, fetched):
-                        cols[n].append(v)
-                yield pa.RecordBatch.from_pydict(cols, schema=out_schema)
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for batch in batches:
+                rows = batch.to_pylist()
+                for start in range(0, len(rows), batch_rows):
+                    chunk = rows[start : start + batch_rows]
+                    by_site: dict[str, list[int]] = {}
+                    for i, row in enumerate(chunk):
+                        by_site.setdefault(_site(row["url"]), []).append(i)
+                    fetched: list[tuple | None] = [None] * len(chunk)
+                    groups = list(by_site.values())
+                    results = pool.map(fetch_site, [[chunk[i]["url"] for i in g] for g in groups])
+                    for group, answers in zip(groups, results):
+                        for i, answer in zip(group, answers):
+                            fetched[i] = answer
+                    cols: dict[str, list] = {n: [] for n in names}
+                    for row, answer in zip(chunk, fetched):
+                        for n in batch.schema.names:
+                            cols[n].append(row[n])
+                        for n, v in zip(RESPONSE_FIELDS.names, answer):
+                            cols[n].append(v)
+                    yield pa.RecordBatch.from_pydict(cols, schema=out_schema)
 
     return run
 
@@ -134,15 +159,17 @@ def fetch_urls(
     max_bytes: int = DEFAULT_MAX_BYTES,
     batch_rows: int = 32,
     materialize: bool = True,
+    threads: int = 8,
 ) -> DataFrame:
     """Fetch every row's ``url``; other input columns (such as ``depth``) are kept.
 
     Returns the input columns followed by ``status, charset, body, failure,
     message, fetchedAt``.  ``partitions`` defaults to the shuffle partition
-    count; ``opener`` defaults to :func:`urllib_opener`.
+    count; ``opener`` defaults to :func:`urllib_opener`; ``threads`` is the
+    number of sites a task fetches from at once.
     """
-    if per_site < 1:
-        raise ValueError("per_site must be >= 1")
+    if per_site < 1 or threads < 1 or batch_rows < 1:
+        raise ValueError("per_site, threads and batch_rows must be >= 1")
     spark = urls.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -152,7 +179,7 @@ def fetch_urls(
     out_struct = T.StructType(list(urls.schema.fields) + list(RESPONSE_FIELDS.fields))
     tz = spark.conf.get("spark.sql.session.timeZone")
     out_arrow = pa.schema([pa.field(f.name, _arrow_type(f.dataType, tz)) for f in out_struct.fields])
-    fetched = spread.mapInArrow(_fetch_batches(opener, timeout, max_bytes, batch_rows, out_arrow), out_struct)
+    fetched = spread.mapInArrow(_fetch_batches(opener, timeout, max_bytes, batch_rows, threads, out_arrow), out_struct)
     if materialize:
         fetched = fetched.checkpoint(eager=True)
     return fetched
@@ -182,12 +209,19 @@ def live_fetcher(
     opener: Opener | None = None,
     per_site: int = 4,
     max_bytes: int = DEFAULT_MAX_BYTES,
+    threads: int = 8,
 ) -> Callable[[DataFrame], DataFrame]:
     """A crawl fetcher that answers a selection ``(url, depth)`` over HTTP."""
 
     def fetch(selection: DataFrame) -> DataFrame:
         return fetch_urls(
-            selection.select("url", "depth"), timeout, partitions, opener, per_site, max_bytes
+            selection.select("url", "depth"),
+            timeout,
+            partitions,
+            opener,
+            per_site,
+            max_bytes,
+            threads=threads,
         )
 
     return fetch

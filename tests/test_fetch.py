@@ -1,6 +1,8 @@
 """Live fetching with a stub opener: no network and no port is used."""
 
 import http.client
+import threading
+import time
 import urllib.error
 
 from pyspark.sql import functions as F
@@ -103,3 +105,38 @@ def test_live_round_routes_outcomes(spark):
     titles = {r.url: r.title for r in visited.select("url", F.col("title")).collect()}
     assert titles["http://a.test/latin"] == "café"
     assert run.levels[0]["counts"]["timed_out"] == 1
+
+
+_IN_FLIGHT: dict = {}
+_LOCK = threading.Lock()
+
+
+def overlap_detecting_opener(url, timeout, max_bytes):
+    """Answers 200 after a short wait, or 599 if another request to the same
+    made-up site is in flight in this worker."""
+    site = url.split("/")[2]
+    with _LOCK:
+        busy = _IN_FLIGHT.get(site, 0) > 0
+        _IN_FLIGHT[site] = _IN_FLIGHT.get(site, 0) + 1
+    try:
+        time.sleep(0.02)
+        return Response(599 if busy else 200, None, b"")
+    finally:
+        with _LOCK:
+            _IN_FLIGHT[site] -= 1
+
+
+def test_threads_never_overlap_requests_to_one_site(spark):
+    # Made-up sites: six sites with ten pages each.
+    urls = spark.createDataFrame([(f"http://s{i}.test/p{j}",) for i in range(6) for j in range(10)], "url string")
+    rows = fetch_urls(urls, opener=overlap_detecting_opener, partitions=2, per_site=1, threads=6, batch_rows=60).collect()
+    assert len(rows) == 60
+    assert {r.status for r in rows} == {200}
+
+
+def test_threads_do_not_change_results(spark):
+    urls = spark.createDataFrame([(u,) for u in URLS], "url string")
+    cols = ["url", "status", "charset", "body", "failure", "message"]
+    one = sorted(tuple(r) for r in fetch_urls(urls, opener=stub_opener, threads=1).select(*cols).collect())
+    many = sorted(tuple(r) for r in fetch_urls(urls, opener=stub_opener, threads=5, batch_rows=4).select(*cols).collect())
+    assert one == many
