@@ -71,9 +71,22 @@ def select_normal(pending_rows: DataFrame, limit: int | None) -> DataFrame:
     return pending_rows.select("url", "depth").orderBy("depth", "url").limit(limit)
 
 
+def anti_join_small(small: DataFrame, big: DataFrame) -> DataFrame:
+    """Rows of ``small`` whose ``url`` is not in ``big``.
+
+    An anti-join can only broadcast its right side, here the big one.  So the
+    big side is first reduced to the keys of ``small`` with a semi-join, whose
+    small right side can be broadcast: the big side is then scanned but not
+    shuffled.  When neither side is small, adaptive execution plans both
+    joins as sort-merge joins on ``url``.
+    """
+    hits = big.select("url").join(small.select("url"), "url", "left_semi")
+    return small.join(hits, "url", "left_anti")
+
+
 def unseen_links(link_targets: DataFrame, frontier: DataFrame, visited: DataFrame, errors: DataFrame) -> DataFrame:
     """Distinct link targets (column ``url``) that no state table holds."""
-    return link_targets.select("url").distinct().join(known_urls(frontier, visited, errors), "url", "left_anti")
+    return anti_join_small(link_targets.select("url").distinct(), known_urls(frontier, visited, errors))
 
 
 def depth_gate(edges: DataFrame, max_depth: int) -> DataFrame:
@@ -98,7 +111,7 @@ def link_rows(edges: DataFrame, frontier: DataFrame, visited: DataFrame, errors:
     queued once at the smallest ``d + 1``.
     """
     fresh = unique_urls(depth_gate(edges, max_depth))
-    return fresh.join(known_urls(frontier, visited, errors), "url", "left_anti").select(
+    return anti_join_small(fresh, known_urls(frontier, visited, errors)).select(
         "url", "depth", url_is_root("url").alias("baseDomain")
     )
 

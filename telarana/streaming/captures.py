@@ -165,8 +165,18 @@ class StreamFold:
         return df.where(F.col("batch_id") < below) if below is not None else df
 
     def fold(self, batch: DataFrame, batch_id: int) -> None:
-        """Decide the URLs whose newest capture arrived in this micro-batch."""
-        final = self.visited.select("url").unionByName(self.errors.select("url"))
+        """Decide the URLs whose newest capture arrived in this micro-batch.
+
+        The large tables (start state, earlier decisions) are first reduced to
+        the micro-batch's URLs with semi-joins, whose small side Spark can
+        broadcast, so a micro-batch never shuffles the whole state.
+        """
+        batch_urls = batch.select("url").distinct()
+        final = (
+            self.visited.select("url")
+            .unionByName(self.errors.select("url"))
+            .join(batch_urls, "url", "left_semi")
+        )
         newest = (
             newest_captures(batch)
             .join(final, "url", "left_anti")
@@ -182,7 +192,11 @@ class StreamFold:
             newest = newest.join(best, "url", "left").where(
                 F.col("prior").isNull() | (F.struct("fetchedAt", "fp") > F.col("prior"))
             ).drop("prior")
-        depth = self.frontier.groupBy("url").agg(F.min("depth").alias("depth"))
+        depth = (
+            self.frontier.join(batch_urls, "url", "left_semi")
+            .groupBy("url")
+            .agg(F.min("depth").alias("depth"))
+        )
         decided = classify(newest.join(depth, "url", "left").withColumn("depth", F.coalesce("depth", F.lit(0))))
         decided.select(
             "url",
