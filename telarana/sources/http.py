@@ -13,7 +13,9 @@ one site at a time, and a site holding a third of all URLs is still split over
 chunks of ``batch_rows``; within a chunk it fetches up to ``threads`` sites at
 once, each site's URLs one after another, so a task never has two requests in
 flight to one site.  Each chunk is emitted as one Arrow batch, so at most
-``batch_rows`` bodies of at most ``max_bytes`` each are held in memory.
+``batch_rows`` bodies are held in memory at once.  Bodies are kept whole by
+default; ``max_bytes`` optionally bounds them for sources known to send
+unbounded responses (the stored body is then a prefix).
 
 Fetching is a side effect: the result is checkpointed once into the session's
 checkpoint folder, so later branches of a plan never fetch again.  Run these
@@ -41,7 +43,8 @@ from telarana.functions.urls import url_origin
 
 USER_AGENT = "telarana-crawler/1.0"
 DEFAULT_TIMEOUT = 3.0
-DEFAULT_MAX_BYTES = 4 * 1024 * 1024
+# No bound: bodies are read whole unless a caller passes max_bytes.
+DEFAULT_MAX_BYTES = None
 ALLOWED_SCHEMES = ("http", "https")
 
 RESPONSE_FIELDS = T.StructType(
@@ -67,11 +70,12 @@ class Response:
 
 # An opener fetches one URL within a timeout and returns a Response, or raises
 # the urllib / http.client exception that describes the failure.
-Opener = Callable[[str, float, int], Response]
+Opener = Callable[[str, float, int | None], Response]
 
 
-def urllib_opener(url: str, timeout: float, max_bytes: int) -> Response:
-    """Standard-library opener: one GET, redirects followed, body capped."""
+def urllib_opener(url: str, timeout: float, max_bytes: int | None) -> Response:
+    """Standard-library opener: one GET, redirects followed; the body is read
+    whole, or up to ``max_bytes`` when given."""
     scheme = url.split(":", 1)[0].lower() if ":" in url else ""
     if scheme not in ALLOWED_SCHEMES:
         raise http.client.InvalidURL(f"scheme not allowed: {url!r}")
@@ -85,7 +89,7 @@ def urllib_opener(url: str, timeout: float, max_bytes: int) -> Response:
         return Response(err.code, charset, body)
 
 
-def fetch_one(url: str, opener: Opener, timeout: float, max_bytes: int) -> tuple:
+def fetch_one(url: str, opener: Opener, timeout: float, max_bytes: int | None) -> tuple:
     """``(status, charset, body, failure, message, fetchedAt)`` for one URL."""
     status = charset = body = failure = message = None
     try:
@@ -117,7 +121,7 @@ def _site(url: str) -> str:
 
 
 def _fetch_batches(
-    opener: Opener, timeout: float, max_bytes: int, batch_rows: int, threads: int, out_schema: pa.Schema
+    opener: Opener, timeout: float, max_bytes: int | None, batch_rows: int, threads: int, out_schema: pa.Schema
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = out_schema.names
 
@@ -156,7 +160,7 @@ def fetch_urls(
     partitions: int | None = None,
     opener: Opener | None = None,
     per_site: int = 4,
-    max_bytes: int = DEFAULT_MAX_BYTES,
+    max_bytes: int | None = DEFAULT_MAX_BYTES,
     batch_rows: int = 32,
     materialize: bool = True,
     threads: int = 8,
@@ -208,7 +212,7 @@ def live_fetcher(
     partitions: int | None = None,
     opener: Opener | None = None,
     per_site: int = 4,
-    max_bytes: int = DEFAULT_MAX_BYTES,
+    max_bytes: int | None = DEFAULT_MAX_BYTES,
     threads: int = 8,
 ) -> Callable[[DataFrame], DataFrame]:
     """A crawl fetcher that answers a selection ``(url, depth)`` over HTTP."""

@@ -140,3 +140,14 @@ def test_threads_do_not_change_results(spark):
     one = sorted(tuple(r) for r in fetch_urls(urls, opener=stub_opener, threads=1).select(*cols).collect())
     many = sorted(tuple(r) for r in fetch_urls(urls, opener=stub_opener, threads=5, batch_rows=4).select(*cols).collect())
     assert one == many
+
+
+def big_page_opener(url, timeout, max_bytes):
+    body = b"<p>" + b"x" * (6 * 1024 * 1024) + b"</p>"
+    return Response(200, None, body if max_bytes is None else body[:max_bytes])
+
+
+def test_bodies_are_whole_by_default(spark):
+    urls = spark.createDataFrame([("http://big.test/",)], "url string")
+    row = fetch_urls(urls, opener=big_page_opener).first()
+    assert len(row.body) == 6 * 1024 * 1024 + 7
