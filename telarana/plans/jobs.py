@@ -490,33 +490,40 @@ def seed_to_index(spark, folder):
 def seed_reachability(spark, folder, max_hops: int = 3, all_links: bool = False):
     """Breadth-first hop distance from the seeds over the recorded link graph.
 
-    The edge list is materialised once; each hop joins the newly reached URLs
-    with it, removes URLs already reached, and writes the hop, so lineage never
+    The successful pages are written once and give both the edge list and
+    the captured flag.  The edge list is written once, bucketed by source, so
+    each hop joins the newly reached URLs with it without shuffling the edges;
+    each hop removes URLs already reached and is written, so lineage never
     grows with the number of hops.
     """
     root = fresh_dir(spark, "seed_reachability")
     seeds = crawls.seed_frontier(read_seed_lines(spark, table_path(folder, "seed_list"))).select("url")
-    pages = capture_pages(spark, folder)
-    edges = extract.explode_items(pages, [F.col("url").alias("src")], extract.kept_links(all_links), "url").distinct()
-    edges.write.mode("overwrite").parquet(f"{root}/edges")
-    edges = spark.read.parquet(f"{root}/edges")
-    seeds.select("url", F.lit(0).alias("hops")).write.mode("overwrite").parquet(f"{root}/reached/hops=0")
-    hop = 0
-    while hop < max_hops:
-        reached = spark.read.parquet(f"{root}/reached")
-        newest = reached.where(F.col("hops") == hop).select(F.col("url").alias("src"))
-        nxt = (
-            newest.join(edges, "src")
-            .select("url")
-            .distinct()
-            .join(reached.select("url"), "url", "left_anti")
-        )
-        nxt.write.mode("overwrite").parquet(f"{root}/reached/hops={hop + 1}")
-        hop += 1
-        if spark.read.parquet(f"{root}/reached/hops={hop}").isEmpty():
-            break
+    cap.successful_pages(_t(spark, folder, "capture_log")).select("url", "text").write.mode("overwrite").parquet(f"{root}/pages")
+    pages = spark.read.parquet(f"{root}/pages")
+    parsed = extract.parse_pages(pages)
+    edges = extract.explode_items(parsed, [F.col("url").alias("src")], extract.kept_links(all_links), "url").distinct()
+    tables = BucketedTables(spark, f"{root}/index")
+    try:
+        edges = tables.write(edges, "edges", key="src")
+        seeds.select("url", F.lit(0).alias("hops")).write.mode("overwrite").parquet(f"{root}/reached/hops=0")
+        hop = 0
+        while hop < max_hops:
+            reached = spark.read.parquet(f"{root}/reached")
+            newest = reached.where(F.col("hops") == hop).select(F.col("url").alias("src"))
+            nxt = (
+                newest.join(edges, "src")
+                .select("url")
+                .distinct()
+                .join(reached.select("url"), "url", "left_anti")
+            )
+            nxt.write.mode("overwrite").parquet(f"{root}/reached/hops={hop + 1}")
+            hop += 1
+            if spark.read.parquet(f"{root}/reached/hops={hop}").isEmpty():
+                break
+    finally:
+        tables.drop()
     reached = spark.read.parquet(f"{root}/reached")
-    ok = cap.successful_pages(_t(spark, folder, "capture_log")).select("url", F.lit(True).alias("captured"))
+    ok = pages.select("url", F.lit(True).alias("captured"))
     return reached.join(ok, "url", "left").select(
         "url", F.col("hops").cast("int").alias("hops"), F.coalesce(F.col("captured"), F.lit(False)).alias("captured")
     )
