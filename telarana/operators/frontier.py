@@ -77,8 +77,8 @@ def anti_join_small(small: DataFrame, big: DataFrame) -> DataFrame:
     An anti-join can only broadcast its right side, here the big one.  So the
     big side is first reduced to the keys of ``small`` with a semi-join, whose
     small right side can be broadcast: the big side is then scanned but not
-    shuffled.  When neither side is small, adaptive execution plans both
-    joins as sort-merge joins on ``url``.
+    shuffled.  Use it where ``small`` is read from written files, so Spark
+    knows its size when it plans; otherwise both joins are sort-merge joins.
     """
     hits = big.select("url").join(small.select("url"), "url", "left_semi")
     return small.join(hits, "url", "left_anti")
@@ -86,7 +86,7 @@ def anti_join_small(small: DataFrame, big: DataFrame) -> DataFrame:
 
 def unseen_links(link_targets: DataFrame, frontier: DataFrame, visited: DataFrame, errors: DataFrame) -> DataFrame:
     """Distinct link targets (column ``url``) that no state table holds."""
-    return anti_join_small(link_targets.select("url").distinct(), known_urls(frontier, visited, errors))
+    return link_targets.select("url").distinct().join(known_urls(frontier, visited, errors), "url", "left_anti")
 
 
 def depth_gate(edges: DataFrame, max_depth: int) -> DataFrame:
@@ -108,7 +108,8 @@ def link_rows(edges: DataFrame, frontier: DataFrame, visited: DataFrame, errors:
 
     Parents at depth ``d`` yield links only when ``d + 1 <= max_depth``;
     targets already in a state table are dropped; each remaining target is
-    queued once at the smallest ``d + 1``.
+    queued once at the smallest ``d + 1``.  A crawl level's edges come from
+    its written results, so the state is only scanned when they are few.
     """
     fresh = unique_urls(depth_gate(edges, max_depth))
     return anti_join_small(fresh, known_urls(frontier, visited, errors)).select(
