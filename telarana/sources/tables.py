@@ -7,7 +7,6 @@ files) and lets Catalyst prune columns and push filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from telarana import schemas
 
@@ -30,32 +29,3 @@ def read_seed_lines(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schemas.SEEDS).parquet(path)
     return spark.read.schema(schemas.SEEDS).text(path)
-
-
-def empty(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def frontier_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "crawl_frontier")
-
-
-def visited_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "visited_pages")
-
-
-def errors_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "crawl_errors")
-
-
-def capture_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "capture_log")
-
-
-def search_requests_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "search_requests")
-
-
-def with_columns_cast(df: DataFrame, schema) -> DataFrame:
-    """Project ``df`` onto ``schema`` by name, casting each column."""
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -4,7 +4,6 @@ import codecs
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from telarana.functions.decode import decode_text
 from telarana.functions.urls import strip_ws, url_is_root, url_origin
