@@ -71,3 +71,23 @@ def test_links_and_headings_tokenise_each_page_once(spark):
         assert plan.count("ArrowEvalPython") == 1
     assert sorted(r.link for r in extract.page_links(parsed, all_links=True).collect()) == ["http://a.com/x", "http://b.com/"]
     assert [r.link for r in extract.page_links(parsed).collect()] == ["http://a.com/x"]
+
+
+def test_hidden_elements_case_and_whitespace():
+    page = parse_page(
+        "<!--<title>c</title><h1>c</h1><a href='http://a.com/c'>c</a>-->"
+        "<SCRIPT><title>s</title></SCRIPT><STYLE>h1 {}</STYLE>"
+        "<TITLE>\n Uno &amp dos \n</TITLE><H2>Dos</H2><p>texto <!-- nota --> final</p>"
+        "<A HREF='http://a.com/ok'>ok</A>"
+    )
+    assert page["title"] == "\n Uno & dos \n"
+    assert [(h["level"], h["text"]) for h in page["headings"]] == [(2, "Dos")]
+    assert page["links"] == ["http://a.com/ok"]
+    assert page["content"] == "texto final ok"
+
+
+def test_meta_without_name_or_content_is_ignored(spark):
+    html = ('<meta http-equiv="keywords" content="x"><meta name="author"><meta name="Author" content=" a ">'
+            '<meta name="lang" content="es"><meta name="LANG" content="">')
+    row = extract.page_meta(_parsed(spark, html)).first()
+    assert row.keywords is None and row.author == " a " and row.lang == "es"
