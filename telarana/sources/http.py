@@ -6,9 +6,9 @@ body, a connection failure is ``URLError``, a malformed URL ``InvalidURL``, a
 URL that cannot be encoded ``UnicodeEncodeError``, a read that runs past the
 timeout ``timeout``, and anything else is recorded under its exception name.
 
-Work is spread with ``repartition(partitions, origin, slot)`` where ``slot`` is
-a hash of the URL modulo ``per_site``: at most ``per_site`` tasks ever talk to
-one site at a time, and a site holding a third of all URLs is still split over
+Work is spread with ``repartition(partitions, site, slot)``, where ``site`` is
+the lower-cased host part of the URL and ``slot`` a hash of the URL modulo
+``per_site``: at most ``per_site`` tasks ever talk to one site at a time, and a site holding a third of all URLs is still split over
 ``per_site`` tasks instead of landing in one.  A task takes its rows in
 chunks of ``batch_rows``; within a chunk it fetches up to ``threads`` sites at
 once, each site's URLs one after another, so a task never has two requests in
@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from telarana.functions.urls import url_origin
+from telarana.functions.urls import url_authority
 
 USER_AGENT = "telarana-crawler/1.0"
 DEFAULT_TIMEOUT = 3.0
@@ -179,7 +179,7 @@ def fetch_urls(
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     opener = opener or urllib_opener
     slot = F.pmod(F.xxhash64("url"), F.lit(per_site))
-    spread = urls.repartition(partitions, url_origin("url"), slot)
+    spread = urls.repartition(partitions, F.lower(url_authority("url")), slot)
     out_struct = T.StructType(list(urls.schema.fields) + list(RESPONSE_FIELDS.fields))
     tz = spark.conf.get("spark.sql.session.timeZone")
     out_arrow = pa.schema([pa.field(f.name, _arrow_type(f.dataType, tz)) for f in out_struct.fields])
