@@ -11,8 +11,11 @@ from pyspark.sql import SparkSession
 # coalesces partitions from measured sizes, skewed partitions are split, and
 # timestamps are UTC everywhere.  Streaming state (seen captures, newest
 # capture per URL) never expires, so it lives in RocksDB on local disk rather
-# than on the executor heap.
+# than on the executor heap.  Capture bodies make rows wide: a columnar read
+# batch of 1,024 rows instead of 4,096 keeps each scan task's batch of bodies
+# small enough for a modest heap.
 RECOMMENDED_CONF = {
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
