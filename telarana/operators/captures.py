@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telarana.functions.decode import decode_text
+from telarana.functions.decode import with_decoded_columns
 from telarana.functions.urls import url_is_root
 
 CAPTURE_COLUMNS = ("url", "status", "charset", "body", "failure", "message", "fetchedAt")
@@ -33,14 +33,9 @@ def newest_captures(captures: DataFrame) -> DataFrame:
 
 
 def with_decoded(captures: DataFrame) -> DataFrame:
-    """Add ``text``, ``decode_error`` and ``decode_reason`` decoded on the JVM."""
-    d = decode_text(F.col("body"), F.col("charset"))
-    return captures.withColumn("_d", d).select(
-        "*",
-        F.col("_d.text").alias("text"),
-        F.col("_d.error").alias("decode_error"),
-        F.col("_d.reason").alias("decode_reason"),
-    ).drop("_d")
+    """Add ``text``, ``decode_error`` and ``decode_reason`` decoded on the JVM,
+    each body once."""
+    return with_decoded_columns(captures)
 
 
 def decode_body(captures: DataFrame) -> DataFrame:

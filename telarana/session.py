@@ -12,10 +12,13 @@ from pyspark.sql import SparkSession
 # timestamps are UTC everywhere.  Streaming state (seen captures, newest
 # capture per URL) never expires, so it lives in RocksDB on local disk rather
 # than on the executor heap.  Capture bodies make rows wide: a columnar read
-# batch of 1,024 rows instead of 4,096 keeps each scan task's batch of bodies
-# small enough for a modest heap.
+# batch of 1,024 rows instead of 4,096, and Arrow batches to the tokeniser of
+# at most 2,000 pages or 16 MB, keep each task's batches of page text small
+# enough for a modest heap.
 RECOMMENDED_CONF = {
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 * 1024 * 1024),
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -27,10 +30,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "telarana") -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "telarana", conf: dict | None = None
+) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings, plus ``conf``."""
     builder = SparkSession.builder.master(master).appName(app)
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()

@@ -2,6 +2,7 @@
 
 import codecs
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -78,3 +79,16 @@ def test_decode_cases(spark):
 def test_decode_agrees_with_python_codecs(spark, rows):
     data = [(bytearray(b), c) for b, c in rows]
     assert _spark_decode(spark, data) == [_python_decode(b, c) for b, c in rows]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_staged_decoding_equals_single_expression(spark, request, which):
+    from telarana.functions.decode import with_decoded_columns
+    from telarana.sources.tables import read_table
+
+    captures = read_table(spark, request.getfixturevalue(which), "capture_log")
+    one = captures.select("url", "fetchedAt", "body", decode_text("body", "charset").alias("d")).select(
+        "url", "fetchedAt", "body", "d.text", "d.error", "d.reason"
+    )
+    staged = with_decoded_columns(captures).select("url", "fetchedAt", "body", "text", "decode_error", "decode_reason")
+    assert one.exceptAll(staged).isEmpty() and staged.exceptAll(one).isEmpty()
