@@ -210,3 +210,12 @@ def test_explore_preset_forces_all_links(spark):
     assert s.all_links and not s.recursive
     s = crawls.resolve_settings(crawls.CrawlSettings(mode="in-depth", recursive=False, all_links=True))
     assert s.recursive and not s.all_links
+
+
+def test_round_and_recursive_reject_the_other_presets(spark):
+    store = CrawlStore(spark, tempfile.mkdtemp(prefix="crawl-test-"))
+    with pytest.raises(ValueError):
+        crawls.crawl_round(store, lambda selection: selection, mode="in-depth")
+    with pytest.raises(ValueError):
+        crawls.crawl_recursive(store, lambda selection: selection, mode="explore")
+    assert store.committed() == []
