@@ -14,6 +14,7 @@ partners from other classes, so no link between classes is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,9 +31,15 @@ MATCHES = 16
 #: A shingle found in the prefixes of more texts than this is left out where possible.
 COMMON = 4
 
+#: The texts of a shingle that more texts than this have are compared by bands of similar size.
+BANDED = 64
+
 #: Texts compared at once. The texts of a more common shingle are dealt out in blocks of this size,
 #: and every two blocks meet in one group.
-BLOCK = 2048
+BLOCK = 16384
+
+#: Shingles per text that the first rounds look up.
+FIRST_LOOKUPS = 4
 
 SKETCH_BITS = 512
 _PROFILE = pa.schema([("node", pa.int64()), ("n_shingles", pa.int64()), ("sketch", pa.binary()), ("prefix", pa.list_(pa.int64()))])
@@ -69,32 +76,38 @@ def lookups(profile: DataFrame, percent: int) -> DataFrame:
     """Rows (shingle, node, texts): by which shingles of its prefix each text is looked up.
 
     ``texts`` is the number of prefixes that hold the shingle. Shingles of one prefix find nothing.
+    ``turn`` numbers the shingles of a text, those that most texts have first.
     """
     rows = profile.select("node", "n_shingles", F.explode("prefix").alias("shingle"))
     met = rows.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
     costly_first = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle")
     spare = F.least(F.lit(MATCHES), needed(F.col("n_shingles"), percent)) - 1
     ranked = rows.join(met, "shingle").withColumn("place", F.row_number().over(costly_first))
-    return ranked.filter((F.col("texts") <= COMMON) | (F.col("place") > spare)).select("shingle", "node", "texts")
+    used = ranked.filter((F.col("texts") <= COMMON) | (F.col("place") > spare))
+    return used.select("shingle", "node", "texts", F.row_number().over(costly_first).alias("turn"))
 
 
 def candidates(looked_up: DataFrame, profile: DataFrame, roots: DataFrame | None, percent: int, all_partners: bool) -> DataFrame:
     """Pairs (a, b) that share a looked-up shingle, may be similar and are in different classes.
 
-    Unless ``all_partners``, each text gets one partner per shingle.
+    Unless ``all_partners``, each text gets one partner per shingle, for a few of its shingles.
     """
-    known = profile.select("node", "n_shingles", "sketch")
-    known = known.withColumn("root", F.col("node")) if roots is None else known.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    rows = looked_up.join(known, "node")
-    if roots is not None:
+    rows = looked_up if all_partners else looked_up.filter(F.col("turn") <= FIRST_LOOKUPS)
+    if roots is None:
+        rows = rows.withColumn("root", F.col("node"))
+    else:
+        rows = rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         apart = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
         rows = rows.join(apart.select("shingle"), "shingle", "left_semi")
+    rows = rows.join(profile.select("node", "n_shingles", "sketch"), "node")
+    # Sizes of similar texts lie in one band or in two that are next to each other.
+    band = F.floor(F.log("n_shingles") / math.log(100 / percent + 1e-9)) if percent < 100 else F.col("n_shingles")
+    bands = F.when(F.col("texts") > BANDED, F.array(band, band + 1)).otherwise(F.array(F.lit(0).cast("long")))
     blocks = F.ceil(F.col("texts") / BLOCK)
-    own = F.pmod(F.xxhash64("node", "shingle"), blocks)
-    meets = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
-    grouped = rows.withColumn("own", own).select("*", meets).select(
-        F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "node", "n_shingles", "root", "sketch", F.xxhash64("node", "shingle").alias("turn")
-    )
+    dealt = rows.withColumn("own", F.pmod(F.xxhash64("node", "shingle"), blocks)).withColumn("band", F.explode(bands))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    group = F.xxhash64("shingle", "band", F.least("own", "other"), F.greatest("own", "other"))
+    grouped = dealt.select(group.alias("group"), "node", "n_shingles", "root", "sketch", F.xxhash64("node", "shingle").alias("order"))
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -108,7 +121,7 @@ def candidates(looked_up: DataFrame, profile: DataFrame, roots: DataFrame | None
         if held:
             yield _similar(pa.Table.from_batches(held), percent, all_partners)
 
-    return grouped.repartition("group").sortWithinPartitions("group", "turn").mapInArrow(met, "a long, b long").distinct()
+    return grouped.repartition("group").sortWithinPartitions("group", "order").mapInArrow(met, "a long, b long").distinct()
 
 
 def _similar(rows: pa.Table, percent: int, all_partners: bool) -> pa.RecordBatch:

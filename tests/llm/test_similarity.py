@@ -63,6 +63,7 @@ def test_join_finds_every_link(spark, width, percent):
 
 def test_join_of_common_shingles_in_blocks(spark, monkeypatch):
     monkeypatch.setattr("telarana.llm.ngram_join.BLOCK", 8)
+    monkeypatch.setattr("telarana.llm.ngram_join.BANDED", 4)
     texts = made_up_texts()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {row.doc_id: (row.n_shingles, row.class_id) for row in join_similar(docs, 3, 90).collect()}
