@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telarana.llm.byte_bpe import BpeFile, decode_ids, encode_text
+from telarana.llm.language_id import identify_languages, sample_passages, train
 from telarana.llm.line_dedup import remove_shared_lines
 from telarana.llm.ngram_join import join_similar
+from telarana.llm.personal_data import KINDS, find_personal_data, written
 from telarana.llm.sharding import assign_shards
 from telarana.llm.token_counts import count_tokens
 from telarana.llm.token_store import read_tokens, write_tokens
@@ -49,6 +51,15 @@ def _ids_crc32(ids: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(one.values.to_numpy().astype("<u4").tobytes()) for one in ids], pa.int64())
 
 
+def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document from its text. A fifth of the documents is held out of the training."""
+    docs = documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train(sample_passages(docs.filter(~held_out)))
+    found = identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), model)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
 def store_tokens(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
     """Write all documents as token ids, each ended by id 1, and report where each one is stored."""
     path = fresh_dir(spark, "tokens")
@@ -87,6 +98,14 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
     return remove_shared_lines(documents(spark, folder)).select("doc_id", "text", "n_removed")
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Find addresses, card and phone numbers in every document, and count those of the strict patterns."""
+    found = find_personal_data(documents(spark, folder).select("doc_id", "text"))
+    strict = F.filter("spans", lambda span: span.strict)
+    counts = [F.size(F.filter("spans", lambda span, k=k: span.strict & (span.kind == k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents whose three-word shingles overlap by 90 % or more."""
     joined = join_similar(documents(spark, folder).select("doc_id", "text"), width=3, percent=90)
