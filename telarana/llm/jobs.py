@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telarana.llm.byte_bpe import BpeFile, decode_ids, encode_text
+from telarana.llm.decontamination import find_questions
 from telarana.llm.language_id import identify_languages, sample_passages, train
 from telarana.llm.line_dedup import remove_shared_lines
 from telarana.llm.ngram_join import join_similar
@@ -98,11 +99,18 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
     return remove_shared_lines(documents(spark, folder)).select("doc_id", "text", "n_removed")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the benchmark items that each document holds, also with other numbers, names or units."""
+    found = find_questions(documents(spark, folder).select("doc_id", "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select("doc_id", (F.size("items") > 0).alias("contaminated"), "items")
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Find addresses, card and phone numbers in every document, and count those of the strict patterns."""
     found = find_personal_data(documents(spark, folder).select("doc_id", "text"))
     strict = F.filter("spans", lambda span: span.strict)
-    counts = [F.size(F.filter("spans", lambda span, k=k: span.strict & (span.kind == k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    of_kind = lambda k: F.filter(strict, lambda span: span.kind == k)
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 
