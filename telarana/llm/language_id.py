@@ -147,10 +147,11 @@ def train(passages: list[tuple[str, str]], rounds: int = 200, batch: int = 256,
     return model
 
 
-def sample_passages(docs: DataFrame, per_language: int = 1200, per_document: int = 4) -> list[tuple[str, str]]:
+def sample_passages(docs: DataFrame, per_language: int = 1000, per_document: int = 4) -> list[tuple[str, str]]:
     """Passages of ``WINDOW`` characters from random places of random labelled documents (doc_id, text, lang).
 
-    At most ``per_language`` passages of each language reach the driver.
+    At most ``per_language`` passages of each language reach the driver. Up to a limit of 1,000 Spark
+    drops the others before the shuffle.
     """
     draw = F.xxhash64("doc_id", "text", "draw")
     passages = (

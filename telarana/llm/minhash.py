@@ -17,6 +17,8 @@ from telarana.llm.links import distinct_texts, link_classes, linked_pairs
 from telarana.llm.shingles import shingle_hashes, text_slices
 
 PERMUTATIONS = 128
+
+#: Words per shingle.
 WIDTH = 5
 
 #: Places per band. Texts of similarity 0.8 share at least one of the 32 bands in all but 5 of
@@ -28,14 +30,14 @@ _SHIFTS = np.random.default_rng(8).integers(0, 2**63, PERMUTATIONS, dtype=np.uin
 
 
 def _signatures(texts: pa.Array) -> np.ndarray:
-    """One row of 32-bit minima per text; the largest value everywhere for a text without words."""
+    """One row of 16-bit minima per text; the largest value everywhere for a text without words."""
     hashes, counts = shingle_hashes(texts, WIDTH)
-    found = np.full((len(counts), PERMUTATIONS), 0xFFFFFFFF, np.uint32)
+    found = np.full((len(counts), PERMUTATIONS), 0xFFFF, np.uint16)
     filled = np.flatnonzero(counts)
     if len(filled):
         starts = (np.cumsum(counts) - counts)[filled]
         for k in range(PERMUTATIONS):
-            ordered = ((hashes * _FACTORS[k] + _SHIFTS[k]) >> np.uint64(32)).astype(np.uint32)
+            ordered = ((hashes * _FACTORS[k] + _SHIFTS[k]) >> np.uint64(48)).astype(np.uint16)
             found[filled, k] = np.minimum.reduceat(ordered, starts)
     return found
 
@@ -51,12 +53,12 @@ def fingerprint(texts: pa.Array) -> pa.Array:
 def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
     """The share of places in which two fingerprints agree; null where either is null."""
     pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)
-    return pa.array([None if None in pair else float(np.mean(np.frombuffer(pair[0], np.uint32) == np.frombuffer(pair[1], np.uint32))) for pair in pairs], pa.float64())
+    return pa.array([None if None in pair else float(np.mean(np.frombuffer(pair[0], np.uint16) == np.frombuffer(pair[1], np.uint16))) for pair in pairs], pa.float64())
 
 
 def bands(signature: Column) -> Column:
     """Hashes of the fingerprint's bands, each with its number."""
-    size = 4 * BAND_PLACES
+    size = 2 * BAND_PLACES
     parts = F.sequence(F.lit(0), F.lit(PERMUTATIONS // BAND_PLACES - 1))
     return F.transform(parts, lambda k: F.xxhash64(k, F.substring(signature, k * size + 1, F.lit(size))))
 
