@@ -1,19 +1,19 @@
 """Tokenise HTML pages once, in Arrow batches, into a struct of page parts.
 
-The stdlib ``html.parser`` tokeniser builds no tree, so this module keeps the
-little state a browser would need for the parts we read:
+The tokeniser builds no tree. It keeps the little state a browser would need for the parts we read:
 
 * ``script`` and ``style`` are raw text and never yield text, tags or links;
   ``title`` and ``textarea`` are escapable raw text (character references are
   decoded, markup is not parsed).
 * A text node is the run of characters between two tags or comments; each node
   is stripped and empty nodes are dropped, so ``a<b>b</b>`` reads ``a b``.
-* The body starts at ``<body>`` or at the first content that cannot live in
-  the head (a non-head start tag or non-blank text).  Closing tags are optional.
-  A page with no body content falls back to the whole document's text.
-* An ``h1``..``h6`` element ends at any heading end tag or at the next heading
-  start tag.  Heading text is kept apart from the body text, and anchors inside
-  headings are not links.
+* The body starts at ``<body>``. Without that tag it starts at the first content
+  that cannot live in the head (a non-head start tag or non-blank text).
+  Closing tags are optional. A page with no body content falls back to the whole
+  document's text.
+* An ``h1``..``h6`` element ends at any heading end tag, at the next heading
+  start tag, or with an element around it.  Heading text is kept apart from the
+  body text, and anchors inside headings are not links.
 * Of repeated attributes the first wins.  ``meta`` elements are kept when they
   have a ``name`` and a non-empty ``content``.
 
@@ -23,9 +23,9 @@ forms) is done with Column expressions on the returned struct.
 
 from __future__ import annotations
 
+import re
 import sys
 from html import unescape
-from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import types as T
@@ -34,7 +34,7 @@ from pyspark.sql.functions import arrow_udf
 _HEADINGS = {"h1": 1, "h2": 2, "h3": 3, "h4": 4, "h5": 5, "h6": 6}
 # Start tags that a browser files into <head>; any other start tag opens the body.
 _HEAD_TAGS = frozenset(
-    {"html", "head", "title", "meta", "link", "base", "script", "style", "basefont", "bgsound", "template"}
+    {"html", "title", "meta", "link", "base", "script", "style", "basefont", "bgsound", "template", "head", "noscript"}
 )
 _RAW_TEXT = ("script", "style")
 _ESCAPABLE_RAW_TEXT = ("title", "textarea")
@@ -75,62 +75,109 @@ _ARROW_TYPE = pa.struct(
 )
 
 
-def _first(attrs, name):
-    for key, value in attrs:
-        if key == name:
-            return value, True
-    return None, False
+#: Elements that a browser may reopen after a misplaced end tag, so their end tags end no heading.
+_FORMATTING = frozenset("a b big code em font i nobr p s small strike strong tt u".split())
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+_TAG_NAME = re.compile(r"[A-Za-z][^\t\n\r\f />]*")
+_ATTRIBUTE = re.compile(r"[\s/]*([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"'][^\s>]*)?))?")
+_TAG_END = re.compile(r"[^>]*>?")
+_COMMENT_END = re.compile(r"--!?>|\Z")
 
-class PageTokenizer(HTMLParser):
-    """Collect title, metas, headings, body text and absolute links of one page."""
 
-    CDATA_CONTENT_ELEMENTS = _RAW_TEXT + _ESCAPABLE_RAW_TEXT
+class PageTokenizer:
+    """Collect title, metas, headings, body text and absolute links of one page.
+
+    Any text is read to its end. A tag or comment that is not closed runs to the end of the page,
+    and an unknown declaration is a comment.
+    """
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.title = None
         self.title_seen = False
-        self.in_first_title = False
         self.raw = None  # name of the raw-text element we are inside, if any
-        self.buf = []
         self.heading = None  # [level, parts] of the open heading
         self.levels = [0] * 7
         self.headings = []
+        self.open = []  # elements around the open heading or the current place
+        self.inside = []  # elements opened in the open heading
         self.body_started = False
+        self.body_tag = False
         self.body_parts = []
         self.doc_parts = []
         self.metas = []
         self.links = []
 
-    # -- text -------------------------------------------------------------
-    def handle_data(self, data):
-        if self.raw in _RAW_TEXT:
-            return
-        self.buf.append(data)
+    def read(self, page):
+        """Tokenise a page and return its parts."""
+        at = 0
+        while at < len(page):
+            sign = page.find("<", at)
+            if sign < 0:
+                sign = len(page)
+            name = _TAG_NAME.match(page, sign + 2 if page.startswith("</", sign) else sign + 1)
+            while sign < len(page) and name is None and page[sign + 1 : sign + 2] not in ("!", "?", "/"):
+                # A sign before anything else is text.
+                sign = page.find("<", sign + 1)
+                sign = len(page) if sign < 0 else sign
+                name = _TAG_NAME.match(page, sign + 2 if page.startswith("</", sign) else sign + 1)
+            if sign > at:
+                self._text(page[at:sign])
+            if sign == len(page):
+                break
+            if name is None:
+                at = _COMMENT_END.search(page, sign + 2).end() if page.startswith("<!--", sign) else _TAG_END.match(page, sign).end()
+            elif page.startswith("</", sign):
+                at = _TAG_END.match(page, name.end()).end()
+                self._end(name[0].lower())
+            else:
+                at = self._start_tag(page, name)
+        self._close_heading()
+        return {
+            "title": (self.title or None) if self.title_seen else "",
+            "metas": self.metas,
+            "headings": self.headings,
+            "content": " ".join(self.body_parts if self.body_started else self.doc_parts),
+            "links": self.links,
+        }
 
-    def _flush(self):
-        if not self.buf:
-            return
-        text = "".join(self.buf)
-        self.buf.clear()
-        if self.raw in _ESCAPABLE_RAW_TEXT:
-            text = unescape(text)
-            if self.in_first_title:
-                self.title = (self.title or "") + text
+    def _start_tag(self, page, name):
+        """Read a start tag, and the text of an element that holds no tags. Returns the place after it."""
+        attrs, at = {}, name.end()
+        while found := _ATTRIBUTE.match(page, at):
+            value = next((group for group in found.groups()[1:] if group is not None), "")
+            attrs.setdefault(found[1].lower(), unescape(value))
+            at = found.end()
+        at = _TAG_END.match(page, at).end()
+        if page[at - 1] != ">":
+            return len(page)
+        tag = name[0].lower()
+        self._start(tag, attrs)
+        if tag in _RAW_TEXT or tag in _ESCAPABLE_RAW_TEXT:
+            end = re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE).search(page, at).start()
+            if tag in _ESCAPABLE_RAW_TEXT:
+                if tag == "title" and not self.title_seen:
+                    self.title_seen, self.title = True, unescape(page[at:end])
+                self.raw = tag
+                self._text(page[at:end])
+                self.raw = None
+            return _TAG_END.match(page, end).end()
+        return at
+
+    # -- text -------------------------------------------------------------
+    def _text(self, text):
+        text = unescape(text)
+        piece = text.strip()
         if self.heading is not None:
-            piece = text.strip()
             if piece:
                 self.heading[1].append(piece)
             return
-        if self.raw != "title" and not self.body_started and text.strip(_ASCII_WS):
+        if self.raw != "title" and not self.body_started and text.strip(_ASCII_WS) and "noscript" not in self.open:
             self.body_started = True
-        piece = text.strip()
-        if not piece:
-            return
-        self.doc_parts.append(piece)
-        if self.body_started:
-            self.body_parts.append(piece)
+        if piece:
+            self.doc_parts.append(piece)
+            if self.body_started:
+                self.body_parts.append(piece)
 
     # -- headings ---------------------------------------------------------
     def _close_heading(self):
@@ -140,90 +187,45 @@ class PageTokenizer(HTMLParser):
         self.levels[level] += 1
         self.headings.append({"level": level, "position": self.levels[level], "text": " ".join(parts)})
         self.heading = None
+        self.inside.clear()
 
     # -- tags -------------------------------------------------------------
-    def handle_starttag(self, tag, attrs):
-        self._flush()
+    def _start(self, tag, attrs):
         level = _HEADINGS.get(tag)
+        in_head = not self.body_started and "noscript" in self.open
         if level is not None:
             self.body_started = True
             self._close_heading()
             self.heading = [level, []]
-        elif tag == "body" or tag not in _HEAD_TAGS:
+            return
+        if tag == "body" and not self.body_tag:
+            # Text before the body tag is not part of the body.
+            self.body_tag = self.body_started = True
+            self.body_parts.clear()
+        elif tag not in _HEAD_TAGS and not in_head:
             self.body_started = True
-        if tag in self.CDATA_CONTENT_ELEMENTS:
-            self.raw = tag
-            if tag == "title" and not self.title_seen:
-                self.title_seen = True
-                self.in_first_title = True
-        elif tag == "meta":
-            name, _ = _first(attrs, "name")
-            content, _ = _first(attrs, "content")
-            if name is not None and content:
-                self.metas.append({"name": name.lower(), "content": content})
-        elif tag == "a" and self.heading is None:
-            href, _ = _first(attrs, "href")
-            if href is not None and (href.startswith("http://") or href.startswith("https://")):
-                self.links.append(href)
-
-    def handle_startendtag(self, tag, attrs):
-        # A self-closing slash only matters on void elements; elsewhere a
-        # browser ignores it, and none of the elements read here are void
-        # except <meta>, which needs no end.
-        self.handle_starttag(tag, attrs)
-        if tag in self.CDATA_CONTENT_ELEMENTS:
-            self._end_raw(tag)
-
-    def _end_raw(self, tag):
-        if self.raw == tag:
-            if tag == "title" and self.in_first_title:
-                self.in_first_title = False
-            self.raw = None
-
-    def handle_endtag(self, tag):
-        self._flush()
+        if tag == "meta":
+            if attrs.get("name") is not None and attrs.get("content"):
+                self.metas.append({"name": attrs["name"].lower(), "content": attrs["content"]})
+        elif tag == "a" and self.heading is None and attrs.get("href", "").startswith(("http://", "https://")):
+            self.links.append(attrs["href"])
+        if tag not in _VOID and tag not in _RAW_TEXT and tag not in _ESCAPABLE_RAW_TEXT and tag not in _FORMATTING:
+            (self.open if self.heading is None else self.inside).append(tag)
+
+    def _end(self, tag):
         if tag in _HEADINGS:
             self._close_heading()
-        self._end_raw(tag)
-
-    def handle_comment(self, data):
-        self._flush()
-
-    def handle_decl(self, decl):
-        self._flush()
-
-    def handle_pi(self, data):
-        self._flush()
-
-    def unknown_decl(self, data):
-        self._flush()
-
-    # -- result -----------------------------------------------------------
-    def finish(self):
-        self.close()
-        self._flush()
-        self._close_heading()
-        if self.title_seen:
-            title = self.title if self.title else None
-        else:
-            title = ""
-        parts = self.body_parts if self.body_started else self.doc_parts
-        return {
-            "title": title,
-            "metas": self.metas,
-            "headings": self.headings,
-            "content": " ".join(parts),
-            "links": self.links,
-        }
+        elif tag in self.inside:
+            del self.inside[len(self.inside) - 1 - self.inside[::-1].index(tag) :]
+        elif tag in self.open:
+            # The end of an element around a heading also ends the heading.
+            self._close_heading()
+            del self.open[len(self.open) - 1 - self.open[::-1].index(tag) :]
 
 
 def parse_page(text: str | None) -> dict | None:
     """Tokenise one page; None for a NULL text."""
-    if text is None:
-        return None
-    tok = PageTokenizer()
-    tok.feed(text)
-    return tok.finish()
+    return None if text is None else PageTokenizer().read(text)
 
 
 @arrow_udf(PARSED_TYPE)

@@ -1,5 +1,7 @@
 """Page tokenising and the projections over it."""
 
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from telarana.functions.html import parse_page
@@ -16,7 +18,26 @@ def test_text_title_and_body_rules():
     assert parse_page("<title>a &amp b <i>x</i></title><p>1 < 2 &amp 3")["title"] == "a & b <i>x</i>"
     assert parse_page("<p>1 < 2 &amp 3")["content"] == "1 < 2 & 3"
     assert parse_page("<script>var s = '</p><h1>no</h1>';</script><p>y")["headings"] == []
-    assert parse_page("<head><title>T</title></head>stray<body>x</body>after")["content"] == "stray x after"
+    assert parse_page("<head><title>T</title></head>stray<body>x</body>after")["content"] == "x after"
+
+
+def test_malformed_pages_are_read_to_their_end():
+    assert parse_page("<![foo[x]]>a")["content"] == "a"
+    assert parse_page("<![ x")["content"] == "" and parse_page("a<")["content"] == "a<"
+    page = parse_page("<div><h1>Title</div><p>rest <a href='http://a.com/l'>l</a>")
+    assert [h["text"] for h in page["headings"]] == ["Title"]
+    assert page["content"] == "rest l" and page["links"] == ["http://a.com/l"]
+    assert parse_page("<head><noscript>n</noscript><title>T</title></head><body>x")["content"] == "x"
+    assert parse_page("<title>x")["title"] == "x"
+    assert parse_page("<script>a</script x>b")["content"] == "b"
+    assert parse_page("a<!-- open <a href='http://a.com/'>b")["content"] == "a"
+    assert parse_page("a<!-- open <a href='http://a.com/'>b")["links"] == []
+
+
+@given(st.lists(st.sampled_from(["<", ">", "</", "<!--", "-->", "<![", "]]>", "<?", "h1", "title", "script", "a href='", "'", '"', "=", "/", " ", "x", "&amp", "\0", "<body>", "</div>", "<div>"])))
+def test_any_markup_gives_a_page(parts):
+    page = parse_page("".join(parts))
+    assert isinstance(page["content"], str) and all(isinstance(h["text"], str) for h in page["headings"])
 
 
 def test_headings_and_links():
