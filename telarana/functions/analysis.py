@@ -2,7 +2,7 @@
 
 Steps, all Column expressions on the JVM:
 
-1. normalise to Unicode NFC (only texts holding combining marks are touched);
+1. normalise to Unicode NFC (ASCII texts are in it already);
 2. lower-case;
 3. take maximal runs of Unicode letters and digits as words;
 4. drop the Snowball Spanish stop words (the list Spark ML ships);
@@ -33,9 +33,9 @@ def spanish_stop_words() -> tuple[str, ...]:
 
 
 def nfc(text: Column) -> Column:
-    """Unicode NFC through ICU (bundled with Spark), only where marks occur."""
+    """Unicode NFC through ICU (bundled with Spark), except for ASCII texts, which have one form."""
     composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
-    return F.when(text.rlike(r"\p{M}"), composed).otherwise(text)
+    return F.when(text.rlike(r"[^\x00-\x7F]"), composed).otherwise(text)
 
 
 def fold_and_stem(word: Column) -> Column:

@@ -92,19 +92,18 @@ def seed_frontier(lines: DataFrame) -> DataFrame:
 
 def initialize_crawl(spark: SparkSession, lines: DataFrame, root: str) -> CrawlStore:
     """Start a new crawl state at ``root``: seeds as the frontier, empty
-    visited and error tables, written as batch -1 with declared schemas.
+    visited and error tables, with declared schemas.
 
-    Re-running it on the same folder rewrites the same batch.  Later batches
-    are refused, so an old crawl is never mixed with a new seeding.
+    State that an earlier crawl left there is replaced: its batches stay as
+    files, but the store reads only from the new seeding on.
     """
     store = CrawlStore(spark, root)
-    later = [b for b in store.committed() if b >= 0]
-    if later:
-        raise ValueError(f"{root} already holds crawl batches {later}; initialise a new folder")
-    store.write("frontier", seed_frontier(lines), -1)
-    store.write("visited", spark.createDataFrame([], schemas.VISITED), -1)
-    store.write("errors", spark.createDataFrame([], schemas.ERRORS), -1)
-    store.commit(-1, {"initialized": True})
+    batch = store.next_batch() if any(b >= 0 for b in store.committed()) else -1
+    store.write("frontier", seed_frontier(lines), batch)
+    store.write("visited", spark.createDataFrame([], schemas.VISITED), batch)
+    store.write("errors", spark.createDataFrame([], schemas.ERRORS), batch)
+    store.commit(batch, {"initialized": True})
+    store.start_from(batch)
     return store
 
 
@@ -156,16 +155,24 @@ def _used_budget(store: CrawlStore, run_start: int, batch: int) -> DataFrame | N
     )
 
 
-def _apply_budget(classified: DataFrame, budget: int, used: DataFrame | None) -> DataFrame:
-    """Keep timeouts, and per origin the smallest (depth, url) other outcomes
-    that fit in the remaining budget; the rest stay queued untried."""
-    candidates = classified.where(F.col("outcome") != "timeout").select("url", "depth")
-    allowed = crawl_budget(candidates, budget, used).select("url", F.lit(True).alias("_allowed"))
-    return (
-        classified.join(allowed, "url", "left")
-        .where((F.col("outcome") == "timeout") | F.col("_allowed"))
-        .drop("_allowed")
-    )
+def _answer_within_budget(
+    store: CrawlStore, batch: int, selection: DataFrame, answer: Callable[..., DataFrame], budget: int, run_start: int
+) -> DataFrame:
+    """Request per origin only the smallest (depth, url) that fit in the
+    remaining budget; the rest stay queued untried.  Timeouts use no budget, so
+    further URLs take their places, turn by turn, until the budget is used."""
+    results = answer(crawl_budget(selection, budget, _used_budget(store, run_start, batch)).select("url", "depth"))
+    timed_out = results.where(F.col("outcome") == "timeout").count()
+    while timed_out:
+        untried = selection.join(results.select("url"), "url", "left_anti")
+        turn = crawl_budget(untried, budget, _used_budget(store, run_start, batch + 1)).select("url", "depth").checkpoint()
+        if turn.isEmpty():
+            break
+        results = answer(turn, more=True)
+        before, timed_out = timed_out, results.where(F.col("outcome") == "timeout").count()
+        if timed_out == before:
+            break
+    return results
 
 
 def run_level(
@@ -185,21 +192,25 @@ def run_level(
     when the run started; new links are then checked against it and against
     the run's own batches, with no shuffle of the snapshot.
     """
-    classified = classify(fetch(selection))
-    if settings.recursive and settings.budget is not None:
-        classified = _apply_budget(classified, settings.budget, _used_budget(store, run_start, batch))
     when = F.coalesce(F.col("fetchedAt"), F.lit(visited_at).cast("timestamp"))
-    results = classified.select(
-        "url",
-        F.col("depth").cast("int").alias("depth"),
-        "outcome",
-        "errorType",
-        "errorMessage",
-        when.alias("fetchedAt"),
-        parse_html(F.when(F.col("outcome") == "success", F.col("text"))).alias("parsed"),
-    )
-    store.write_results(results, batch)
-    results = store.read_results(batch, batch + 1)
+
+    def answer(urls: DataFrame, more: bool = False) -> DataFrame:
+        results = classify(fetch(urls)).select(
+            "url",
+            F.col("depth").cast("int").alias("depth"),
+            "outcome",
+            "errorType",
+            "errorMessage",
+            when.alias("fetchedAt"),
+            parse_html(F.when(F.col("outcome") == "success", F.col("text"))).alias("parsed"),
+        )
+        store.write_results(results, batch, more)
+        return store.read_results(batch, batch + 1)
+
+    if settings.recursive and settings.budget is not None:
+        results = _answer_within_budget(store, batch, selection, answer, settings.budget, run_start)
+    else:
+        results = answer(selection)
 
     frontier, visited, errors = store.state(below=batch)
     successes = results.where(F.col("outcome") == "success")
@@ -284,8 +295,9 @@ def crawl(
 ) -> CrawlRun:
     """Run one crawl (a single round, or levels until none remain).
 
-    Resumes an interrupted recursive run: if the last committed batch belongs
-    to an unfinished run, the next level is the URLs that batch queued.
+    Resumes an interrupted recursive run of the same settings: the next level
+    is the URLs its last stored batch queued.  When it queued none, that run was
+    complete, and a new one starts.
     """
     settings = resolve_settings(settings)
     if visited_at is None:
@@ -294,11 +306,13 @@ def crawl(
     levels: list[dict] = []
     batches: list[int] = []
     last = store.commit_info(batch - 1) if batch > 0 else None
-    if last and not last.get("finished") and last.get("settings", {}).get("recursive") and "level" in last:
+    selection = None
+    if last and not last.get("finished") and settings.recursive and last.get("settings") == asdict(settings):
+        selection = _next_level(store, batch - 1, last)
+    if selection is not None:
         run_start = last["run_start"]
         level = last["level"] + 1
         visited_at = _dt.datetime.fromisoformat(last["visited_at"])
-        selection = _next_level(store, batch - 1, last)
     else:
         run_start = batch
         level = 0
@@ -376,7 +390,7 @@ def crawl_stats(store: CrawlStore, run: CrawlRun) -> DataFrame:
     visited, failed and timed-out selected URLs, and newly queued URLs."""
     if not run.batches:
         spark = store.spark
-        return spark.createDataFrame([], "origin string, visited bigint, failed bigint, timed_out bigint, queued bigint")
+        return spark.createDataFrame([(None, 0, 0, 0, 0)], "origin string, visited bigint, failed bigint, timed_out bigint, queued bigint")
     lo, hi = run.batches[0], run.batches[-1] + 1
     results = store.read_results(lo, hi).select(
         url_origin("url").alias("origin"),

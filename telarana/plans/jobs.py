@@ -279,12 +279,18 @@ def validate_capture_log(spark, folder):
 
 
 def validate_crawl_state(spark, folder):
-    """Broken invariants; writes them to a quarantine and a repaired frontier."""
+    """Broken invariants; writes them, the full rows that break them, and a repaired frontier.
+
+    The repaired frontier keeps every unfinished URL; a negative depth becomes 0."""
     out = fresh_dir(spark, "validate_crawl_state")
     fr, vi, er = _state(spark, folder)
     problems = reports.validate_crawl_state(fr, vi, er)
     problems.write.mode("overwrite").parquet(f"{out}/quarantine")
-    fixed = frontier.pending(fr, vi, er).where(F.col("depth") >= 0).withColumn("baseDomain", url_is_root("url"))
+    found = spark.read.parquet(f"{out}/quarantine")
+    for table, rows in (("frontier", fr), ("visited", vi), ("errors", er)):
+        broken = found.where(F.col("table") == table).groupBy("url").agg(F.collect_set("problem").alias("problems"))
+        rows.join(broken, "url").write.parquet(f"{out}/quarantined_{table}")
+    fixed = frontier.pending(fr, vi, er).select("url", F.greatest("depth", F.lit(0)).alias("depth"), url_is_root("url").alias("baseDomain"))
     fixed.groupBy("url").agg(F.min("depth").alias("depth"), F.first("baseDomain").alias("baseDomain")).write.mode(
         "overwrite"
     ).parquet(f"{out}/frontier")

@@ -67,6 +67,9 @@ class CrawlStore:
             return None
         schema = T.StructType(TABLE_SCHEMAS[table].fields + [T.StructField("batch", T.IntegerType())])
         df = self.spark.read.schema(schema).parquet(self.table_dir(table))
+        start = self.first_batch()
+        if start is not None:
+            df = df.where(F.col("batch") >= start)
         if below is not None:
             df = df.where(F.col("batch") < below)
         if only is not None:
@@ -78,7 +81,7 @@ class CrawlStore:
         schema = TABLE_SCHEMAS[table]
         names = [f.name for f in schema.fields]
         parts = []
-        base = self._base(table)
+        base = self._base(table) if self.first_batch() is None else None
         if base is not None:
             parts.append(base.select(*names))
         delta = self.read_batches(table, below=below)
@@ -119,10 +122,10 @@ class CrawlStore:
         return sorted(out)
 
     # -- per-level results (tokenised responses) ---------------------------
-    def write_results(self, results: DataFrame, batch: int) -> None:
+    def write_results(self, results: DataFrame, batch: int, more: bool = False) -> None:
         """Materialise a level's classified, tokenised responses once, so the
         page, link and error branches never re-fetch or re-tokenise."""
-        results.write.mode("overwrite").parquet(self.batch_dir("_results", batch))
+        results.write.mode("append" if more else "overwrite").parquet(self.batch_dir("_results", batch))
 
     def read_results(self, lo: int, hi: int) -> DataFrame | None:
         """Results of batches ``lo <= batch < hi``, or None when there are none."""
@@ -133,6 +136,15 @@ class CrawlStore:
         df = self.spark.read.schema(schema).parquet(self.table_dir("_results"))
         return df.where((F.col("batch") >= lo) & (F.col("batch") < hi))
 
+    # -- seeding ----------------------------------------------------------
+    def start_from(self, batch: int) -> None:
+        """Leave out the base tables and all batches before ``batch`` from now on."""
+        write_marker(self.spark, f"{self.root}/_start", str(batch))
+
+    def first_batch(self) -> int | None:
+        text = read_marker(self.spark, f"{self.root}/_start")
+        return int(text) if text else None
+
     # -- commits ----------------------------------------------------------
     def commit(self, batch: int, info: dict) -> None:
         write_marker(self.spark, f"{self.root}/_commits/{batch}", json.dumps(info, sort_keys=True))

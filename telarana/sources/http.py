@@ -13,9 +13,7 @@ the lower-cased host part of the URL and ``slot`` a hash of the URL modulo
 chunks of ``batch_rows``; within a chunk it fetches up to ``threads`` sites at
 once, each site's URLs one after another, so a task never has two requests in
 flight to one site.  Each chunk is emitted as one Arrow batch, so at most
-``batch_rows`` bodies are held in memory at once.  Bodies are kept whole by
-default; ``max_bytes`` optionally bounds them for sources known to send
-unbounded responses (the stored body is then a prefix).
+``batch_rows`` bodies are held in memory at once.  Bodies are kept whole.
 
 Fetching is a side effect: the result is checkpointed once into the session's
 checkpoint folder, so later branches of a plan never fetch again.  Run these
@@ -43,8 +41,6 @@ from telarana.functions.urls import url_authority
 
 USER_AGENT = "telarana-crawler/1.0"
 DEFAULT_TIMEOUT = 3.0
-# No bound: bodies are read whole unless a caller passes max_bytes.
-DEFAULT_MAX_BYTES = None
 ALLOWED_SCHEMES = ("http", "https")
 
 RESPONSE_FIELDS = T.StructType(
@@ -70,31 +66,31 @@ class Response:
 
 # An opener fetches one URL within a timeout and returns a Response, or raises
 # the urllib / http.client exception that describes the failure.
-Opener = Callable[[str, float, int | None], Response]
+Opener = Callable[[str, float], Response]
 
 
-def urllib_opener(url: str, timeout: float, max_bytes: int | None) -> Response:
+def urllib_opener(url: str, timeout: float) -> Response:
     """Standard-library opener: one GET, redirects followed; the body is read
-    whole, or up to ``max_bytes`` when given."""
+    whole."""
     scheme = url.split(":", 1)[0].lower() if ":" in url else ""
     if scheme not in ALLOWED_SCHEMES:
         raise http.client.InvalidURL(f"scheme not allowed: {url!r}")
     request = urllib.request.Request(url, headers={"User-Agent": USER_AGENT, "Accept": "text/html"})
     try:
         with urllib.request.urlopen(request, timeout=timeout) as reply:
-            return Response(reply.status, reply.headers.get_content_charset(), reply.read(max_bytes))
+            return Response(reply.status, reply.headers.get_content_charset(), reply.read())
     except urllib.error.HTTPError as err:
-        body = err.read(max_bytes) if err.fp is not None else b""
+        body = err.read() if err.fp is not None else b""
         charset = err.headers.get_content_charset() if err.headers is not None else None
         return Response(err.code, charset, body)
 
 
-def fetch_one(url: str, opener: Opener, timeout: float, max_bytes: int | None) -> tuple:
+def fetch_one(url: str, opener: Opener, timeout: float) -> tuple:
     """``(status, charset, body, failure, message, fetchedAt)`` for one URL."""
     status = charset = body = failure = message = None
     try:
-        reply = opener(url, timeout, max_bytes)
-        status, charset, body = int(reply.status), reply.charset, bytes(reply.body[:max_bytes])
+        reply = opener(url, timeout)
+        status, charset, body = int(reply.status), reply.charset, bytes(reply.body)
     except urllib.error.HTTPError as err:
         status = int(err.code)
     except urllib.error.URLError as err:
@@ -121,12 +117,12 @@ def _site(url: str) -> str:
 
 
 def _fetch_batches(
-    opener: Opener, timeout: float, max_bytes: int | None, batch_rows: int, threads: int, out_schema: pa.Schema
+    opener: Opener, timeout: float, batch_rows: int, threads: int, out_schema: pa.Schema
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = out_schema.names
 
     def fetch_site(urls: list[str]) -> list[tuple]:
-        return [fetch_one(u, opener, timeout, max_bytes) for u in urls]
+        return [fetch_one(u, opener, timeout) for u in urls]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(max_workers=threads) as pool:
@@ -160,7 +156,6 @@ def fetch_urls(
     partitions: int | None = None,
     opener: Opener | None = None,
     per_site: int = 4,
-    max_bytes: int | None = DEFAULT_MAX_BYTES,
     batch_rows: int = 32,
     materialize: bool = True,
     threads: int = 8,
@@ -183,7 +178,7 @@ def fetch_urls(
     out_struct = T.StructType(list(urls.schema.fields) + list(RESPONSE_FIELDS.fields))
     tz = spark.conf.get("spark.sql.session.timeZone")
     out_arrow = pa.schema([pa.field(f.name, _arrow_type(f.dataType, tz)) for f in out_struct.fields])
-    fetched = spread.mapInArrow(_fetch_batches(opener, timeout, max_bytes, batch_rows, threads, out_arrow), out_struct)
+    fetched = spread.mapInArrow(_fetch_batches(opener, timeout, batch_rows, threads, out_arrow), out_struct)
     if materialize:
         fetched = fetched.checkpoint(eager=True)
     return fetched
@@ -212,7 +207,6 @@ def live_fetcher(
     partitions: int | None = None,
     opener: Opener | None = None,
     per_site: int = 4,
-    max_bytes: int | None = DEFAULT_MAX_BYTES,
     threads: int = 8,
 ) -> Callable[[DataFrame], DataFrame]:
     """A crawl fetcher that answers a selection ``(url, depth)`` over HTTP."""
@@ -224,7 +218,6 @@ def live_fetcher(
             partitions,
             opener,
             per_site,
-            max_bytes,
             threads=threads,
         )
 

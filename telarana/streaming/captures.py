@@ -20,7 +20,7 @@ files) and readers take the newest batch per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -100,11 +100,16 @@ def latest_capture_stream(stream: DataFrame, root: str, checkpoint: str, once: b
 # -- outcome counts per hour ----------------------------------------------
 
 
+def _utc_hour(when: str) -> Column:
+    """The start of the UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_micros(when) / 3_600_000_000) * 3600)
+
+
 def outcome_count_stream(stream: DataFrame, root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Upsert ``(hour, outcome, captures)`` over distinct captures."""
     counts = (
         classify(_distinct_captures(stream))
-        .groupBy(F.date_trunc("hour", F.col("fetchedAt")).alias("hour"), "outcome")
+        .groupBy(_utc_hour("fetchedAt").alias("hour"), "outcome")
         .agg(F.count(F.lit(1)).alias("captures"))
     )
     return _start(counts, root, checkpoint, once)

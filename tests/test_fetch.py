@@ -21,7 +21,7 @@ PAGES = {
 }
 
 
-def stub_opener(url, timeout, max_bytes):
+def stub_opener(url, timeout):
     if url in PAGES:
         return PAGES[url]
     if url.endswith("/missing"):
@@ -76,12 +76,6 @@ def test_classified_live_responses(spark):
     assert outcome["http://down.test/"] == ("error", "URLError")
 
 
-def test_body_is_capped(spark):
-    urls = spark.createDataFrame([("http://a.test/",)], "url string")
-    row = fetch_urls(urls, opener=stub_opener, max_bytes=10).first()
-    assert row.body == PAGES["http://a.test/"].body[:10]
-
-
 def test_urllib_opener_refuses_other_schemes(spark):
     urls = spark.createDataFrame([("ftp://a.test/file",), ("mailto:x@a.test",)], "url string")
     rows = fetch_urls(urls).collect()
@@ -111,7 +105,7 @@ _IN_FLIGHT: dict = {}
 _LOCK = threading.Lock()
 
 
-def overlap_detecting_opener(url, timeout, max_bytes):
+def overlap_detecting_opener(url, timeout):
     """Answers 200 after a short wait, or 599 if another request to the same
     made-up site is in flight in this worker."""
     site = url.split("/")[2]
@@ -142,9 +136,9 @@ def test_threads_do_not_change_results(spark):
     assert one == many
 
 
-def big_page_opener(url, timeout, max_bytes):
+def big_page_opener(url, timeout):
     body = b"<p>" + b"x" * (6 * 1024 * 1024) + b"</p>"
-    return Response(200, None, body if max_bytes is None else body[:max_bytes])
+    return Response(200, None, body)
 
 
 def test_bodies_are_whole_by_default(spark):
