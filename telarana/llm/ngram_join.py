@@ -168,9 +168,11 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     looked_up = stored(lookups(profile, percent), "lookups")
     links, roots = None, None
     for all_partners in (False, False, True):
+        if links is not None:
+            roots = connected(links)
         pairs = _matching(candidates(looked_up, profile, roots, percent, all_partners), profile, percent)
         new = stored(linked_pairs(pairs, texts, width, percent), "links")
-        links = new if links is None else links.union(new)
-        roots = connected(links)
+        # Classes found so far go on as links to their roots.
+        links = new if roots is None else roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(new)
     joined = link_classes(docs, texts.join(profile.select("node", "n_shingles"), "node"), links)
     return joined.withColumn("n_shingles", F.coalesce("n_shingles", F.lit(0)))
