@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 #: Words remembered per worker process before the memory is emptied.
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
