@@ -18,6 +18,9 @@ from telarana.llm.columns import hidden
 from telarana.llm.shingles import shingle_sets
 from telarana.session import fresh_dir
 
+#: Links contracted at a time, which bounds the working memory of a task.
+RUN_LINKS = 1 << 20
+
 
 def node_of(text: Column) -> Column:
     """The hash that stands for a text; null counts as empty."""
@@ -68,26 +71,62 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(linked, "a long, b long")
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Replace the links (node, root) of each run of ``RUN_LINKS`` by links to the smallest node they connect."""
+
+    def contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= RUN_LINKS:
+                yield _stars(pa.Table.from_batches(held))
+                held, rows = [], 0
+        if held:
+            yield _stars(pa.Table.from_batches(held))
+
+    return edges.repartition("node").mapInArrow(contracted, "node long, root long")
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
+    """Hook the roots of linked nodes to each other, the larger to the smaller, until all links lie within one."""
+    nodes, places = np.unique(np.stack([edges["node"].to_numpy(), edges["root"].to_numpy()]), return_inverse=True)
+    left, right = places.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (apart := root[left] != root[right]).any():
+        ends = root[left[apart]], root[right[apart]]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root[root] != root).any():
+            root = root[root]
+    moved = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(nodes[root[moved]])], names=["node", "root"])
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has one root that has none itself."""
+    ends = edges.select("node", F.lit(1).alias("roots"), F.lit(0).alias("is_root")).union(edges.select("root", F.lit(0), F.lit(1)))
+    counts = ends.groupBy("node").agg(F.sum("roots").alias("roots"), F.max("is_root").alias("is_root"))
+    return counts.filter(F.col("roots") + F.col("is_root") > 1).isEmpty()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """For every node in ``links`` (a, b) the ``root`` of its component: the smallest node in it.
 
-    Every round links the larger neighbours of each node, then the smaller ones, to the smallest
-    among them, until nothing changes. The number of rounds grows with the logarithm of the size.
+    Runs of links are contracted inside the tasks. What is left is joined in rounds: each links the
+    larger neighbours of each node, then the smaller ones, to the smallest among them. The number of
+    rounds grows with the logarithm of the size.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).filter("node != root").distinct()
-    before = None
-    while True:
+    edges = stored(_contracted(edges), "components")
+    while not _are_stars(edges):
         ways = edges.union(edges.select("root", "node")).toDF("node", "other")
         lowest = ways.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
         larger = ways.join(lowest, "node").filter("other > node").select(F.col("other").alias("node"), "root")
         lowest = larger.groupBy("node").agg(F.min("root").alias("least_root"))
         joined = larger.join(lowest, "node")
         smaller = joined.select(F.explode(F.array(F.struct("node", F.col("least_root").alias("root")), F.struct(F.col("root").alias("node"), F.col("least_root").alias("root")))).alias("e"))
-        edges = stored(smaller.select("e.*").filter("node != root").distinct(), "components")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
-        if now == before:
-            return edges.union(edges.select(F.col("root").alias("node"), "root").distinct())
-        before = now
+        edges = stored(_contracted(smaller.select("e.*").filter("node != root").distinct()), "components")
+    return edges.union(edges.select(F.col("root").alias("node"), "root").distinct())
 
 
 def link_classes(docs: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:

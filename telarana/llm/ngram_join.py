@@ -124,25 +124,39 @@ def candidates(looked_up: DataFrame, profile: DataFrame, roots: DataFrame | None
     return grouped.repartition("group").sortWithinPartitions("group", "order").mapInArrow(met, "a long, b long").distinct()
 
 
+def _by_class(group: np.ndarray, root: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of sorted groups that puts the rows of a class side by side, largest class first, and where each row's class ends."""
+    roots = np.unique(root, return_inverse=True)[1]
+    _, first, own, counts = np.unique(np.searchsorted(group, group) * len(root) + roots, return_index=True, return_inverse=True, return_counts=True)
+    order = np.lexsort((first[own], -counts[own], group))
+    own = own[order]
+    ends = np.flatnonzero(np.append(own[1:] != own[:-1], True)) + 1
+    return order, np.repeat(ends, np.diff(ends, prepend=0))
+
+
 def _similar(rows: pa.Table, percent: int, all_partners: bool) -> pa.RecordBatch:
-    """Compare the rows of each group, all groups at once: each row with the next one, the one after it and so on."""
-    group, node, size, root = (rows[name].to_numpy() for name in ("group", "node", "n_shingles", "root"))
-    sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(rows), SKETCH_BITS // 64)
-    at, found = np.arange(len(rows)), [np.zeros((0, 2), np.int64)]
-    for step in range(1, len(rows)):
-        at = at[at + step < len(rows)]
-        at = at[group[at] == group[at + step]]
-        if not len(at):
-            break
-        sizes = size[at] + size[at + step]
-        # The least overlap at which the pair is linked leaves so many shingles that only one text has.
-        may_differ = sizes - 2 * (-(-percent * sizes // (100 + percent)))
-        near = (root[at] != root[at + step]) & (np.abs(size[at] - size[at + step]) <= may_differ)
-        pairs, most = at[near], may_differ[near]
-        pairs = pairs[np.bitwise_count(sketch[pairs] ^ sketch[pairs + step]).sum(axis=1) <= most]
-        found.append(np.stack([node[pairs], node[pairs + step]], axis=1))
-        if not all_partners:
-            at = np.setdiff1d(at, pairs, assume_unique=True)
+    """Compare the rows of each group, all groups at once, with the rows of later classes: the first one, the second one and so on."""
+    found = [np.zeros((0, 2), np.int64)]
+    if len(rows):
+        group = rows["group"].to_numpy()
+        order, class_end = _by_class(group, rows["root"].to_numpy())
+        group_end = np.searchsorted(group, group, side="right")
+        node, size = rows["node"].to_numpy()[order], rows["n_shingles"].to_numpy()[order]
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(rows), SKETCH_BITS // 64)[order]
+        at, step = np.arange(len(rows)), 0
+        while len(at := at[class_end[at] + step < group_end[at]]):
+            other = class_end[at] + step
+            sizes = size[at] + size[other]
+            # The least overlap at which the pair is linked leaves so many shingles that only one text has.
+            may_differ = sizes - 2 * (-(-percent * sizes // (100 + percent)))
+            near = np.abs(size[at] - size[other]) <= may_differ
+            near[near] = np.bitwise_count(sketch[at[near]] ^ sketch[other[near]]).sum(axis=1) <= may_differ[near]
+            pairs = np.stack([at[near], other[near]], axis=1)
+            if not all_partners:
+                # One link joins the whole class.
+                pairs, at = pairs[np.unique(pairs[:, 1], return_index=True)[1]], at[~near]
+            found.append(node[pairs])
+            step += 1
     pairs = np.sort(np.concatenate(found), axis=1)
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
