@@ -19,7 +19,7 @@ from telarana.llm.shingles import shingle_sets
 from telarana.session import fresh_dir
 
 #: Links contracted at a time, which bounds the working memory of a task.
-RUN_LINKS = 1 << 20
+RUN_LINKS = 1 << 18
 
 
 def node_of(text: Column) -> Column:
@@ -71,8 +71,8 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(linked, "a long, b long")
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    """Replace the links (node, root) of each run of ``RUN_LINKS`` by links to the smallest node they connect."""
+def _contracted(edges: DataFrame, runs: int) -> DataFrame:
+    """Replace the links (node, root) of each run by links to the smallest node they connect."""
 
     def contracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
@@ -85,7 +85,7 @@ def _contracted(edges: DataFrame) -> DataFrame:
         if held:
             yield _stars(pa.Table.from_batches(held))
 
-    return edges.repartition("node").mapInArrow(contracted, "node long, root long")
+    return edges.coalesce(runs).mapInArrow(contracted, "node long, root long")
 
 
 def _stars(edges: pa.Table) -> pa.RecordBatch:
@@ -110,23 +110,25 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """For every node in ``links`` (a, b) the ``root`` of its component: the smallest node in it.
+    """For nodes in ``links`` (a, b) the ``root`` of their component: the smallest node in it, which has no row itself.
 
-    Runs of links are contracted inside the tasks. What is left is joined in rounds: each links the
-    larger neighbours of each node, then the smaller ones, to the smallest among them. The number of
-    rounds grows with the logarithm of the size.
+    Runs of ``RUN_LINKS`` links are contracted inside the tasks. What several runs leave is joined in
+    rounds: each links the larger neighbours of each node, then the smaller ones, to the smallest
+    among them. The number of rounds grows with the logarithm of the size.
     """
-    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).filter("node != root").distinct()
-    edges = stored(_contracted(edges), "components")
-    while not _are_stars(edges):
+    edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).filter("node != root")
+    while True:
+        runs = edges.count() // RUN_LINKS + 1
+        edges = stored(_contracted(edges, runs), "components")
+        if runs == 1 or _are_stars(edges):
+            return edges
         ways = edges.union(edges.select("root", "node")).toDF("node", "other")
         lowest = ways.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
         larger = ways.join(lowest, "node").filter("other > node").select(F.col("other").alias("node"), "root")
         lowest = larger.groupBy("node").agg(F.min("root").alias("least_root"))
         joined = larger.join(lowest, "node")
         smaller = joined.select(F.explode(F.array(F.struct("node", F.col("least_root").alias("root")), F.struct(F.col("root").alias("node"), F.col("least_root").alias("root")))).alias("e"))
-        edges = stored(_contracted(smaller.select("e.*").filter("node != root").distinct()), "components")
-    return edges.union(edges.select(F.col("root").alias("node"), "root").distinct())
+        edges = stored(smaller.select("e.*").filter("node != root").distinct(), "components")
 
 
 def link_classes(docs: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from telarana.llm.links import connected
 from telarana.llm.minhash import fingerprint, likeness, near_duplicates
 from telarana.llm.ngram_join import join_similar
 
@@ -70,6 +71,16 @@ def test_join_of_common_shingles_in_blocks(spark, monkeypatch):
     assert found == expected_classes(texts, 3, 90)
 
 
+@pytest.mark.parametrize("run_links", [5, 1 << 18])
+def test_components_of_chains_and_stars(spark, monkeypatch, run_links):
+    monkeypatch.setattr("telarana.llm.links.RUN_LINKS", run_links)
+    chain = [(i, i + 1) for i in range(10, 40)]
+    random.Random(3).shuffle(chain)
+    links = chain + [(i, 100) for i in range(101, 120)] + [(7, 7), (200, 3), (3, 200)]
+    found = {row.node: row.root for row in connected(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {i: 10 for i in range(11, 41)} | {i: 100 for i in range(101, 120)} | {200: 3}
+
+
 def test_join_of_no_rows_null_ids_and_repeated_rows(spark):
     assert join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = [(None, "a b c d e f"), (7, "a b c d e f"), (7, "a b c d e f"), (None, "x y"), (None, None)]
