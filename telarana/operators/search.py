@@ -26,19 +26,20 @@ def _weighted_texts() -> F.Column:
     return F.flatten(F.array(*parts))
 
 
-def build_search_index(visited: DataFrame) -> DataFrame:
+def build_search_index(visited: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     """Postings ``(term, url, score)``: score sums the field weight over every
-    occurrence of the term in the page.
+    occurrence of the term in the page.  With ``terms``, a table with a column
+    ``term``, only theirs: other words are dropped before they are shuffled.
 
     Each page's terms are combined map-side by the partial aggregation, so the
     shuffle moves one row per distinct (term, page).
     """
-    return (
-        visited.select("url", F.explode(_weighted_texts()).alias("f"))
-        .select("url", F.col("f.w").alias("w"), F.explode(analyse(F.col("f.t"))).alias("term"))
-        .groupBy("term", "url")
-        .agg(F.sum("w").cast("long").alias("score"))
+    words = visited.select("url", F.explode(_weighted_texts()).alias("f")).select(
+        "url", F.col("f.w").alias("w"), F.explode(analyse(F.col("f.t"))).alias("term")
     )
+    if terms is not None:
+        words = words.join(terms.select("term").distinct(), "term", "left_semi")
+    return words.groupBy("term", "url").agg(F.sum("w").cast("long").alias("score"))
 
 
 def query_terms(requests: DataFrame) -> DataFrame:

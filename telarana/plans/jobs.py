@@ -334,12 +334,19 @@ def query_terms(spark, folder):
     return search.query_terms(_t(spark, folder, "search_requests"))
 
 
+def _asked_postings(spark, folder, requests):
+    """Postings of the terms that the requests ask for."""
+    return search.build_search_index(_t(spark, folder, "visited_pages"), search.query_terms(requests))
+
+
 def search_top_k(spark, folder, k: int = 10):
-    return search.search_top_k(_t(spark, folder, "search_requests"), _postings(spark, folder), k)
+    requests = _t(spark, folder, "search_requests")
+    return search.search_top_k(requests, _asked_postings(spark, folder, requests), k)
 
 
 def search_hit_counts(spark, folder):
-    return search.search_hit_counts(_t(spark, folder, "search_requests"), _postings(spark, folder))
+    requests = _t(spark, folder, "search_requests")
+    return search.search_hit_counts(requests, _asked_postings(spark, folder, requests))
 
 
 def term_document_frequency(spark, folder):

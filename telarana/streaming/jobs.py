@@ -1,6 +1,7 @@
 """Streaming jobs over a folder of crawl tables: each takes ``(spark, folder)``,
 runs its stream over ``capture_log`` until all available files are processed
-(``availableNow``), and returns the final table it maintains."""
+(``availableNow``), and returns the final table it maintains.  All waiting files
+form one micro-batch unless ``max_files_per_trigger`` is given."""
 
 from __future__ import annotations
 
@@ -15,28 +16,28 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
-def stream_latest_capture(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_latest_capture(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     root = fresh_dir(spark, "stream_latest_capture")
     stream = sc.capture_stream(spark, table_path(folder, "capture_log"), max_files_per_trigger)
     _run(sc.latest_capture_stream(stream, f"{root}/table", f"{root}/checkpoint"))
     return sc.read_upserted(spark, f"{root}/table", ["url"])
 
 
-def stream_outcome_counts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_outcome_counts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     root = fresh_dir(spark, "stream_outcome_counts")
     stream = sc.capture_stream(spark, table_path(folder, "capture_log"), max_files_per_trigger)
     _run(sc.outcome_count_stream(stream, f"{root}/table", f"{root}/checkpoint"))
     return sc.read_upserted(spark, f"{root}/table", ["hour", "outcome"])
 
 
-def stream_discovered_links(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_discovered_links(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     root = fresh_dir(spark, "stream_discovered_links")
     stream = sc.capture_stream(spark, table_path(folder, "capture_log"), max_files_per_trigger)
     _run(sc.discovered_link_stream(stream, f"{root}/pairs", f"{root}/checkpoint"))
     return sc.discovered_links(spark, f"{root}/pairs")
 
 
-def crawl_stream_captures(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def crawl_stream_captures(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     root = fresh_dir(spark, "crawl_stream_captures")
     stream = sc.capture_stream(spark, table_path(folder, "capture_log"), max_files_per_trigger)
     fold, query = sc.crawl_stream(
