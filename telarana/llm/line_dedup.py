@@ -40,7 +40,8 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 5, site: str = "source
     # Few lines pass, but their number is not bounded, so they are stored rather than broadcast.
     likely = spread.filter(F.col("sites") >= min_sites * (1 - NEAR)).checkpoint()
     near = likely.filter(F.col("sites") <= min_sites * (1 + NEAR))
-    exact = lines.join(near.select("line_hash"), "line_hash", "left_semi").groupBy("line_hash").agg(F.count_distinct("site").alias("sites"))
+    # Each task keeps one row per line and site, so a line on very many pages is not one large group.
+    exact = lines.select("line_hash", "site").distinct().join(near.select("line_hash"), "line_hash", "left_semi").groupBy("line_hash").agg(F.count_distinct("site").alias("sites"))
     shared = (
         likely.filter(F.col("sites") > min_sites * (1 + NEAR))
         .select("line_hash", "first")
