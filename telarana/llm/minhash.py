@@ -1,7 +1,7 @@
 """MinHash fingerprints of texts, and near-duplicate classes from them.
 
-Each of ``PERMUTATIONS`` random hash functions orders all word shingles; a fingerprint holds the
-first shingle of the text in each order. Two fingerprints agree in about as many places as the
+Each of ``PERMUTATIONS`` random hash functions orders all word shingles; a fingerprint holds 16 bits
+of the first shingle of the text in each order. Two fingerprints agree in about as many places as the
 texts' shingle sets overlap (Jaccard similarity).
 """
 
@@ -30,15 +30,17 @@ _SHIFTS = np.random.default_rng(8).integers(0, 2**63, PERMUTATIONS, dtype=np.uin
 
 
 def _signatures(texts: pa.Array) -> np.ndarray:
-    """One row of 16-bit minima per text; the largest value everywhere for a text without words."""
+    """One row per text with the low 16 bits of each minimum; all bits set for a text without words.
+
+    The high bits of a minimum are nearly all zero in long texts, so they would not tell texts apart.
+    """
     hashes, counts = shingle_hashes(texts, WIDTH)
     found = np.full((len(counts), PERMUTATIONS), 0xFFFF, np.uint16)
     filled = np.flatnonzero(counts)
     if len(filled):
         starts = (np.cumsum(counts) - counts)[filled]
         for k in range(PERMUTATIONS):
-            ordered = ((hashes * _FACTORS[k] + _SHIFTS[k]) >> np.uint64(48)).astype(np.uint16)
-            found[filled, k] = np.minimum.reduceat(ordered, starts)
+            found[filled, k] = np.minimum.reduceat(hashes * _FACTORS[k] + _SHIFTS[k], starts).astype(np.uint16)
     return found
 
 

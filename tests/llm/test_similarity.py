@@ -104,3 +104,11 @@ def test_fingerprints_estimate_similarity(spark):
     docs = spark.createDataFrame([(texts[0], text) for text in texts], "a string, b string")
     near = [row[0] for row in docs.select(likeness(fingerprint("a"), fingerprint("b"))).collect()]
     assert near[0] == near[1] == 1 and abs(near[2] - 296 / 496) < 0.15 and near[3] < 0.05 and near[4] == near[5] == 0
+
+
+def test_fingerprints_of_long_texts(spark):
+    text = lambda start, end: " ".join(f"w{i}" for i in range(start, end))
+    rows = [(text(0, 200_000), text(200_000, 400_000)), (text(0, 200_000), text(0, 100_000))]
+    docs = spark.createDataFrame(rows, "a string, b string")
+    unlike, half = [row[0] for row in docs.select(likeness(fingerprint("a"), fingerprint("b"))).collect()]
+    assert unlike < 0.05 and abs(half - 0.5) < 0.15
