@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from telarana.llm.links import distinct_texts, link_classes, linked_pairs
+from telarana.llm.links import connected, distinct_texts, link_classes, linked_pairs, stored
+from telarana.llm.ngram_join import candidates, profiles
 from telarana.llm.shingles import shingle_hashes, text_slices
 
 PERMUTATIONS = 128
@@ -68,12 +69,19 @@ def bands(signature: Column) -> Column:
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` (doc_id, text, ...) with ``class_id``, the smallest id that a row is linked to.
 
-    Texts that share a band with the first text of that band are compared by their shingles, and
-    link at a similarity of ``percent`` or more. Texts without words link with nothing.
+    Texts that share a band are compared by their shingles, and link at a similarity of ``percent``
+    or more. The first text of each band is compared with the others, then all texts of a band that
+    are not in one class yet. Texts without words link with nothing.
     """
     texts = distinct_texts(docs)
     signed = texts.select("node", fingerprint("text").alias("signature"))
-    banded = signed.select("node", F.explode(bands(F.col("signature"))).alias("band"))
-    first = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("texts")).filter("texts > 1")
-    pairs = banded.join(first, "band").filter("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    return link_classes(docs, texts, linked_pairs(pairs, texts, WIDTH, percent))
+    banded = stored(signed.select("node", F.explode(bands(F.col("signature"))).alias("shingle")), "bands")
+    met = banded.groupBy("shingle").agg(F.min("node").alias("first"), F.count("*").alias("texts")).filter("texts > 1")
+    shared = banded.join(met, "shingle")
+    pairs = shared.filter("node > first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    roots = connected(stored(linked_pairs(pairs, texts, WIDTH, percent), "links"))
+    profile = stored(profiles(texts, WIDTH, percent).drop("prefix"), "profiles", clustered=True)
+    # A band stands for a shingle here: texts that have it in common may be similar.
+    others = candidates(shared.drop("first"), profile, roots, percent, all_partners=True)
+    new = stored(linked_pairs(others, texts, WIDTH, percent), "links")
+    return link_classes(docs, texts, roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(new))

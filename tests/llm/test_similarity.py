@@ -99,6 +99,14 @@ def test_minhash_classes(spark):
     assert all(expected[i] == expected[found[i]] for i in found)
 
 
+def test_minhash_classes_of_pairs_with_a_shared_passage(spark):
+    words = lambda name, n: [f"{name}-{i}" for i in range(n)]
+    texts = [" ".join(words("all", 600) + words(f"pair{i // 2}", 40) + words(f"own{i}", 50)) for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: row.class_id for row in near_duplicates(docs).collect()}
+    assert found == {i: i - i % 2 for i in range(80)}
+
+
 def test_fingerprints_estimate_similarity(spark):
     texts = [" ".join(f"w{i}" for i in range(start, start + 400)) for start in (0, 0, 100, 1000)] + ["", None]
     docs = spark.createDataFrame([(texts[0], text) for text in texts], "a string, b string")
