@@ -36,6 +36,13 @@ _UNITS = (
     "miles?|feet|foot|ft|inch(?:es)?|lbs?|pounds?|ounces?|oz|euros?|dollars?|cents?|°C|°F|kWh|W|V|A|Hz|%|€|\\$|£"
 )
 
+#: Words that often open a sentence and are no names. They keep their place in the template.
+_OPENERS = (
+    "A|An|The|This|That|These|Those|I|You|He|She|It|We|They|My|Your|His|Her|Its|Our|Their|There|Here|"
+    "How|What|When|Where|Which|Who|Whose|Why|If|As|At|By|For|From|In|Of|On|To|With|After|Before|During|"
+    "And|But|Or|So|Then|Than|While|Since|Because|Each|Every|All|Some|Both|One|No|Not|Is|Are|Was|Were|Do|Does|Did|Can"
+)
+
 #: Bits of the filter that spares the join all windows the benchmark cannot have. Its size is fixed.
 FILTER_BITS = 1 << 22
 
@@ -44,8 +51,8 @@ def template(text: Column) -> Column:
     """The text with placeholders. White space stays, so template and text have the same words."""
     numbers = F.regexp_replace(F.coalesce(text, F.lit("")), r"[$€£]?\p{N}++(?:[.,:/]\p{N}++)*+", NUMBER)
     units = F.regexp_replace(numbers, rf"(?<={NUMBER}|{NUMBER}\s)(?:{_UNITS})(?![\p{{L}}\p{{N}}])", UNIT)
-    # A capital letter inside a sentence starts a name.
-    return F.regexp_replace(units, rf"(?<=[\p{{L}}\p{{N}}{NUMBER}{UNIT},;] )\p{{Lu}}[\p{{Ll}}'-]*+(?!\p{{L}})", NAME)
+    # A capital letter starts a name.
+    return F.regexp_replace(units, rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}'-])(?!(?:{_OPENERS})(?![\p{{L}}'-]))\p{{Lu}}[\p{{Ll}}'-]*+(?!\p{{L}})", NAME)
 
 
 def _slots(words: list[str], originals: list[str]) -> list[str]:

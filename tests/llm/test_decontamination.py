@@ -26,6 +26,15 @@ def test_questions_are_found_with_other_values(spark):
     assert {row.doc_id: row["items"] for row in found} == {i: items for i, (_, items) in rows.items()}
 
 
+def test_names_at_the_start_of_sentences(spark):
+    question = "Tom has 5 apples. Tom gives 2 apples to Anna. Tom buys 7 more. How many apples does Tom have?"
+    changed = question.replace("Tom", "Mia").replace("Anna", "Bob").replace("5", "8").replace("2", "3").replace("7", "11")
+    mixed = changed.replace("Mia buys", "Bob buys")
+    docs = spark.createDataFrame([(1, changed), (2, f"Some words before.\n{changed} And after."), (3, mixed)], "doc_id long, text string")
+    found = find_questions(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    assert {row.doc_id: row["items"] for row in found} == {1: [1], 2: [1], 3: []}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
