@@ -1,9 +1,9 @@
 """Find documents that hold benchmark questions, also with other numbers, names or units.
 
 A text's template has typed placeholders for numbers, units and names. Windows of template words are
-hashed and joined with those of the benchmark. Windows that lie alike in both texts are one occurrence
-of the question. It counts if its slots are filled consistently: where the question repeats a value, the
-document repeats one too, and nowhere else.
+hashed and joined with those of the benchmark. Windows that lie alike in both texts, but for words added
+or left out between them, are one occurrence of the question. It counts if its slots are filled
+consistently: where the question repeats a value, the document repeats one too, and nowhere else.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telarana.llm.columns import hidden
@@ -55,9 +55,18 @@ def template(text: Column) -> Column:
     return F.regexp_replace(units, rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}'-])(?!(?:{_OPENERS})(?![\p{{L}}'-]))\p{{Lu}}[\p{{Ll}}'-]*+(?!\p{{L}})", NAME)
 
 
-def _slots(words: list[str], originals: list[str]) -> list[str]:
-    """The values in the slots of a window."""
-    return [original.strip(".,;:!?") for word, original in zip(words, originals, strict=True) if any(slot in word for slot in _SLOTS)]
+def _slots(words: list[str], originals: list[str]) -> list[str | None]:
+    """The value in the slot of each word, None without one. A name of several words has the value of its last one."""
+    values, after = [], ""
+    for word, original in zip(reversed(words), reversed(originals), strict=True):
+        if not any(slot in word for slot in _SLOTS):
+            values.append(None)
+        elif word.endswith(NAME) and after.startswith(NAME):
+            values.append(values[-1])
+        else:
+            values.append(original.strip(".,;:!?"))
+        after = word
+    return values[::-1]
 
 
 def windows(texts: DataFrame, key: str, known: np.ndarray | None = None) -> DataFrame:
@@ -72,12 +81,12 @@ def windows(texts: DataFrame, key: str, known: np.ndarray | None = None) -> Data
                 kept = np.arange(len(hashes)) if known is None else np.flatnonzero(known[place >> 3] >> (place & 7) & 1)
                 ends = np.cumsum(counts)
                 owner = np.searchsorted(ends, kept, side="right")
-                slots, last, words, originals = [], None, [], []
+                slots, last, values = [], None, []
                 for at, text in zip(kept, owner, strict=True):
                     if text != last:
-                        last, words, originals = text, _words(part[text].as_py()), _words(batch["text"][first + text].as_py() or "")
+                        last, values = text, _slots(_words(part[text].as_py()), _words(batch["text"][first + text].as_py() or ""))
                     start = at - ends[text] + counts[text]
-                    slots.append(_slots(words[start : start + WIDTH], originals[start : start + WIDTH]))
+                    slots.append([value for value in values[start : start + WIDTH] if value is not None])
                 places = pa.array(kept - ends[owner] + counts[owner])
                 columns = [batch[key].take(pa.array(first + owner)), pa.array(hashes[kept].view(np.int64)), places, pa.array(slots, pa.list_(pa.string()))]
                 yield pa.RecordBatch.from_arrays(columns, names=[key, "window", "at", "slots"])
@@ -91,6 +100,33 @@ def _words(text: str) -> list[str]:
     return [word for word in _BLANKS.split(text) if word]
 
 
+def _one_to_one(pairs: Column) -> Column:
+    """Whether each value of the question stands for one value of the document, and the other way round."""
+    return (F.size(F.array_distinct(pairs["asked"])) == F.size(pairs)) & (F.size(F.array_distinct(pairs["slots"])) == F.size(pairs))
+
+
+def _occurrences(aligned: DataFrame, share: float) -> DataFrame:
+    """Rows (text_key, item_id) for questions of which an occurrence holds ``share`` of the windows.
+
+    ``aligned`` has the windows ``held`` at each shift between question and text. Words added or left
+    out change the shift on the way. So each shift takes in those that differ by no more than the
+    question's ``size``, largest first, if their slots agree with what it has.
+    """
+    question = Window.partitionBy("text_key", "item_id")
+    near = question.orderBy(F.col("shift") / F.col("size")).rangeBetween(-1, 1)
+    enough = share * F.col("size")
+    likely = aligned.withColumn("around", F.sum(F.size("held")).over(near)).withColumn("most", F.max("around").over(question)).filter(F.col("most") >= enough)
+    part = F.struct((-F.size("held")).alias("order"), "held", "pairs")
+    joined = likely.withColumn("parts", F.sort_array(F.collect_list(part).over(near)))
+
+    def take_in(done: Column, new: Column) -> Column:
+        pairs = F.array_union(done["pairs"], new["pairs"])
+        return F.when(_one_to_one(pairs), F.struct(F.array_union(done["held"], new["held"]).alias("held"), pairs.alias("pairs"))).otherwise(done)
+
+    whole = F.aggregate("parts", F.struct("held", "pairs"), take_in)
+    return joined.filter(F.size(whole["held"]) >= enough).select("text_key", "item_id")
+
+
 def find_questions(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """``docs`` (text, ...) with ``items``, the ids of the ``benchmark`` items (item_id, text) found in the text.
 
@@ -106,12 +142,11 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, share: float = SHARE)
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
     question = asked.select("item_id", "window", F.col("at").alias("asked_at"), F.col("slots").alias("asked"))
     met = windows(texts, "text_key", bits).distinct().join(question, "window")
-    occurrences = met.groupBy("text_key", "item_id", (F.col("at") - F.col("asked_at")).alias("shift")).agg(
-        F.count_distinct("window").alias("held"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots")))).alias("pairs")
+    aligned = met.groupBy("text_key", "item_id", (F.col("at") - F.col("asked_at")).alias("shift")).agg(
+        F.collect_set("window").alias("held"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots")))).alias("pairs")
     )
-    one_to_one = (F.size(F.array_distinct("pairs.asked")) == F.size("pairs")) & (F.size(F.array_distinct("pairs.slots")) == F.size("pairs"))
     sizes = asked.groupBy("item_id").agg(F.count_distinct("window").alias("size"))
-    leaks = occurrences.filter(one_to_one).join(sizes, "item_id").filter(F.col("held") >= share * F.col("size"))
+    leaks = _occurrences(aligned.filter(_one_to_one(F.col("pairs"))).join(sizes, "item_id"), share)
     per_text = stored(leaks.groupBy("text_key").agg(F.sort_array(F.collect_set("item_id")).alias("items")), "leaks")
     carried, restored = hidden(docs, "items")
     rows = docs.select(*carried, F.xxhash64("text").alias("text_key")).join(per_text, "text_key", "left")

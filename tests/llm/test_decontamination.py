@@ -35,6 +35,22 @@ def test_names_at_the_start_of_sentences(spark):
     assert {row.doc_id: row["items"] for row in found} == {1: [1], 2: [1], 3: []}
 
 
+def test_questions_with_words_added_or_left_out(spark):
+    words = [f"word{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40)]
+    named = " ".join([*words[:20], "Tom", *words[20:]]).replace("word", "other")
+    text = " ".join(words)
+    rows = {
+        1: (" ".join([*words[:20], "new", *words[20:]]), [1]),
+        2: (" ".join([*words[:20], *words[21:]]), [1]),
+        3: (named.replace("Tom", "Mary Ann"), [2]),
+        4: (" ".join([*words[:20], *["far"] * 200, *words[20:]]), []),
+        5: (" ".join(words[:20]) + " and " + " ".join(words[:20]), []),
+    }
+    docs = spark.createDataFrame([(i, row[0]) for i, row in rows.items()], "doc_id long, text string")
+    found = find_questions(docs, spark.createDataFrame([(1, text), (2, named)], "item_id long, text string")).collect()
+    assert {row.doc_id: row["items"] for row in found} == {i: items for i, (_, items) in rows.items()}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
