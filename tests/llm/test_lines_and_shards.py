@@ -30,6 +30,14 @@ def test_shared_lines_stay_once(spark):
     assert sum(row.n_removed for row in found) > 100
 
 
+def test_long_passages_are_shared_from_two_sites_on(spark):
+    line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    both, once, short = line("both", 51), line("once", 51), line("short", 50)
+    rows = [(1, f"{both}\n{short}", "a"), (2, f"own\n {both}\n{short}", "b"), (3, once, "a"), (4, once, "a")]
+    found = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {row.doc_id: row.text for row in found} == {1: rows[0][1], 2: f"own\n{short}", 3: once, 4: once}
+
+
 def test_shared_lines_of_no_rows(spark):
     assert remove_shared_lines(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
 
