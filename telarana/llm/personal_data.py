@@ -2,8 +2,9 @@
 
 Every kind has a strict pattern with a check, whose matches are always reported, and a wider one that
 proposes candidates. Boosted trees score candidates by their format and their surroundings. They
-learn from the candidates that a strict match confirms. A threshold per kind, set on candidates
-left out of the training, selects those that are reported as well.
+learn from the candidates that a strict match confirms, also rewritten in wider forms. Candidates in
+such a form are no examples of errors. A threshold per kind, set on candidates left out of the
+training, selects those that are reported as well.
 
 All work is done with DataFrame functions.
 """
@@ -40,6 +41,20 @@ WIDE = {
     "phone": r"(?<![0-9+(])(?:\+|\()?[0-9][ ().0-9/-]{7,20}[0-9](?![0-9])",
 }
 
+#: Confirmed matches are also learnt in these wider forms: (kind, pattern, replacement).
+REWRITTEN = (
+    ("email", " ?@ ?", " [at] "),
+    ("email", " ?@ ?", "(at)"),
+    ("phone", r"^\+", ""),
+    ("phone", r"^\+[0-9]{1,3}[ .-]?(?=[(0-9])", ""),
+)
+
+#: Separated digits that are no phone number: addresses, dates and amounts.
+_NO_PHONE = (
+    r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$|^[0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}(?![0-9])"
+    r"|^[0-9]{1,2}[-/.][0-9]{1,2}[-/.][0-9]{4}(?![0-9])|^[0-9]{1,3}(?:[ .][0-9]{3})+$"
+)
+
 _MARK = "\x01"
 _NEAR_CHARS = 24
 _CUES = r"(?i)(mail|e-mail|contact|phone|tel|call|mobile|fax|card|visa|account|ip|address|host)[^A-Za-z0-9]{0,3}$"
@@ -51,7 +66,7 @@ PRECISION = 0.98
 
 @dataclass
 class CandidateModel:
-    """Trees (none without examples of both sorts) and the least score per kind."""
+    """Trees (none without a confirmed candidate) and the least score per kind."""
 
     trees: GBTClassificationModel | None
     thresholds: dict[str, float]
@@ -137,21 +152,37 @@ def _features(wide: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=names, outputCol="features").transform(named).drop(*names)
 
 
-def _confirmed(matches: DataFrame) -> DataFrame:
-    """Wide candidates with ``label``: whether a strict match of the same kind overlaps them."""
+def _may_be_right(kind: Column, match: Column) -> Column:
+    """Whether a candidate without a strict match has one of the forms in ``REWRITTEN``."""
+    phone = F.length(_digits(match)).between(10, 15) & match.rlike("[^0-9]") & ~match.rlike(_NO_PHONE)
+    return F.when(kind == "email", match.rlike(r"[\[(]at[\])]")).otherwise((kind == "phone") & phone)
+
+
+def _labelled(matches: DataFrame) -> DataFrame:
+    """Wide candidates with ``label``: 1 if a strict match of the same kind overlaps them, null if they may be right without."""
     strict = matches.filter("strict").select("text_key", "kind", F.col("start").alias("from"), F.col("end").alias("to"))
     wide = matches.filter("not strict")
     overlaps = (F.col("from") < F.col("end")) & (F.col("to") > F.col("start"))
     confirmed = wide.join(strict, ["text_key", "kind"]).filter(overlaps).select("text_key", "kind", "start").distinct()
-    return wide.join(confirmed.withColumn("label", F.lit(1.0)), ["text_key", "kind", "start"], "left").fillna(0.0, "label")
+    label = F.coalesce("label", F.when(~_may_be_right(F.col("kind"), F.col("match")), 0.0))
+    return wide.join(confirmed.withColumn("label", F.lit(1.0)), ["text_key", "kind", "start"], "left").withColumn("label", label)
+
+
+def _examples(labelled: DataFrame) -> DataFrame:
+    """Candidates that are known to be right or wrong, and the right ones in their wider forms."""
+    forms = F.array(*(F.when(F.col("kind") == kind, F.regexp_replace("match", pattern, new)) for kind, pattern, new in REWRITTEN))
+    rewritten = labelled.filter("label = 1").withColumn("form", F.explode(F.array_distinct(F.array_compact(forms))))
+    rewritten = rewritten.filter(_may_be_right(F.col("kind"), F.col("form"))).withColumn("match", F.col("form")).drop("form")
+    return labelled.filter("label is not null").unionByName(rewritten)
 
 
 def fit_candidates(matches: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> CandidateModel:
     """Fit trees and thresholds to at most ``sample`` of the candidates in ``matches``."""
     draw = F.xxhash64("text_key", "kind", "start")
-    drawn = stored(_confirmed(matches).withColumn("draw", draw).orderBy("draw", "text_key", "kind", "start").limit(sample), "candidates")
+    known = _labelled(matches).filter("label is not null").withColumn("draw", draw)
+    drawn = stored(_examples(known.orderBy("draw", "text_key", "kind", "start").limit(sample)), "candidates")
     half = F.pmod("draw", F.lit(2))
-    if _features(drawn.filter(half == 0)).select("label").distinct().count() < 2:
+    if drawn.filter((half == 0) & (F.col("label") == 1)).isEmpty():
         return CandidateModel(None, {})
     trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(_features(drawn.filter(half == 0)))
     best_first = Window.partitionBy("kind").orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
@@ -176,7 +207,7 @@ def find_personal_data(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     chosen = matches.filter("strict")
     if model.thresholds:
         least = F.create_map(*(F.lit(x) for pair in model.thresholds.items() for x in pair))
-        new = _scored(_confirmed(matches).filter("label = 0"), model.trees).filter(F.col("score") >= least[F.col("kind")])
+        new = _scored(_labelled(matches).filter("label is null or label = 0"), model.trees).filter(F.col("score") >= least[F.col("kind")])
         chosen = chosen.unionByName(new.select(*chosen.columns))
     kind = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
     span = F.struct(F.col("start").cast("long").alias("start"), kind.alias("kind"), F.col("end").cast("long").alias("end"), "strict")

@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from telarana.llm.personal_data import KINDS, find_personal_data
 
 PLAIN = {
@@ -52,5 +54,18 @@ def test_candidates_like_confirmed_ones_are_added(spark):
     assert not any(row.spans for row in found if row.text.startswith("sizes"))
 
 
+@pytest.mark.parametrize("with_errors", [True, False])
+def test_common_wider_forms_are_found(spark, with_errors):
+    rng = random.Random(8)
+    number = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+    strict = [text for i in range(200) for text in (f"so +1 {number()} it is", f"so bo{i}@mail.example it is")]
+    wider = [(f"so {form} it is", form) for i in range(400) for form in (f"bo{i} [at] mail.example", f"1 {number()}", number())]
+    errors = [f"so {rng.randrange(10**11, 10**12)} it is" for _ in range(400 * with_errors)]
+    docs = spark.createDataFrame([(text,) for text in [*strict, *errors, *(text for text, _ in wider)]], "text string")
+    found = {row.text: [row.text[s.start : s.end] for s in row.spans] for row in find_personal_data(docs).collect()}
+    assert all(found[text] == [form] for text, form in wider)
+    assert not any(found[text] for text in errors)
+
+
 def test_no_rows(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
