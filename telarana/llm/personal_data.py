@@ -3,8 +3,8 @@
 Every kind has a strict pattern with a check, whose matches are always reported, and a wider one that
 proposes candidates. Boosted trees score candidates by their format and their surroundings. They
 learn from the candidates that a strict match confirms, also rewritten in wider forms. Candidates in
-such a form are no examples of errors. A threshold per kind, set on candidates left out of the
-training, selects those that are reported as well.
+such a form are no examples of errors. A threshold per kind, set on the scores of all examples,
+selects those that are reported as well.
 
 All work is done with DataFrame functions.
 """
@@ -59,17 +59,20 @@ _MARK = "\x01"
 _NEAR_CHARS = 24
 _CUES = r"(?i)(mail|e-mail|contact|phone|tel|call|mobile|fax|card|visa|account|ip|address|host)[^A-Za-z0-9]{0,3}$"
 
-#: Candidates that the trees and the thresholds are fitted to, half each, and the precision wanted.
+#: Examples that the trees are fitted to, and the precision wanted of each kind.
 SAMPLE = 20_000
 PRECISION = 0.98
 
+#: Scores are counted in so many steps.
+STEPS = 1000
+
 
 @dataclass
 class CandidateModel:
-    """Trees (none without a confirmed candidate) and the least score per kind."""
+    """Trees (none without a confirmed candidate) and the least score per kind, in steps."""
 
     trees: GBTClassificationModel | None
-    thresholds: dict[str, float]
+    thresholds: dict[str, int]
 
 
 def _digits(match: Column) -> Column:
@@ -177,22 +180,22 @@ def _examples(labelled: DataFrame) -> DataFrame:
 
 
 def fit_candidates(matches: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> CandidateModel:
-    """Fit trees and thresholds to at most ``sample`` of the candidates in ``matches``."""
-    draw = F.xxhash64("text_key", "kind", "start")
-    known = _labelled(matches).filter("label is not null").withColumn("draw", draw)
-    drawn = stored(_examples(known.orderBy("draw", "text_key", "kind", "start").limit(sample)), "candidates")
-    half = F.pmod("draw", F.lit(2))
-    if drawn.filter((half == 0) & (F.col("label") == 1)).isEmpty():
+    """Fit trees to at most ``sample`` of the examples in ``matches``, and thresholds to all of them."""
+    examples = stored(_examples(_labelled(matches)), "examples")
+    draw = F.xxhash64("text_key", "kind", "start", "match")
+    drawn = stored(examples.orderBy(draw, "text_key", "kind", "start", "match").limit(sample), "sample")
+    if drawn.filter("label = 1").isEmpty():
         return CandidateModel(None, {})
-    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(_features(drawn.filter(half == 0)))
-    best_first = Window.partitionBy("kind").orderBy(F.desc("score")).rangeBetween(Window.unboundedPreceding, 0)
-    scored = _scored(drawn.filter(half == 1), trees).withColumn("precision", F.avg("label").over(best_first))
-    kept = scored.filter(F.col("precision") >= precision).groupBy("kind").agg(F.min("score").alias("least"))
+    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(_features(drawn))
+    counts = _scored(examples, trees).groupBy("kind", "score").agg(F.count("*").alias("found"), F.sum("label").alias("right"))
+    best_first = Window.partitionBy("kind").orderBy(F.desc("score"))
+    reached = counts.withColumn("precision", F.sum("right").over(best_first) / F.sum("found").over(best_first))
+    kept = reached.filter(F.col("precision") >= precision).groupBy("kind").agg(F.min("score").alias("least"))
     return CandidateModel(trees, {row.kind: row.least for row in kept.collect()})
 
 
 def _scored(wide: DataFrame, trees: GBTClassificationModel) -> DataFrame:
-    return trees.transform(_features(wide)).withColumn("score", vector_to_array("probability")[1])
+    return trees.transform(_features(wide)).withColumn("score", F.floor(vector_to_array("probability")[1] * STEPS))
 
 
 def find_personal_data(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:

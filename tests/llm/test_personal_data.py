@@ -67,5 +67,14 @@ def test_common_wider_forms_are_found(spark, with_errors):
     assert not any(found[text] for text in errors)
 
 
+def test_rare_kinds_have_a_threshold(spark):
+    rng = random.Random(9)
+    texts = [f"so +1 (212) 555-{rng.randrange(1000, 9999)} or {rng.randrange(10**11, 10**12)} {i}" for i in range(2000)]
+    texts += [f"so bo{i}@mail.example it is" for i in range(3)]
+    docs = spark.createDataFrame([(text,) for text in [*texts, "so bo7 [at] mail.example it is"]], "text string")
+    found = find_personal_data(docs, sample=100).filter("text like '%[at]%'").first()
+    assert [(s.start, s.end) for s in found.spans] == [(3, 3 + len("bo7 [at] mail.example"))] and not found.spans[0].strict
+
+
 def test_no_rows(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
