@@ -18,8 +18,12 @@ from telarana.llm.byte_bpe import BpeFile, decode_ids, encode_text
 from telarana.llm.decontamination import find_questions
 from telarana.llm.language_id import identify_languages, sample_passages, train
 from telarana.llm.line_dedup import remove_shared_lines
+from telarana.llm.links import stored
 from telarana.llm.ngram_join import join_similar
 from telarana.llm.personal_data import KINDS, find_personal_data, written
+from telarana.llm.secret_scan import KINDS as SECRET_KINDS
+from telarana.llm.secret_scan import find_secrets
+from telarana.llm.secret_scan import written as written_secrets
 from telarana.llm.sharding import assign_shards
 from telarana.llm.token_counts import count_tokens
 from telarana.llm.token_store import read_tokens, write_tokens
@@ -118,3 +122,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of documents whose three-word shingles overlap by 90 % or more."""
     joined = join_similar(documents(spark, folder).select("doc_id", "text"), width=3, percent=90)
     return joined.select("doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), F.col("class_id").alias("component_id"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find credentials in every document, and count those of the strict patterns."""
+    # Found once: the spans are read several times below.
+    found = stored(find_secrets(documents(spark, folder).select("doc_id", "text")).drop("text"), "secrets")
+    strict = F.filter("spans", lambda span: span.kind != SECRET_KINDS.index("novel"))
+    counts = [F.size(F.filter("spans", lambda span, k=k: span.kind == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(SECRET_KINDS[:-1])]
+    return found.select("doc_id", *counts, F.sha2(written_secrets(strict), 256).alias("base_sha256"), written_secrets(F.col("spans")).alias("spans"))
