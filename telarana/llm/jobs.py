@@ -129,5 +129,6 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     # Found once: the spans are read several times below.
     found = stored(find_secrets(documents(spark, folder).select("doc_id", "text")).drop("text"), "secrets")
     strict = F.filter("spans", lambda span: span.kind != SECRET_KINDS.index("novel"))
-    counts = [F.size(F.filter("spans", lambda span, k=k: span.kind == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(SECRET_KINDS[:-1])]
+    of_kind = lambda k: F.filter("spans", lambda span: span.kind == k)
+    counts = [F.size(of_kind(k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(SECRET_KINDS[:-1])]
     return found.select("doc_id", *counts, F.sha2(written_secrets(strict), 256).alias("base_sha256"), written_secrets(F.col("spans")).alias("spans"))
