@@ -15,18 +15,20 @@ from __future__ import annotations
 import base64
 import re
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Remembered pieces and token pairs per worker process before the memory is emptied.
-REMEMBERED = 1 << 19
+#: Pieces of text that a worker process remembers as new ones before it forgets those not used since,
+#: and the same for token pairs. Longer pieces are never remembered, so these numbers bound the memory.
+REMEMBERED = 1 << 18
+REMEMBERED_CHARS = 48
 
 #: A space after white space belongs to a longer run, which must not be cut before it.
 _LONG_BLANK = re.compile(r"\s ")
@@ -59,6 +61,7 @@ class ByteBpe:
         self.halves: dict[int, tuple[int, int]] = {}
         self.compatible: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.known_before: dict[str, bytes] = {}
         self.tokens = ahocorasick.Automaton()
         self._learn_merges()
         self.tokens.make_automaton()
@@ -142,15 +145,24 @@ class ByteBpe:
                 before = ids[-1] if ids else None
         return ids
 
+    def _encode_match(self, match: str) -> bytes:
+        piece = match if match.isascii() else match.encode().decode("latin-1")
+        return array("i", self.encode_piece(piece)).tobytes()
+
     def _encode_unit(self, unit: str) -> bytes:
-        packed = []
-        for match in self.pieces.findall(unit):
-            ids = self.known.get(match)
-            if ids is None:
-                piece = match if match.isascii() else match.encode().decode("latin-1")
-                ids = self.known[match] = array("i", self.encode_piece(piece)).tobytes()
-            packed.append(ids)
-        return packed[0] if len(packed) == 1 else b"".join(packed)
+        matches = self.pieces.findall(unit)
+        if len(matches) == 1:
+            return self._encode_match(unit)
+        return b"".join([self.known.get(match) or self._remembered(match, self._encode_match) for match in matches])
+
+    def _remembered(self, piece: str, encode: Callable[[str], bytes]) -> bytes:
+        """Ids of a piece that is not among the new ones, which it joins."""
+        ids = self.known_before.get(piece)
+        if ids is None:
+            ids = encode(piece)
+        if len(piece) <= REMEMBERED_CHARS:
+            self.known[piece] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, as packed 32-bit integers.
@@ -159,17 +171,17 @@ class ByteBpe:
         text without longer runs of white space is cut before each space, and each unit is
         remembered.
         """
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         if _LONG_BLANK.search(text):
             return self._encode_unit(text)
         first, *others = text.split(" ")
-        units = [first, *[" " + other for other in others]]
-        found = []
-        for unit in units:
-            ids = self.known.get(unit)
+        known, found = self.known, []
+        for unit in [first, *[" " + other for other in others]]:
+            ids = known.get(unit)
             if ids is None:
-                ids = self.known[unit] = self._encode_unit(unit)
+                if len(known) > REMEMBERED:
+                    self.known_before, self.known = known, {}
+                    known = self.known
+                ids = self._remembered(unit, self._encode_unit)
             found.append(ids)
         return b"".join(found)
 
@@ -188,15 +200,34 @@ def byte_bpe(file: BpeFile) -> ByteBpe:
     return _LOADED[file]
 
 
+def _id_lists(packed: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
 def encode_text(text: Column, file: BpeFile) -> Column:
-    """Token ids of every whole text, an ``array<int>``; a null text counts as empty."""
+    """Token ids of every whole text, an ``array<int>``; a null text counts as empty. An empty table stays empty."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         bpe = byte_bpe(file)
-        packed = [bpe.encode(one) for one in pc.fill_null(texts, "").to_pylist()]
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        return _id_lists([bpe.encode(text.as_py() or "") for text in texts])
+
+    return encode(text)
+
+
+def round_trip(text: Column, file: BpeFile) -> Column:
+    """As :func:`encode_text`, with the bytes that the ids decode to: a struct of ``ids`` and ``decoded``.
+
+    Spark runs a function again for each function that reads its result, so both come from one.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def encode(texts: pa.Array) -> pa.Array:
+        bpe = byte_bpe(file)
+        packed = [bpe.encode(text.as_py() or "") for text in texts]
+        decoded = pa.array([bpe.decode(np.frombuffer(ids, np.int32).tolist()) for ids in packed], pa.binary())
+        return pa.StructArray.from_arrays([_id_lists(packed), decoded], names=["ids", "decoded"])
 
     return encode(text)
 

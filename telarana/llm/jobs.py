@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from telarana.llm.byte_bpe import BpeFile, decode_ids, encode_text
+from telarana.llm.byte_bpe import BpeFile, round_trip
 from telarana.llm.decontamination import find_questions
 from telarana.llm.language_id import identify_languages, sample_passages, train
 from telarana.llm.line_dedup import remove_shared_lines
@@ -89,12 +89,12 @@ def token_counts(spark: SparkSession, folder: str, vocabularies: str | None = No
 def encode_documents(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
     """Encode every document with the byte-level vocabulary, decode the ids, and give digests of both."""
     file = byte_vocabulary(vocabularies)
-    encoded = documents(spark, folder).select("doc_id", encode_text(F.col("text"), file).alias("ids"))
-    return encoded.select(
+    coded = documents(spark, folder).select("doc_id", round_trip(F.col("text"), file).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), file), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from telarana.llm.shingles import text_slices
 from telarana.llm.vocabularies import TokenizerFile, encoder
 
 SCHEMA = "doc_id long, part int, start_in_part long, n_tokens long, token_ids array<int>"
@@ -22,24 +23,26 @@ _ARROW_SCHEMA = pa.schema(
     [("doc_id", pa.int64()), ("part", pa.int32()), ("start_in_part", pa.int64()), ("n_tokens", pa.int64()), ("token_ids", pa.list_(pa.int32()))]
 )
 
-#: Documents encoded at a time, which bounds the working memory of a task.
-ENCODED_ROWS = 512
+#: Bytes of text encoded at a time, which bounds the working memory of a task.
+ENCODED_BYTES = 1 << 23
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: TokenizerFile, end_id: int, stripe_mb: int = 64) -> None:
     """Encode the whole text of every row of ``docs`` (doc_id, text) and write it below ``path``.
 
     Every document ends with ``end_id``. A null text counts as empty. Rows without an id come first,
-    and rows that share an id follow each other in the order of their texts. Other columns are left
-    out. An empty table gives a folder of files without rows.
+    and rows that share an id follow each other in an order that their texts decide. Other columns are
+    left out. An empty table gives a folder of files without rows.
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, done = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for first in range(0, batch.num_rows, ENCODED_ROWS):
-                rows = batch.slice(first, ENCODED_ROWS)
-                ids = _with_end(encoder(tokenizer).encode(rows["text"]), end_id)
+            first = 0
+            for texts in text_slices(batch["text"], ENCODED_BYTES):
+                rows = batch.slice(first, len(texts))
+                first += len(texts)
+                ids = _with_end(encoder(tokenizer).encode(texts.cast(pa.string())), end_id)
                 counts = np.diff(ids.offsets.to_numpy()).astype(np.int64)
                 starts = done + np.cumsum(counts) - counts
                 done += int(counts.sum())
@@ -48,9 +51,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: TokenizerFile, end_id: i
 
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The texts are dealt out before they are encoded: choosing the ranges reads the rows once more.
-    rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(parts, "doc_id", "text")
+    # Samples of the keys go to the driver, so a hash stands for the text.
+    keys = ["doc_id", F.xxhash64("text")]
+    rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(parts, *keys)
     (
-        rows.sortWithinPartitions("doc_id", "text")
+        rows.sortWithinPartitions(*keys)
         .mapInArrow(encoded, SCHEMA)
         .write.option("maxRecordsPerFile", 0)
         .option("compression", "zstd")
