@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telarana.llm.byte_bpe import decode_ids, encode_text
+from telarana.llm.byte_bpe import round_trip
 from telarana.llm.decontamination import find_questions
 from telarana.llm.jobs import byte_vocabulary, documents
 from telarana.llm.language_id import UNKNOWN, identify_languages, sample_passages, train
@@ -46,10 +46,9 @@ def without_questions(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts, and check that the ids decode to them."""
-    file = byte_vocabulary()
-    encoded = docs.select("doc_id", "lang", "source", "text", encode_text(F.col("text"), file).alias("token_ids"))
-    same = decode_ids(F.col("token_ids"), file) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return encoded.select("doc_id", "lang", "source", "token_ids", same.alias("decodes"))
+    coded = docs.select("doc_id", "lang", "source", "text", round_trip(F.col("text"), byte_vocabulary()).alias("coded"))
+    same = F.col("coded.decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    return coded.select("doc_id", "lang", "source", F.col("coded.ids").alias("token_ids"), same.alias("decodes"))
 
 
 STAGES = [
