@@ -26,6 +26,7 @@ from __future__ import annotations
 import re
 import sys
 from html import unescape
+from html.entities import html5
 
 import pyarrow as pa
 from pyspark.sql import types as T
@@ -85,6 +86,41 @@ _TAG_END = re.compile(r"[^>]*>?")
 _COMMENT_END = re.compile(r"--!?>|\Z")
 
 
+#: Character references in attributes.
+_REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|([A-Za-z][A-Za-z0-9]*+(?:;|(?![=;]))))")
+
+
+def _attribute_value(text):
+    """Decode character references. A name without a semicolon that goes on, or is followed by ``=``, is a parameter."""
+    return _REFERENCE.sub(lambda found: unescape(found[0]) if found[1] is None else html5.get(found[1], found[0]), text)
+
+
+class _OpenElements:
+    """Open elements by nesting. Each is added and removed once, so the time grows with the page."""
+
+    def __init__(self):
+        self.names = []
+        self.counts = {}
+
+    def __contains__(self, name):
+        return self.counts.get(name, 0) > 0
+
+    def add(self, name):
+        self.names.append(name)
+        self.counts[name] = self.counts.get(name, 0) + 1
+
+    def close(self, name):
+        """Remove the innermost element of a name and all elements in it."""
+        last = None
+        while last != name:
+            last = self.names.pop()
+            self.counts[last] -= 1
+
+    def clear(self):
+        self.names.clear()
+        self.counts.clear()
+
+
 class PageTokenizer:
     """Collect title, metas, headings, body text and absolute links of one page.
 
@@ -99,8 +135,8 @@ class PageTokenizer:
         self.heading = None  # [level, parts] of the open heading
         self.levels = [0] * 7
         self.headings = []
-        self.open = []  # elements around the open heading or the current place
-        self.inside = []  # elements opened in the open heading
+        self.open = _OpenElements()  # elements around the open heading or the current place
+        self.inside = _OpenElements()  # elements opened in the open heading
         self.body_started = False
         self.body_tag = False
         self.body_parts = []
@@ -146,7 +182,7 @@ class PageTokenizer:
         attrs, at = {}, name.end()
         while found := _ATTRIBUTE.match(page, at):
             value = next((group for group in found.groups()[1:] if group is not None), "")
-            attrs.setdefault(found[1].lower(), unescape(value))
+            attrs.setdefault(found[1].lower(), _attribute_value(value))
             at = found.end()
         at = _TAG_END.match(page, at).end()
         if page[at - 1] != ">":
@@ -210,17 +246,17 @@ class PageTokenizer:
         elif tag == "a" and self.heading is None and attrs.get("href", "").startswith(("http://", "https://")):
             self.links.append(attrs["href"])
         if tag not in _VOID and tag not in _RAW_TEXT and tag not in _ESCAPABLE_RAW_TEXT and tag not in _FORMATTING:
-            (self.open if self.heading is None else self.inside).append(tag)
+            (self.open if self.heading is None else self.inside).add(tag)
 
     def _end(self, tag):
         if tag in _HEADINGS:
             self._close_heading()
         elif tag in self.inside:
-            del self.inside[len(self.inside) - 1 - self.inside[::-1].index(tag) :]
+            self.inside.close(tag)
         elif tag in self.open:
             # The end of an element around a heading also ends the heading.
             self._close_heading()
-            del self.open[len(self.open) - 1 - self.open[::-1].index(tag) :]
+            self.open.close(tag)
 
 
 def parse_page(text: str | None) -> dict | None:

@@ -338,3 +338,23 @@ def approx_body_size_quantiles(captures: DataFrame, accuracy: int = 10000) -> Da
         F.col("q")[1].cast("long").alias("p90"),
         F.col("q")[2].cast("long").alias("p99"),
     )
+
+
+def origin_fetch_plan(pending: DataFrame, limit: int = 1016, threads: int = 8, task_urls: int = 200) -> DataFrame:
+    """How a normal round would spread the requests to each site over its tasks.
+
+    The round takes the first ``limit`` pending URLs by depth and URL, and cuts them into runs for about
+    ``threads`` tasks, of at most ``task_urls`` URLs each. Returns ``(origin, pending, selected, tasks,
+    largest)``: ``tasks`` hold URLs of the site, and ``largest`` is the most in one.
+    """
+    chosen = pending.select("url", "depth").orderBy("depth", "url").limit(limit)
+    # No more than ``limit`` rows.
+    order = Window.orderBy("depth", "url")
+    everything = Window.partitionBy()
+    size = F.least(F.floor(F.col("n") / F.least(F.lit(threads), F.col("n"))), F.lit(task_urls))
+    placed = chosen.withColumns({"place": F.row_number().over(order) - 1, "n": F.count(F.lit(1)).over(everything)})
+    per_task = placed.groupBy(url_origin("url").alias("origin"), F.floor(F.col("place") / size).alias("task")).agg(F.count(F.lit(1)).alias("urls"))
+    planned = per_task.groupBy("origin").agg(F.sum("urls").alias("selected"), F.count(F.lit(1)).alias("tasks"), F.max("urls").alias("largest"))
+    sites = pending.groupBy(url_origin("url").alias("origin")).agg(F.count(F.lit(1)).alias("pending"))
+    joined = sites.join(planned, "origin", "left")
+    return joined.select("origin", "pending", *(F.coalesce(name, F.lit(0)).alias(name) for name in ("selected", "tasks", "largest")))

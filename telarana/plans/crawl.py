@@ -90,19 +90,26 @@ def seed_frontier(lines: DataFrame) -> DataFrame:
     )
 
 
-def initialize_crawl(spark: SparkSession, lines: DataFrame, root: str) -> CrawlStore:
+def initialize_crawl(spark: SparkSession, lines: DataFrame, root: str, run: str | None = None) -> CrawlStore:
     """Start a new crawl state at ``root``: seeds as the frontier, empty
     visited and error tables, with declared schemas.
 
     State that an earlier crawl left there is replaced: its batches stay as
-    files, but the store reads only from the new seeding on.
+    files, but the store reads only from the new seeding on.  A seeding of
+    the name ``run`` happens once: called again after a stop or later runs, it
+    changes nothing.
     """
     store = CrawlStore(spark, root)
+    done, _ = store.levels_of(run)
+    if done:
+        if (store.first_batch() or -1) < done[-1]:
+            store.start_from(done[-1])
+        return store
     batch = store.next_batch() if any(b >= 0 for b in store.committed()) else -1
     store.write("frontier", seed_frontier(lines), batch)
     store.write("visited", spark.createDataFrame([], schemas.VISITED), batch)
     store.write("errors", spark.createDataFrame([], schemas.ERRORS), batch)
-    store.commit(batch, {"initialized": True})
+    store.commit(batch, {"initialized": True, "run": run})
     store.start_from(batch)
     return store
 
@@ -185,9 +192,13 @@ def run_level(
     run_start: int,
     level: int,
     known: DataFrame | None = None,
+    run: str | None = None,
 ) -> dict:
     """Fetch, classify, tokenise and store one level as batch ``batch``.
 
+    The marker of the last level also says that the run is finished, so no
+    stop can fall between the two.
+
     ``known``, when given, is a bucketed snapshot of the URLs the state knew
     when the run started; new links are then checked against it and against
     the run's own batches, with no shuffle of the snapshot.
@@ -254,6 +265,8 @@ def run_level(
         "visited_at": visited_at.isoformat(),
         "has_links": has_links,
         "counts": counts,
+        "run": run,
+        "finished": not (settings.recursive and has_links),
     }
     store.commit(batch, info)
     return info
@@ -292,12 +305,15 @@ def crawl(
     fetch: Fetcher,
     settings: CrawlSettings,
     visited_at: _dt.datetime | None = None,
+    run: str | None = None,
 ) -> CrawlRun:
     """Run one crawl (a single round, or levels until none remain).
 
-    Resumes an interrupted recursive run of the same settings: the next level
-    is the URLs its last stored batch queued.  When it queued none, that run was
-    complete, and a new one starts.
+    With a name for the ``run``, a call after a stop continues that run, and a
+    call after its end returns what it did and fetches nothing.  Names are
+    unique within a store.  Without a name, a call resumes an unfinished
+    recursive run of the same settings, or else starts a new one.  The next
+    level of a resumed run is the URLs its last stored batch queued.
     """
     settings = resolve_settings(settings)
     if visited_at is None:
@@ -305,9 +321,21 @@ def crawl(
     batch = store.next_batch()
     levels: list[dict] = []
     batches: list[int] = []
-    last = store.commit_info(batch - 1) if batch > 0 else None
     selection = None
-    if last and not last.get("finished") and settings.recursive and last.get("settings") == asdict(settings):
+    if run is None:
+        last = store.commit_info(batch - 1) if batch > 0 else None
+        resumed = last and not last.get("finished") and last.get("run") is None and last.get("settings") == asdict(settings)
+    else:
+        batches, levels = store.levels_of(run)
+        last = levels[-1] if levels else None
+        resumed = last is not None
+        if resumed and last["settings"] != asdict(settings):
+            raise ValueError(f"run {run!r} was started with other settings")
+        if resumed and last["finished"]:
+            return CrawlRun(store, batches, levels)
+        if resumed and batches[-1] != batch - 1:
+            raise ValueError(f"run {run!r} cannot continue: other runs have changed the state since")
+    if resumed:
         selection = _next_level(store, batch - 1, last)
     if selection is not None:
         run_start = last["run_start"]
@@ -323,7 +351,7 @@ def crawl(
         while selection is not None and not selection.isEmpty():
             if tables is not None and known is None:
                 known = tables.write(known_urls(*store.state(below=run_start)), "known_urls")
-            info = run_level(store, batch, selection, fetch, settings, visited_at, run_start, level, known)
+            info = run_level(store, batch, selection, fetch, settings, visited_at, run_start, level, known, run)
             levels.append(info)
             batches.append(batch)
             if not settings.recursive:
@@ -334,10 +362,11 @@ def crawl(
     finally:
         if tables is not None:
             tables.drop()
-    if batches:
-        final = dict(levels[-1])
-        final["finished"] = True
-        store.commit(batches[-1], final)
+    if run is not None and not batches:
+        # Remembered, so that this run selects nothing later either.
+        counts = dict.fromkeys(("visited", "failed", "timed_out", "queued"), 0)
+        levels, batches = [{"run": run, "settings": asdict(settings), "finished": True, "counts": counts}], [batch]
+        store.commit(batch, levels[0])
     return CrawlRun(store, batches, levels)
 
 
@@ -349,6 +378,7 @@ def crawl_round(
     max_depth: int = 1,
     all_links: bool = False,
     visited_at: _dt.datetime | None = None,
+    run: str | None = None,
 ) -> CrawlRun:
     """One pass in ``normal`` or ``explore`` mode: select, fetch, classify,
     tokenise, queue new links and store the level.  ``in-depth`` mode always
@@ -356,7 +386,7 @@ def crawl_round(
     if mode == "in-depth":
         raise ValueError("in-depth mode always recurses; use crawl_recursive")
     settings = CrawlSettings(mode, limit, max_depth, None, all_links, False)
-    return crawl(store, fetch, settings, visited_at)
+    return crawl(store, fetch, settings, visited_at, run)
 
 
 def crawl_recursive(
@@ -368,6 +398,7 @@ def crawl_recursive(
     budget: int | None = 200,
     all_links: bool = False,
     visited_at: _dt.datetime | None = None,
+    run: str | None = None,
 ) -> CrawlRun:
     """Crawl level by level from a ``normal`` or ``in-depth`` selection,
     following only the URLs each level newly queued, within ``max_depth`` and
@@ -376,7 +407,7 @@ def crawl_recursive(
     if mode == "explore":
         raise ValueError("explore mode never recurses; use crawl_round")
     settings = CrawlSettings(mode, limit, max_depth, budget, all_links, True)
-    return crawl(store, fetch, settings, visited_at)
+    return crawl(store, fetch, settings, visited_at, run)
 
 
 def _next_level(store: CrawlStore, batch: int, info: dict) -> DataFrame | None:
@@ -388,7 +419,7 @@ def _next_level(store: CrawlStore, batch: int, info: dict) -> DataFrame | None:
 def crawl_stats(store: CrawlStore, run: CrawlRun) -> DataFrame:
     """Counters per origin and in total (origin NULL) over the run's batches:
     visited, failed and timed-out selected URLs, and newly queued URLs."""
-    if not run.batches:
+    if not run.batches or store.read_results(run.batches[0], run.batches[-1] + 1) is None:
         spark = store.spark
         return spark.createDataFrame([(None, 0, 0, 0, 0)], "origin string, visited bigint, failed bigint, timed_out bigint, queued bigint")
     lo, hi = run.batches[0], run.batches[-1] + 1

@@ -19,9 +19,10 @@ from telarana import schemas
 from telarana.functions.html import parse_html
 from telarana.functions.urls import url_is_root
 from telarana.operators import captures as cap
-from telarana.operators import extract, frontier, reports, search
+from telarana.operators import extract, frontier, link_rank, reports, search
 from telarana.plans import crawl as crawls
 from telarana.plans import state
+from telarana.plans.campaign import run_campaign, write_stats
 from telarana.plans.index import BucketedTables, indexed_recorded_fetcher
 from telarana.plans.state import CrawlStore, crawl_output
 from telarana.session import fresh_dir
@@ -356,10 +357,11 @@ def term_document_frequency(spark, folder):
 # ------------------------------------------------------------------ crawls
 
 
-def _store(spark, folder, name: str) -> CrawlStore:
+def _store(spark, folder, name: str, state_dir: str | None = None) -> CrawlStore:
+    """A crawl state that starts from the folder's tables, in ``state_dir`` or a new folder."""
     return CrawlStore(
         spark,
-        fresh_dir(spark, name),
+        state_dir or fresh_dir(spark, name),
         base={
             "frontier": table_path(folder, "crawl_frontier"),
             "visited": table_path(folder, "visited_pages"),
@@ -378,12 +380,13 @@ def _recorded_crawl(store: CrawlStore, captures: DataFrame, run) -> crawls.Crawl
         tables.drop()
 
 
-def run_crawl(spark, folder, settings: crawls.CrawlSettings, name: str) -> crawls.CrawlRun:
-    store = _store(spark, folder, name)
+def run_crawl(spark, folder, settings: crawls.CrawlSettings, name: str, state_dir: str | None = None) -> crawls.CrawlRun:
+    """One crawl over recorded captures. Called again with the same ``state_dir``, it continues after a stop."""
+    store = _store(spark, folder, name, state_dir)
     captures = _t(spark, folder, "capture_log")
     if crawls.resolve_settings(settings).recursive:
-        return _recorded_crawl(store, captures, lambda fetch: crawls.crawl(store, fetch, settings))
-    return crawls.crawl(store, crawls.recorded_fetcher(captures), settings)
+        return _recorded_crawl(store, captures, lambda fetch: crawls.crawl(store, fetch, settings, run=name))
+    return crawls.crawl(store, crawls.recorded_fetcher(captures), settings, run=name)
 
 
 def crawl_live_fetch(spark, folder, timeout: float = 3.0, per_site: int = 4):
@@ -405,20 +408,25 @@ def crawl_round_explore(spark, folder):
     return crawls.crawl_round(*_recorded(spark, folder, "crawl_round_explore"), mode="explore").output()
 
 
-def crawl_recursive(spark, folder):
-    store = _store(spark, folder, "crawl_recursive")
-    run = _recorded_crawl(
-        store, _t(spark, folder, "capture_log"), lambda fetch: crawls.crawl_recursive(store, fetch, mode="normal", budget=200)
-    )
-    return run.output()
+def crawl_recursive(spark, folder, state_dir: str | None = None):
+    """Recursive crawl from a normal selection. A restart with the same ``state_dir`` continues it."""
+    return run_crawl(spark, folder, crawls.CrawlSettings(mode="normal", recursive=True), "crawl_recursive", state_dir).output()
 
 
-def crawl_in_depth(spark, folder):
-    store = _store(spark, folder, "crawl_in_depth")
-    run = _recorded_crawl(
-        store, _t(spark, folder, "capture_log"), lambda fetch: crawls.crawl_recursive(store, fetch, mode="in-depth", budget=200)
-    )
-    return run.output()
+def crawl_in_depth(spark, folder, state_dir: str | None = None):
+    """Recursive crawl of known sites. A restart with the same ``state_dir`` continues it."""
+    return run_crawl(spark, folder, crawls.CrawlSettings(mode="in-depth"), "crawl_in_depth", state_dir).output()
+
+
+def crawl_campaign(spark, folder, state_dir: str | None = None):
+    """Reseed a used store, then explore, crawl in depth and crawl normally, each from the state before it.
+
+    A restart with the same ``state_dir`` continues a stopped campaign.
+    """
+    store = _store(spark, folder, "crawl_campaign", state_dir)
+    seeds = read_seed_lines(spark, table_path(folder, "seed_list"))
+    done = _recorded_crawl(store, _t(spark, folder, "capture_log"), lambda fetch: run_campaign(spark, seeds, store.root, fetch))
+    return done.output()
 
 
 def crawl_stats(spark, folder):
@@ -436,14 +444,20 @@ def crawl_command(
     limit: int = 1016,
     max_depth: int = 1,
     budget: int = 200,
+    state_dir: str | None = None,
 ):
-    """The crawler's single entry point: initialise, or one crawl by mode."""
+    """The crawler's single entry point: initialise, or one crawl by mode.
+
+    The counters of a crawl per site and in total are stored beside its state, below ``_stats``.
+    """
     settings = crawls.CrawlSettings(mode, limit, max_depth, budget, all_links, recursive)
     settings.validate()
     if initialize:
-        store = crawls.initialize_crawl(spark, read_seed_lines(spark, table_path(folder, "seed_list")), fresh_dir(spark, "crawl_command"))
+        store = crawls.initialize_crawl(spark, read_seed_lines(spark, table_path(folder, "seed_list")), state_dir or fresh_dir(spark, "crawl_command"))
         return crawl_output(*store.state())
-    return run_crawl(spark, folder, settings, "crawl_command").output()
+    run = run_crawl(spark, folder, settings, "crawl_command", state_dir)
+    write_stats(run.store, run, "crawl_command")
+    return run.output()
 
 
 def initialize_crawl(spark, folder):
@@ -490,12 +504,15 @@ def _with_source(store: CrawlStore, table: str, columns: list[str]) -> DataFrame
     return base.unionByName(added.select(*columns, F.lit("new").alias("source")))
 
 
-def seed_to_index(spark, folder):
-    """Seed file -> fresh recursive crawl over recorded captures -> postings."""
-    root = fresh_dir(spark, "seed_to_index")
-    store = crawls.initialize_crawl(spark, read_seed_lines(spark, table_path(folder, "seed_list")), f"{root}/state")
+def seed_to_index(spark, folder, state_dir: str | None = None):
+    """Seed file -> fresh recursive crawl over recorded captures -> postings.
+
+    A restart with the same ``state_dir`` continues after a stop.
+    """
+    root = state_dir or fresh_dir(spark, "seed_to_index")
+    store = crawls.initialize_crawl(spark, read_seed_lines(spark, table_path(folder, "seed_list")), f"{root}/state", run="seeds")
     settings = crawls.CrawlSettings(mode="normal", limit=None, max_depth=1, budget=None, all_links=False, recursive=True)
-    _recorded_crawl(store, _t(spark, folder, "capture_log"), lambda fetch: crawls.crawl(store, fetch, settings))
+    _recorded_crawl(store, _t(spark, folder, "capture_log"), lambda fetch: crawls.crawl(store, fetch, settings, run="crawl"))
     search.build_search_index(store.read("visited")).write.mode("overwrite").parquet(f"{root}/postings")
     return spark.read.schema(schemas.POSTINGS).parquet(f"{root}/postings")
 
@@ -541,3 +558,19 @@ def seed_reachability(spark, folder, max_hops: int = 3, all_links: bool = False)
         "url", F.col("hops").cast("int").alias("hops"), F.coalesce(F.col("captured"), F.lit(False)).alias("captured")
     )
 
+
+
+def page_rank(spark, folder):
+    """Rank the captured pages by the links they receive from each other."""
+    root = fresh_dir(spark, "page_rank")
+    # Pages are tokenised once, for both the list of pages and the links.
+    parsed = extract.parse_pages(cap.successful_pages(_t(spark, folder, "capture_log")))
+    parsed.select("url", F.col("parsed.links").alias("links")).write.parquet(f"{root}/pages")
+    pages = spark.read.parquet(f"{root}/pages")
+    links = pages.select(F.col("url").alias("src"), F.explode("links").alias("dst"))
+    return link_rank.page_rank(pages.select("url"), link_rank.page_links_between(links, pages), root)
+
+
+def origin_fetch_plan(spark, folder):
+    """Per site, how many URLs the next normal round requests, and in how many of its tasks."""
+    return reports.origin_fetch_plan(_pending(spark, folder))

@@ -156,25 +156,31 @@ class CrawlStore:
         text = read_marker(self.spark, f"{self.root}/_commits/{batch}")
         return json.loads(text) if text else None
 
+    def levels_of(self, run: str | None) -> tuple[list[int], list[dict]]:
+        """Batches that the run of this name committed, and what their markers say."""
+        marked = [(batch, self.commit_info(batch)) for batch in self.committed()] if run is not None else []
+        own = [(batch, info) for batch, info in marked if info.get("run") == run]
+        return [batch for batch, _ in own], [info for _, info in own]
+
     def next_batch(self) -> int:
         done = self.committed()
         return (done[-1] + 1) if done else 0
 
 
-def crawl_output(frontier: DataFrame, visited: DataFrame, errors: DataFrame) -> DataFrame:
-    """One row per URL of the state: 'visited', 'errors' or 'frontier'.
+def crawl_output(frontier: DataFrame, visited: DataFrame, errors: DataFrame, *more: str) -> DataFrame:
+    """One row per URL of the state: 'visited', 'errors' or 'frontier', with the columns ``more`` that all three tables have.
 
     Pending frontier rows carry their depth, error rows their type.  One
     aggregation by URL also guarantees a single row when the inputs overlap
     (visited wins over errors, errors over the frontier).
     """
     rows = (
-        visited.select("url", F.lit(1).alias("p"), F.lit("visited").alias("state"), F.lit(None).cast("int").alias("depth"), F.lit(None).cast("string").alias("errorType"))
-        .unionByName(errors.select("url", F.lit(2).alias("p"), F.lit("errors").alias("state"), F.lit(None).cast("int").alias("depth"), "errorType"))
-        .unionByName(frontier.select("url", F.lit(3).alias("p"), F.lit("frontier").alias("state"), "depth", F.lit(None).cast("string").alias("errorType")))
+        visited.select("url", F.lit(1).alias("p"), F.lit("visited").alias("state"), F.lit(None).cast("int").alias("depth"), F.lit(None).cast("string").alias("errorType"), *more)
+        .unionByName(errors.select("url", F.lit(2).alias("p"), F.lit("errors").alias("state"), F.lit(None).cast("int").alias("depth"), "errorType", *more))
+        .unionByName(frontier.select("url", F.lit(3).alias("p"), F.lit("frontier").alias("state"), "depth", F.lit(None).cast("string").alias("errorType"), *more))
     )
-    best = rows.groupBy("url").agg(F.min_by(F.struct("state", "depth", "errorType"), F.struct("p", "depth")).alias("s"))
-    return best.select("url", "s.state", F.col("s.depth").cast("int").alias("depth"), "s.errorType")
+    best = rows.groupBy("url").agg(F.min_by(F.struct("state", "depth", "errorType", *more), F.struct("p", "depth")).alias("s"))
+    return best.select("url", "s.state", F.col("s.depth").cast("int").alias("depth"), "s.errorType", *(f"s.{name}" for name in more))
 
 
 def append_visited(store: CrawlStore, pages: DataFrame, batch: int) -> None:

@@ -1,5 +1,7 @@
 """Page tokenising and the projections over it."""
 
+import time
+
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -112,3 +114,19 @@ def test_meta_without_name_or_content_is_ignored(spark):
             '<meta name="lang" content="es"><meta name="LANG" content="">')
     row = extract.page_meta(_parsed(spark, html)).first()
     assert row.keywords is None and row.author == " a " and row.lang == "es"
+
+
+def test_references_in_attributes_follow_browsers():
+    page = '<a href="http://x.test/?a=1&copy=2&section=3&amp;b=4&ampc=5&#x41;&eacute;&amp;=&lt">x</a><meta name=author content="A&amp;B &copy 1">'
+    parsed = parse_page(page)
+    assert parsed["links"] == ["http://x.test/?a=1&copy=2&section=3&b=4&ampc=5Aé&=<"]
+    assert parsed["metas"] == [{"name": "author", "content": "A&B © 1"}]
+
+
+def test_long_pages_take_time_in_proportion_to_their_length():
+    for element in ("<li><b>x</b>", "<div><p>x</i>", "<div>"):
+        page = element * 200_000
+        start = time.process_time()
+        assert parse_page(page + "</div>" * (200_000 if element == "<div>" else 0)) is not None
+        # Seconds here, against hours when each end tag searches all open elements.
+        assert time.process_time() - start < 30
