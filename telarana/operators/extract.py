@@ -103,8 +103,8 @@ def page_links(parsed: DataFrame, all_links: bool = False) -> DataFrame:
     )
 
 
-def page_records(parsed: DataFrame, visited_at: str = "fetchedAt") -> DataFrame:
-    """Full visited-table rows (without links)."""
+def page_records(parsed: DataFrame, visited_at: str = "fetchedAt", *more: str) -> DataFrame:
+    """Full visited-table rows (without links), followed by the columns ``more`` of ``parsed``."""
     return parsed.select(
         "url",
         url_is_root("url").alias("baseDomain"),
@@ -113,6 +113,7 @@ def page_records(parsed: DataFrame, visited_at: str = "fetchedAt") -> DataFrame:
         F.col("parsed.content").alias("content"),
         headers_struct().alias("headers"),
         F.col(visited_at).alias("lastVisited"),
+        *more,
     )
 
 

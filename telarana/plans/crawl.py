@@ -40,6 +40,8 @@ from telarana.plans.state import CrawlStore, crawl_output
 MODES = ("normal", "explore", "in-depth")
 
 # A fetcher answers a selection (url, depth) with responses that keep depth.
+# One that also has a method ``in_turn`` keeps a queue per origin and spends the
+# origin's budget itself.
 Fetcher = Callable[[DataFrame], DataFrame]
 
 
@@ -162,6 +164,15 @@ def _used_budget(store: CrawlStore, run_start: int, batch: int) -> DataFrame | N
     )
 
 
+def _queues(selection: DataFrame, budget: int, used: DataFrame | None) -> DataFrame:
+    """The selection with the origin of each URL and what is left of its budget, for fetchers that keep a queue per origin."""
+    rows = selection.select("url", "depth", url_origin("url").alias("origin"))
+    if used is None:
+        return rows.withColumn("left", F.lit(budget)).where(F.col("left") > 0)
+    rows = rows.join(used, "origin", "left")
+    return rows.select("url", "depth", "origin", (F.lit(budget) - F.coalesce("used", F.lit(0))).alias("left")).where(F.col("left") > 0)
+
+
 def _answer_within_budget(
     store: CrawlStore, batch: int, selection: DataFrame, answer: Callable[..., DataFrame], budget: int, run_start: int
 ) -> DataFrame:
@@ -205,8 +216,8 @@ def run_level(
     """
     when = F.coalesce(F.col("fetchedAt"), F.lit(visited_at).cast("timestamp"))
 
-    def answer(urls: DataFrame, more: bool = False) -> DataFrame:
-        results = classify(fetch(urls)).select(
+    def answer(urls: DataFrame, more: bool = False, ask: Fetcher = fetch) -> DataFrame:
+        results = classify(ask(urls)).select(
             "url",
             F.col("depth").cast("int").alias("depth"),
             "outcome",
@@ -218,7 +229,9 @@ def run_level(
         store.write_results(results, batch, more)
         return store.read_results(batch, batch + 1)
 
-    if settings.recursive and settings.budget is not None:
+    if settings.recursive and settings.budget is not None and hasattr(fetch, "in_turn"):
+        results = answer(_queues(selection, settings.budget, _used_budget(store, run_start, batch)), ask=fetch.in_turn)
+    elif settings.recursive and settings.budget is not None:
         results = _answer_within_budget(store, batch, selection, answer, settings.budget, run_start)
     else:
         results = answer(selection)

@@ -24,11 +24,13 @@ from telarana.plans import crawl as crawls
 from telarana.plans import state
 from telarana.plans.campaign import run_campaign, write_stats
 from telarana.plans.index import BucketedTables, indexed_recorded_fetcher
+from telarana.plans.refresh import refresh_pages
 from telarana.plans.state import CrawlStore, crawl_output
 from telarana.session import fresh_dir
 from telarana.sources.http import fetch_urls as _fetch_live
 from telarana.sources.http import live_fetcher
 from telarana.sources.tables import read_seed_lines, read_table, table_path
+from telarana.sources.web import RecordedWeb, answer_recorded
 
 # ----------------------------------------------------------------- inputs
 
@@ -574,3 +576,26 @@ def page_rank(spark, folder):
 def origin_fetch_plan(spark, folder):
     """Per site, how many URLs the next normal round requests, and in how many of its tasks."""
     return reports.origin_fetch_plan(_pending(spark, folder))
+
+
+def crawl_live_in_depth(spark, folder, state_dir: str | None = None, fetch: crawls.Fetcher | None = None):
+    """Crawl known sites in depth with live requests, and list every URL requested with its level and outcome.
+
+    Requests are answered from the folder's recorded web addresses; give ``live_fetcher()`` as ``fetch`` to
+    send them. A restart with the same ``state_dir`` continues a stopped crawl.
+    """
+    store = _store(spark, folder, "crawl_live_in_depth", state_dir)
+    fetch = fetch or RecordedWeb(_t(spark, folder, "web_responses"))
+    run = crawls.crawl(store, fetch, crawls.CrawlSettings(mode="in-depth"), run="crawl_live_in_depth")
+    requested = store.read_results(run.batches[0], run.batches[-1] + 1)
+    if requested is None:
+        return spark.createDataFrame([], "url string, level int, outcome string")
+    return requested.select("url", (F.col("batch") - run.batches[0]).cast("int").alias("level"), "outcome")
+
+
+def refresh_visited_pages(spark, folder):
+    """Fetch the stored pages again, from recorded web addresses, and store those that changed since their visit."""
+    visited = _t(spark, folder, "visited_pages")
+    answers = answer_recorded(visited.select("url"), _t(spark, folder, "web_responses"))
+    refreshed = refresh_pages(visited, answers, f"{fresh_dir(spark, 'refresh_visited_pages')}/visited")
+    return refreshed.select("url", "result", "title", "content")

@@ -55,6 +55,20 @@ RESPONSES = T.StructType(
     ]
 )
 
+#: What each web address answers to one request.
+WEB_RESPONSES = T.StructType(
+    [
+        T.StructField("url", T.StringType()),
+        T.StructField("no_connection", T.StringType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("location", T.StringType()),
+        T.StructField("content_type", T.StringType()),
+        T.StructField("last_modified", T.StringType()),
+        T.StructField("stall_ms", T.IntegerType()),
+        T.StructField("body", T.BinaryType()),
+    ]
+)
+
 SEARCH_REQUESTS = T.StructType(
     [T.StructField("query_id", T.LongType()), T.StructField("query", T.StringType())]
 )
@@ -84,6 +98,7 @@ TABLES = {
     "visited_pages": VISITED,
     "crawl_errors": ERRORS,
     "search_requests": SEARCH_REQUESTS,
+    "web_responses": WEB_RESPONSES,
 }
 
 # Error types a fetch can record, and the failure values of a capture.

@@ -51,6 +51,8 @@ RESPONSE_FIELDS = T.StructType(
         T.StructField("failure", T.StringType()),
         T.StructField("message", T.StringType()),
         T.StructField("fetchedAt", T.TimestampType()),
+        T.StructField("finalUrl", T.StringType()),
+        T.StructField("lastModified", T.StringType()),
     ]
 )
 
@@ -62,6 +64,8 @@ class Response:
     status: int
     charset: str | None
     body: bytes
+    final_url: str | None = None
+    last_modified: str | None = None
 
 
 # An opener fetches one URL within a timeout and returns a Response, or raises
@@ -78,7 +82,8 @@ def urllib_opener(url: str, timeout: float) -> Response:
     request = urllib.request.Request(url, headers={"User-Agent": USER_AGENT, "Accept": "text/html"})
     try:
         with urllib.request.urlopen(request, timeout=timeout) as reply:
-            return Response(reply.status, reply.headers.get_content_charset(), reply.read())
+            headers = reply.headers
+            return Response(reply.status, headers.get_content_charset(), reply.read(), reply.url, headers.get("Last-Modified"))
     except urllib.error.HTTPError as err:
         body = err.read() if err.fp is not None else b""
         charset = err.headers.get_content_charset() if err.headers is not None else None
@@ -86,11 +91,12 @@ def urllib_opener(url: str, timeout: float) -> Response:
 
 
 def fetch_one(url: str, opener: Opener, timeout: float) -> tuple:
-    """``(status, charset, body, failure, message, fetchedAt)`` for one URL."""
-    status = charset = body = failure = message = None
+    """``(status, charset, body, failure, message, fetchedAt, finalUrl, lastModified)`` for one URL."""
+    status = charset = body = failure = message = final_url = last_modified = None
     try:
         reply = opener(url, timeout)
         status, charset, body = int(reply.status), reply.charset, bytes(reply.body)
+        final_url, last_modified = reply.final_url, reply.last_modified
     except urllib.error.HTTPError as err:
         status = int(err.code)
     except urllib.error.URLError as err:
@@ -104,7 +110,7 @@ def fetch_one(url: str, opener: Opener, timeout: float) -> tuple:
     except Exception as err:  # any other failure is kept as a row named after it
         failure, message = type(err).__name__, str(err)
     done = _dt.datetime.now(_dt.timezone.utc)
-    return status, charset, body, failure, message, done
+    return status, charset, body, failure, message, done, final_url, last_modified
 
 
 _AUTHORITY = re.compile(r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://([^/?#]*))?")
@@ -163,7 +169,8 @@ def fetch_urls(
     """Fetch every row's ``url``; other input columns (such as ``depth``) are kept.
 
     Returns the input columns followed by ``status, charset, body, failure,
-    message, fetchedAt``.  ``partitions`` defaults to the shuffle partition
+    message, fetchedAt, finalUrl, lastModified``: the address after redirects,
+    and the header as sent.  ``partitions`` defaults to the shuffle partition
     count; ``opener`` defaults to :func:`urllib_opener`; ``threads`` is the
     number of sites a task fetches from at once.
     """
@@ -202,23 +209,58 @@ def _arrow_type(dt: T.DataType, tz: str) -> pa.DataType:
     raise TypeError(f"fetch_urls cannot carry a column of type {dt.simpleString()}")
 
 
+def _queue_batches(opener: Opener, timeout: float, batch_rows: int, out_schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    names = [name for name in out_schema.names if name not in RESPONSE_FIELDS.names]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        origin, ended, done = None, 0, []
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if row["origin"] != origin:
+                origin, ended = row["origin"], 0
+            if ended >= row["left"]:
+                continue
+            answer = dict(zip(RESPONSE_FIELDS.names, fetch_one(row["url"], opener, timeout), strict=True))
+            ended += answer["failure"] != "timeout"
+            done.append({name: row[name] for name in names} | answer)
+            if len(done) == batch_rows:
+                yield pa.RecordBatch.from_pylist(done, schema=out_schema)
+                done = []
+        yield pa.RecordBatch.from_pylist(done, schema=out_schema)
+
+    return run
+
+
+class LiveFetcher:
+    """A crawl fetcher that answers a selection ``(url, depth)`` over HTTP."""
+
+    def __init__(self, timeout: float, partitions: int | None, opener: Opener | None, per_site: int, threads: int):
+        self.timeout, self.partitions, self.opener, self.per_site, self.threads = timeout, partitions, opener, per_site, threads
+
+    def __call__(self, selection: DataFrame) -> DataFrame:
+        return fetch_urls(selection.select("url", "depth"), self.timeout, self.partitions, self.opener, self.per_site, threads=self.threads)
+
+    def in_turn(self, selection: DataFrame, batch_rows: int = 32) -> DataFrame:
+        """Responses to the URLs (url, depth, origin, left) that a queue per origin requests.
+
+        A queue takes URLs by depth and URL, one after another, until ``left`` of them have ended
+        other than in a timeout. So a site never gets more requests than its budget allows, and
+        timeouts need no further Spark job.
+        """
+        spark = selection.sparkSession
+        parts = self.partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        queues = selection.repartition(parts, "origin").sortWithinPartitions("origin", "depth", "url")
+        out = T.StructType([selection.schema["url"], selection.schema["depth"], *RESPONSE_FIELDS.fields])
+        zone = spark.conf.get("spark.sql.session.timeZone")
+        arrow = pa.schema([pa.field(f.name, _arrow_type(f.dataType, zone)) for f in out.fields])
+        return queues.mapInArrow(_queue_batches(self.opener or urllib_opener, self.timeout, batch_rows, arrow), out).checkpoint()
+
+
 def live_fetcher(
     timeout: float = DEFAULT_TIMEOUT,
     partitions: int | None = None,
     opener: Opener | None = None,
     per_site: int = 4,
     threads: int = 8,
-) -> Callable[[DataFrame], DataFrame]:
+) -> LiveFetcher:
     """A crawl fetcher that answers a selection ``(url, depth)`` over HTTP."""
-
-    def fetch(selection: DataFrame) -> DataFrame:
-        return fetch_urls(
-            selection.select("url", "depth"),
-            timeout,
-            partitions,
-            opener,
-            per_site,
-            threads=threads,
-        )
-
-    return fetch
+    return LiveFetcher(timeout, partitions, opener, per_site, threads)
