@@ -9,9 +9,9 @@ declared schema.  Results never depend on micro-batch sizes or arrival order:
   update mode.  Keys never expire, so no watermark is set.
 * ``discovered_link_stream`` aggregates (link, page) pairs with ``min``, which
   is insensitive to replays and order.
-* ``fold_captures_stream`` folds captures into crawl state; it keeps its state
-  in tables rather than the state store, because the state is the crawl's
-  page records.
+* ``crawl_stream`` folds captures into crawl state (see ``streaming.fold``); it
+  keeps its state in tables rather than the state store, because the state is
+  the crawl's page records.
 
 Every sink is an upsert by key into a merge-on-read table: micro-batch ``N``
 overwrites ``<table>/batch_id=N`` (so a replayed batch rewrites the same
@@ -26,10 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from telarana import schemas
 from telarana.functions.html import parse_html
-from telarana.functions.urls import url_is_root
-from telarana.operators.captures import capture_fingerprint, classify, newest_captures
-from telarana.operators.extract import explode_items, kept_links, page_records
-from telarana.plans.state import crawl_output
+from telarana.operators.captures import classify
+from telarana.operators.extract import explode_items
+from telarana.streaming.fold import StreamFold
 
 IDENTITY = ("url", "status", "charset", "body_digest", "failure", "message", "fetchedAt")
 
@@ -142,134 +141,6 @@ def discovered_links(spark: SparkSession, root: str) -> DataFrame:
 # -- folding captures into crawl state ------------------------------------
 
 
-class StreamFold:
-    """Crawl state built from a start state and a stream of captures.
-
-    ``decisions`` holds, per captured URL outside the start's visited and
-    error tables, the classified and tokenised newest capture seen so far.
-    The three tables are views over the start state and the decisions.
-    """
-
-    def __init__(self, spark, root: str, frontier: DataFrame, visited: DataFrame, errors: DataFrame, max_depth: int = 1, all_links: bool = False):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.frontier, self.visited, self.errors = frontier, visited, errors
-        self.max_depth = max_depth
-        self.all_links = all_links
-
-    @property
-    def decisions_dir(self) -> str:
-        return f"{self.root}/decisions"
-
-    def _decisions(self, below: int | None = None) -> DataFrame | None:
-        from telarana.session import list_dir
-
-        if not [n for n in list_dir(self.spark, self.decisions_dir) if n.startswith("batch_id=")]:
-            return None
-        df = self.spark.read.parquet(self.decisions_dir)
-        return df.where(F.col("batch_id") < below) if below is not None else df
-
-    def fold(self, batch: DataFrame, batch_id: int) -> None:
-        """Decide the URLs whose newest capture arrived in this micro-batch.
-
-        The large tables (start state, earlier decisions) are first reduced to
-        the micro-batch's URLs with semi-joins, whose small side Spark can
-        broadcast, so a micro-batch never shuffles the whole state.
-        """
-        batch_urls = batch.select("url").distinct()
-        final = (
-            self.visited.select("url")
-            .unionByName(self.errors.select("url"))
-            .join(batch_urls, "url", "left_semi")
-        )
-        newest = (
-            newest_captures(batch)
-            .join(final, "url", "left_anti")
-            .withColumn("fp", capture_fingerprint())
-        )
-        prior = self._decisions(below=batch_id)
-        if prior is not None:
-            best = (
-                prior.join(newest.select("url"), "url", "left_semi")
-                .groupBy("url")
-                .agg(F.max(F.struct("fetchedAt", "fp")).alias("prior"))
-            )
-            newest = newest.join(best, "url", "left").where(
-                F.col("prior").isNull() | (F.struct("fetchedAt", "fp") > F.col("prior"))
-            ).drop("prior")
-        depth = (
-            self.frontier.join(batch_urls, "url", "left_semi")
-            .groupBy("url")
-            .agg(F.min("depth").alias("depth"))
-        )
-        decided = classify(newest.join(depth, "url", "left").withColumn("depth", F.coalesce("depth", F.lit(0))))
-        decided.select(
-            "url",
-            F.col("depth").cast("int").alias("depth"),
-            "fp",
-            "outcome",
-            "errorType",
-            "errorMessage",
-            "fetchedAt",
-            parse_html(F.when(F.col("outcome") == "success", F.col("text"))).alias("parsed"),
-        ).write.mode("overwrite").parquet(f"{self.decisions_dir}/batch_id={batch_id}")
-
-    def latest(self) -> DataFrame | None:
-        d = self._decisions()
-        if d is None:
-            return None
-        cols = [c for c in d.columns if c not in ("url", "batch_id")]
-        return (
-            d.groupBy("url")
-            .agg(F.max_by(F.struct(*cols), F.struct("fetchedAt", "fp")).alias("v"))
-            .select("url", *[F.col(f"v.{c}").alias(c) for c in cols])
-        )
-
-    def tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        latest = self.latest()
-        if latest is None:
-            return self.frontier, self.visited, self.errors
-        ok = latest.where(F.col("outcome") == "success")
-        visited = self.visited.unionByName(page_records(ok))
-        errors = self.errors.unionByName(
-            latest.where(F.col("outcome") == "error").select(
-                "url",
-                url_is_root("url").alias("baseDomain"),
-                "errorType",
-                F.col("errorMessage").alias("message"),
-                F.col("fetchedAt").alias("lastVisited"),
-            )
-        )
-        timeouts = latest.where(F.col("outcome") == "timeout").select(
-            "url", "depth", url_is_root("url").alias("baseDomain")
-        )
-        frontier = self.frontier.select("url", "depth", "baseDomain").unionByName(
-            timeouts.join(self.frontier.select("url"), "url", "left_anti")
-        )
-        known = frontier.select("url").unionByName(visited.select("url")).unionByName(errors.select("url"))
-        queued = (
-            explode_items(
-                ok.where(F.col("depth") + 1 <= self.max_depth),
-                [(F.col("depth") + 1).alias("depth")],
-                kept_links(self.all_links),
-                "url",
-            )
-            .groupBy("url")
-            .agg(F.min("depth").cast("int").alias("depth"))
-            .join(known, "url", "left_anti")
-            .select("url", "depth", url_is_root("url").alias("baseDomain"))
-        )
-        return frontier.unionByName(queued), visited, errors
-
-    def output(self) -> DataFrame:
-        return crawl_output(*self.tables())
-
-    def start(self, stream: DataFrame, checkpoint: str, once: bool = True) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self.fold).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if once else writer
-        return writer.start()
-
-
 def crawl_stream(
     stream: DataFrame,
     root: str,
@@ -280,13 +151,14 @@ def crawl_stream(
     max_depth: int = 1,
     all_links: bool = False,
     once: bool = True,
+    index: bool = False,
 ) -> tuple[StreamFold, StreamingQuery]:
     """Fold a stream of responses into the crawl state kept under ``root``.
 
-    Returns the fold (whose ``tables()`` and ``output()`` read the current
-    state) and the running query.
+    Returns the fold (whose ``tables()``, ``output()`` and, with ``index``,
+    ``postings()`` read the current state) and the running query.
     """
-    fold = StreamFold(stream.sparkSession, root, frontier, visited, errors, max_depth, all_links)
+    fold = StreamFold(stream.sparkSession, root, frontier, visited, errors, max_depth, all_links, index)
     return fold, fold.start(stream, checkpoint, once)
 
 

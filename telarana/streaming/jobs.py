@@ -37,16 +37,20 @@ def stream_discovered_links(spark: SparkSession, folder: str, max_files_per_trig
     return sc.discovered_links(spark, f"{root}/pairs")
 
 
-def crawl_stream_captures(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    root = fresh_dir(spark, "crawl_stream_captures")
+def _folded(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None, state_dir: str | None, index: bool = False) -> sc.StreamFold:
+    root = state_dir or fresh_dir(spark, name)
     stream = sc.capture_stream(spark, table_path(folder, "capture_log"), max_files_per_trigger)
-    fold, query = sc.crawl_stream(
-        stream,
-        f"{root}/state",
-        read_table(spark, folder, "crawl_frontier"),
-        read_table(spark, folder, "visited_pages"),
-        read_table(spark, folder, "crawl_errors"),
-        f"{root}/checkpoint",
-    )
+    start = (read_table(spark, folder, table) for table in ("crawl_frontier", "visited_pages", "crawl_errors"))
+    fold, query = sc.crawl_stream(stream, f"{root}/state", *start, f"{root}/checkpoint", index=index)
     _run(query)
-    return fold.output()
+    return fold
+
+
+def crawl_stream_captures(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, state_dir: str | None = None) -> DataFrame:
+    """Fold the capture log into the crawl state. With the same ``state_dir``, only new captures are read."""
+    return _folded(spark, folder, "crawl_stream_captures", max_files_per_trigger, state_dir).output()
+
+
+def stream_search_index(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, state_dir: str | None = None) -> DataFrame:
+    """Postings of all visited pages, kept current while the capture log streams in."""
+    return _folded(spark, folder, "stream_search_index", max_files_per_trigger, state_dir, index=True).postings()

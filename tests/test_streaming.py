@@ -1,6 +1,7 @@
 """Streams over the capture log equal their batch meaning, whatever the
 micro-batching, arrival order or restarts."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from telarana import schemas
 from telarana.operators import captures as cap
 from telarana.operators import extract
+from telarana.operators.search import build_search_index
 from telarana.session import fresh_dir, local_path
 from telarana.sources.tables import read_table
 from telarana.streaming import captures as sc
@@ -150,3 +152,57 @@ def test_fold_decides_by_newest_capture(spark):
         "http://a.test/new": ("frontier", 1, None),
         "http://c.test/": ("errors", None, "HTTPError"),
     }
+
+
+def _rebuilt_postings(spark, folder):
+    """The postings of a full rebuild: stored pages, and newest successful captures of other URLs."""
+    visited, errors = read_table(spark, folder, "visited_pages"), read_table(spark, folder, "crawl_errors")
+    known = visited.select("url").union(errors.select("url"))
+    added = extract.page_records(extract.parse_pages(cap.successful_pages(read_table(spark, folder, "capture_log")).join(known, "url", "left_anti")))
+    return build_search_index(visited.unionByName(added))
+
+
+def test_streamed_index_and_tables_follow_each_micro_batch(spark, split_folder):
+    root = fresh_dir(spark, "test_index")
+    fold = sc.StreamFold(spark, f"{root}/state", *[read_table(spark, split_folder, t) for t in STATE_TABLES], index=True)
+    columns = ["term", "url", "score"]
+    seen = []
+
+    def then_read(batch, batch_id):
+        fold.fold(batch, batch_id)
+        # Another job reads the tables and postings between two micro-batches.
+        other = sc.StreamFold(spark, fold.root, *fold.start_state.values(), index=True)
+        pages = other.tables()[1].select("url")
+        assert pages.count() == pages.distinct().count()
+        assert other.postings().join(pages, "url", "left_anti").isEmpty()
+        seen.append(other.postings().count())
+        # A repeated micro-batch changes nothing.
+        fold.fold(batch.limit(1), batch_id)
+        assert other.postings().count() == seen[-1]
+
+    stream = sc.capture_stream(spark, f"{split_folder}/capture_log.parquet", 1)
+    build_search_index(fold.start_state["visited"]).write.parquet(f"{fold.root}/first_postings")
+    stream.writeStream.foreachBatch(then_read).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert len(seen) > 1
+    assert _rows(fold.postings(), columns) == _rows(_rebuilt_postings(spark, split_folder), columns)
+    assert _rows(stream_jobs.stream_search_index(spark, split_folder), columns) == _rows(fold.postings(), columns)
+
+
+def test_newer_failures_withdraw_pages_their_terms_and_links(spark):
+    empty = [spark.createDataFrame([], schema) for schema in (schemas.FRONTIER, schemas.VISITED, schemas.ERRORS)]
+    root = fresh_dir(spark, "test_withdrawn")
+    fold = sc.StreamFold(spark, f"{root}/state", *empty, index=True)
+    spark.createDataFrame([], schemas.POSTINGS).write.parquet(f"{fold.root}/first_postings")
+    page = b"<p>ciudad<a href='http://a.test/next'>x</a>"
+    # Made-up captures of one page: a success, an older error, a timeout, and a new text without links.
+    steps = [
+        ((200, page, None, 2), {"http://a.test/": "visited", "http://a.test/next": "frontier"}, {"ciudad"}),
+        ((500, b"", None, 1), {"http://a.test/": "visited", "http://a.test/next": "frontier"}, {"ciudad"}),
+        ((None, None, "timeout", 3), {"http://a.test/": "frontier"}, set()),
+        ((200, b"<p>playa", None, 4), {"http://a.test/": "visited"}, {"play"}),
+    ]
+    for number, ((status, body, failure, day), state, terms) in enumerate(steps):
+        row = ("http://a.test/", status, None, body, failure, None, dt.datetime(2026, 3, day))
+        fold.fold(spark.createDataFrame([row], schemas.RESPONSES), number)
+        assert {row.url: row.state for row in fold.output().collect()} == state
+        assert {row.term for row in fold.postings().collect()} - {"x"} == terms
