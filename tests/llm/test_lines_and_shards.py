@@ -67,3 +67,10 @@ def test_shards_of_no_rows_and_one_row(spark):
     schema = "doc_id long, text string"
     assert assign_shards(spark.createDataFrame([], schema), 4).count() == 0
     assert assign_shards(spark.createDataFrame([(1, "a")], schema), 4).first().slot == 0
+
+
+def test_long_documents_take_time_in_proportion_to_their_lines(spark):
+    lines = [f"line {i}" for i in range(60_000)]
+    docs = spark.createDataFrame([(i, "\n".join([f"own {i}", *lines, f"end {i}"]), f"site {i}") for i in range(5)], "doc_id long, text string, source string")
+    found = {row.doc_id: (row.n_removed, row.text) for row in remove_shared_lines(docs).collect()}
+    assert found == {0: (0, "\n".join(["own 0", *lines, "end 0"]))} | {i: (60_000, f"own {i}\nend {i}") for i in range(1, 5)}
