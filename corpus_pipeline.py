@@ -1,12 +1,12 @@
 """Clean a corpus in stages: languages, shared lines, near copies, benchmark questions, token ids.
 
 Each stage takes the rows that the one before kept, and is written before the next one reads it. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``. Further columns of it stay as they are, whatever their names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telarana.llm.byte_bpe import round_trip
@@ -19,29 +19,43 @@ from telarana.llm.ngram_join import join_similar
 from telarana.session import fresh_dir
 
 
+#: Columns that the stages read and change.
+OWN = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def set_aside(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with neutral names for further columns, and the columns that undo it."""
+    names = {name: name if name in OWN else f"further_{i}" for i, name in enumerate(docs.columns)}
+    return docs.select(*(docs[f"`{old}`"].alias(new) for old, new in names.items())), [F.col(new).alias(old) for old, new in names.items()]
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language, and name it. Those without letters go."""
+    docs, columns = set_aside(docs)
     model = train(sample_passages(docs))
     found = identify_languages(docs, model).filter(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    return found.withColumn("lang", F.col("lang_pred")).select(*columns)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out lines that many sources share. Documents that had no others go."""
+    docs, columns = set_aside(docs)
     cleaned = remove_shared_lines(docs).filter((F.col("n_removed") == 0) | has_words(F.col("text")))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near copies."""
+    docs, columns = set_aside(docs)
     classes = join_similar(docs.dropDuplicates(["doc_id", "text"]))
-    return classes.filter(F.col("class_id").eqNullSafe(F.col("doc_id"))).select(*docs.columns)
+    return classes.filter(F.col("class_id").eqNullSafe(F.col("doc_id"))).select(*columns)
 
 
 def without_questions(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark questions."""
+    docs, columns = set_aside(docs)
     found = find_questions(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.filter(F.size("items") == 0).select(*docs.columns)
+    return found.filter(F.size("items") == 0).select(*columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
