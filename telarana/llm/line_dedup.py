@@ -64,7 +64,8 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 5, site: str = "source
     )
     cleaned = rows.alias("r").join(removed.alias("x"), F.col("r.id").eqNullSafe(F.col("x.id")) & (F.col("r.text_key") == F.col("x.text_key")), "left")
     # The lines between removed ones are taken run by run, so long documents take time in proportion to their lines.
-    cut = cleaned.select("r.*", "removed", F.split("r.text", "\n").alias("lines")).withColumn("at", F.concat(F.array(F.lit(-1)), F.sort_array("removed"), F.array(F.size("lines"))))
+    lines = F.when(F.col("removed").isNotNull(), F.split("r.text", "\n"))
+    cut = cleaned.select("r.*", "removed", lines.alias("lines")).withColumn("at", F.concat(F.array(F.lit(-1)), F.sort_array("removed"), F.array(F.size("lines"))))
     runs = F.transform(F.sequence(F.lit(1), F.size("removed") + 1), lambda k: F.slice("lines", F.get("at", k - 1) + 2, F.get("at", k) - F.get("at", k - 1) - 1))
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(runs), "\n"))
     return cut.select(*restored, text.alias("text"), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
