@@ -1,11 +1,15 @@
 """Similarity join of documents on word n-grams, exact for any threshold, as classes of linked texts.
 
 All shingles are ordered by their hashes. Two similar texts must share shingles early in that order,
-so only a prefix of each text's shingles is looked up. The prefix is ``MATCHES`` - 1 longer than one
-shared shingle needs, which makes sure of ``MATCHES`` shared ones. In return each text leaves out of
-the lookup up to ``MATCHES`` - 1 shingles that many others have, which would cost the most
-candidates: at least one shared shingle is still looked up by both. Pairs are verified only if their
-prefixes share as many shingles as they must.
+so only a prefix of each text's shingles is looked up. The shortest prefix makes sure of one shared
+shingle, and each further shingle of one more. A text whose prefix holds shingles that many others
+have would cost many candidates. It gets a prefix longer by as many shingles, up to ``MATCHES`` - 1,
+and leaves as many common ones out of the lookup. Pairs are verified only if their prefixes share as
+many shingles as the shorter extension makes sure of.
+
+No link is lost by this. All texts rank common shingles alike and look up all others in their prefix.
+A text that could leave out all its common ones still shares another one with each similar text. Two
+texts that could not both look up the least common of those they share.
 
 Links matter only between texts that are not in one class yet. Two rounds look for one new partner
 per text and shingle, which joins large groups of near copies by few links. The last round takes all
@@ -25,11 +29,14 @@ from pyspark.sql import functions as F
 from telarana.llm.links import connected, distinct_texts, link_classes, linked_pairs, stored
 from telarana.llm.shingles import shingle_sets
 
-#: Shingles that the prefixes of similar texts share, if the texts have as many.
+#: The most shared shingles that the longest prefixes make sure of.
 MATCHES = 16
 
-#: A shingle found in the prefixes of more texts than this is left out where possible.
-COMMON = 4
+#: Counters that estimate how many texts have a shingle. Their number is fixed, and every task gets them all.
+COUNTERS = 1 << 16
+
+#: A shingle is common if its counter exceeds the usual one by more than this, and by more than chance explains.
+COMMON = 16
 
 #: The texts of a shingle that more texts than this have are compared by bands of similar size.
 BANDED = 64
@@ -43,6 +50,7 @@ FIRST_LOOKUPS = 4
 
 SKETCH_BITS = 512
 _PROFILE = pa.schema([("node", pa.int64()), ("n_shingles", pa.int64()), ("sketch", pa.binary()), ("prefix", pa.list_(pa.int64()))])
+_ADAPTED = _PROFILE.append(pa.field("matches", pa.int32())).append(pa.field("n_left_out", pa.int32()))
 
 
 def needed(n_shingles: Column | int, percent: int) -> Column | int:
@@ -53,7 +61,7 @@ def needed(n_shingles: Column | int, percent: int) -> Column | int:
 
 
 def profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per node the size of its shingle set, a parity sketch and the prefix.
+    """Per node the size of its shingle set, a parity sketch and the longest prefix.
 
     Bit k of the sketch is the parity of the number of shingles with hash k. Two sketches differ in
     no more bits than the sets differ in shingles.
@@ -72,19 +80,66 @@ def profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(profiled, "node long, n_shingles long, sketch binary, prefix array<long>")
 
 
-def lookups(profile: DataFrame, percent: int) -> DataFrame:
+def common_shingles(profile: DataFrame) -> np.ndarray:
+    """For each of ``COUNTERS`` hashes the number of shingles in all prefixes, or 0 where it is not above the usual."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            counts += np.bincount(_counter(batch["prefix"].flatten().to_numpy()), minlength=COUNTERS)
+        met = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(met.astype(np.int32)), pa.array(counts[met])], names=["counter", "texts"])
+
+    found = profile.select("prefix").mapInArrow(counted, "counter int, texts long").groupBy("counter").agg(F.sum("texts").alias("texts")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["texts"].to_numpy()
+    usual = np.median(counts)
+    return np.where(counts > usual + 4 * math.sqrt(usual) + COMMON, counts, 0)
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return shingles & (COUNTERS - 1)
+
+
+def adapted(profile: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
+    """``profile`` with each prefix as long as its ``common`` shingles require.
+
+    ``matches`` is the number of shingles that the prefix makes sure of. The last ``n_left_out``
+    shingles of the prefix are not looked up.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefixes, matches, left_out = [], [], []
+            bounds, shingles = batch["prefix"].offsets.to_numpy(), batch["prefix"].values.to_numpy()
+            for size, first, last in zip(batch["n_shingles"].to_numpy(), bounds[:-1], bounds[1:], strict=True):
+                longest = shingles[first:last]
+                least = needed(int(size), percent)
+                texts = common[_counter(longest)]
+                # With i more shingles, i common ones can be left out.
+                more = np.arange(min(MATCHES, least))
+                enough = np.cumsum(texts > 0)[size - least + more] <= more
+                extra = int(enough.argmax()) if enough.any() else len(more) - 1
+                prefix, texts = longest[: size - least + 1 + extra], texts[: size - least + 1 + extra]
+                prefixes.append(prefix[np.lexsort((prefix, texts))])
+                matches.append(extra + 1)
+                left_out.append(min(extra, np.count_nonzero(texts)))
+            columns = [pa.array(prefixes, pa.list_(pa.int64())), pa.array(matches, pa.int32()), pa.array(left_out, pa.int32())]
+            yield pa.RecordBatch.from_arrays([batch["node"], batch["n_shingles"], batch["sketch"], *columns], schema=_ADAPTED)
+
+    return profile.mapInArrow(cut, "node long, n_shingles long, sketch binary, prefix array<long>, matches int, n_left_out int")
+
+
+def lookups(profile: DataFrame) -> DataFrame:
     """Rows (shingle, node, texts): by which shingles of its prefix each text is looked up.
 
-    ``texts`` is the number of prefixes that hold the shingle. Shingles of one prefix find nothing.
+    ``texts`` is the number of texts looked up by the shingle. Shingles of one text find nothing.
     ``turn`` numbers the shingles of a text, those that most texts have first.
     """
-    rows = profile.select("node", "n_shingles", F.explode("prefix").alias("shingle"))
+    rows = profile.select("node", F.explode(F.slice("prefix", F.lit(1), F.size("prefix") - F.col("n_left_out"))).alias("shingle"))
     met = rows.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
     costly_first = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle")
-    spare = F.least(F.lit(MATCHES), needed(F.col("n_shingles"), percent)) - 1
-    ranked = rows.join(met, "shingle").withColumn("place", F.row_number().over(costly_first))
-    used = ranked.filter((F.col("texts") <= COMMON) | (F.col("place") > spare))
-    return used.select("shingle", "node", "texts", F.row_number().over(costly_first).alias("turn"))
+    return rows.join(met, "shingle").select("shingle", "node", "texts", F.row_number().over(costly_first).alias("turn"))
 
 
 def candidates(looked_up: DataFrame, profile: DataFrame, roots: DataFrame | None, percent: int, all_partners: bool) -> DataFrame:
@@ -161,12 +216,14 @@ def _similar(rows: pa.Table, percent: int, all_partners: bool) -> pa.RecordBatch
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
 
-def _matching(pairs: DataFrame, profile: DataFrame, percent: int) -> DataFrame:
+def _matching(pairs: DataFrame, profile: DataFrame) -> DataFrame:
     """Pairs whose prefixes share as many shingles as those of similar texts must."""
-    side = lambda name: profile.select(F.col("node").alias(name), F.col("prefix").alias(f"prefix_{name}"), F.col("n_shingles").alias(f"n_{name}"))
+    # Half of each hash is enough here. Shingles of a text that agree in it may hide each other, which counts in favour of the pair.
+    halves = F.transform("prefix", lambda shingle: F.shiftright(shingle, 16).bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
+    side = lambda name: profile.select(F.col("node").alias(name), halves.alias(f"prefix_{name}"), F.col("matches").alias(f"matches_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    least = F.least(F.lit(MATCHES), needed(F.greatest("n_a", "n_b"), percent))
-    return both.filter(F.size(F.array_intersect("prefix_a", "prefix_b")) >= least).select("a", "b")
+    hidden = F.size("prefix_a") - F.size(F.array_distinct("prefix_a"))
+    return both.filter(F.size(F.array_intersect("prefix_a", "prefix_b")) + hidden >= F.least("matches_a", "matches_b")).select("a", "b")
 
 
 def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -178,13 +235,14 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     Columns with these names are replaced, other columns stay.
     """
     texts = distinct_texts(docs)
-    profile = stored(profiles(texts, width, percent), "profiles", clustered=True)
-    looked_up = stored(lookups(profile, percent), "lookups")
+    longest = stored(profiles(texts, width, percent), "prefixes", clustered=True)
+    profile = stored(adapted(longest, common_shingles(longest), percent), "profiles", clustered=True)
+    looked_up = stored(lookups(profile), "lookups")
     links, roots = None, None
     for all_partners in (False, False, True):
         if links is not None:
             roots = connected(links)
-        pairs = _matching(candidates(looked_up, profile, roots, percent, all_partners), profile, percent)
+        pairs = _matching(candidates(looked_up, profile, roots, percent, all_partners), profile)
         new = stored(linked_pairs(pairs, texts, width, percent), "links")
         # Classes found so far go on as links to their roots.
         links = new if roots is None else roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(new)

@@ -71,6 +71,24 @@ def test_join_of_common_shingles_in_blocks(spark, monkeypatch):
     assert found == expected_classes(texts, 3, 90)
 
 
+@pytest.mark.parametrize(("matches", "common"), [(3, 0), (16, 2)])
+def test_join_of_short_and_long_prefixes(spark, monkeypatch, matches, common):
+    monkeypatch.setattr("telarana.llm.ngram_join.MATCHES", matches)
+    monkeypatch.setattr("telarana.llm.ngram_join.COMMON", common)
+    rng = random.Random(8)
+    # Texts of 1 to 45 words out of few different ones share many shingles. Some are rare, so prefixes differ in length.
+    texts = made_up_texts()[:100]
+    for size in range(1, 46):
+        base = [rng.choice("abcd") for _ in range(size)]
+        for _ in range(4):
+            copy = list(base)
+            copy[rng.randrange(size)] = rng.choice(["a", "b", f"own{rng.random()}"])
+            texts.append(" ".join(copy + ["end"] * rng.randrange(3)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: (row.n_shingles, row.class_id) for row in join_similar(docs, 3, 80).collect()}
+    assert found == expected_classes(texts, 3, 80)
+
+
 @pytest.mark.parametrize("run_links", [5, 1 << 18])
 def test_components_of_chains_and_stars(spark, monkeypatch, run_links):
     monkeypatch.setattr("telarana.llm.links.RUN_LINKS", run_links)
