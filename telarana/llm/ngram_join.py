@@ -1,15 +1,15 @@
 """Similarity join of documents on word n-grams, exact for any threshold, as classes of linked texts.
 
 All shingles are ordered by their hashes. Two similar texts must share shingles early in that order,
-so only a prefix of each text's shingles is looked up. The shortest prefix makes sure of one shared
-shingle, and each further shingle of one more. A text whose prefix holds shingles that many others
-have would cost many candidates. It gets a prefix longer by as many shingles, up to ``MATCHES`` - 1,
-and leaves as many common ones out of the lookup. Pairs are verified only if their prefixes share as
-many shingles as the shorter extension makes sure of.
+so only a prefix of each text's shingles is looked up. The shortest prefix makes sure of ``SHARED``
+shared shingles, and each further shingle of one more. A text whose prefix holds shingles that many
+others have would cost many candidates. It gets a prefix longer by as many shingles, up to ``MATCHES``
+in all, and leaves as many common ones out of the lookup. Pairs are verified only if they meet in
+``SHARED`` lookups and their prefixes share as many shingles as the shorter one makes sure of.
 
 No link is lost by this. All texts rank common shingles alike and look up all others in their prefix.
-A text that could leave out all its common ones still shares another one with each similar text. Two
-texts that could not both look up the least common of those they share.
+A text that could leave out all its common ones still shares ``SHARED`` others with each similar text.
+Two texts that could not both look up the least common of those they share.
 
 Links matter only between texts that are not in one class yet. Two rounds look for one new partner
 per text and shingle, which joins large groups of near copies by few links. The last round takes all
@@ -30,7 +30,10 @@ from telarana.llm.links import connected, distinct_texts, link_classes, linked_p
 from telarana.llm.shingles import shingle_sets
 
 #: The most shared shingles that the longest prefixes make sure of.
-MATCHES = 16
+MATCHES = 24
+
+#: Lookups in which two similar texts meet, if they have as many shingles in common.
+SHARED = 8
 
 #: Counters that estimate how many texts have a shingle. Their number is fixed, and every task gets them all.
 COUNTERS = 1 << 16
@@ -53,11 +56,9 @@ _PROFILE = pa.schema([("node", pa.int64()), ("n_shingles", pa.int64()), ("sketch
 _ADAPTED = _PROFILE.append(pa.field("matches", pa.int32())).append(pa.field("n_left_out", pa.int32()))
 
 
-def needed(n_shingles: Column | int, percent: int) -> Column | int:
+def needed(n_shingles: int | np.ndarray, percent: int) -> int | np.ndarray:
     """The least overlap of a set of this size with any similar set."""
-    if isinstance(n_shingles, int):
-        return (percent * n_shingles + 99) // 100
-    return F.floor((n_shingles * percent + 99) / 100)
+    return (percent * n_shingles + 99) // 100
 
 
 def profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -116,14 +117,14 @@ def adapted(profile: DataFrame, common: np.ndarray, percent: int) -> DataFrame:
                 longest = shingles[first:last]
                 least = needed(int(size), percent)
                 texts = common[_counter(longest)]
-                # With i more shingles, i common ones can be left out.
+                # With SHARED - 1 + i more shingles, i common ones can be left out.
                 more = np.arange(min(MATCHES, least))
-                enough = np.cumsum(texts > 0)[size - least + more] <= more
+                enough = np.cumsum(texts > 0)[size - least + more] <= more - (SHARED - 1)
                 extra = int(enough.argmax()) if enough.any() else len(more) - 1
                 prefix, texts = longest[: size - least + 1 + extra], texts[: size - least + 1 + extra]
                 prefixes.append(prefix[np.lexsort((prefix, texts))])
                 matches.append(extra + 1)
-                left_out.append(min(extra, np.count_nonzero(texts)))
+                left_out.append(min(max(extra - SHARED + 1, 0), np.count_nonzero(texts)))
             columns = [pa.array(prefixes, pa.list_(pa.int64())), pa.array(matches, pa.int32()), pa.array(left_out, pa.int32())]
             yield pa.RecordBatch.from_arrays([batch["node"], batch["n_shingles"], batch["sketch"], *columns], schema=_ADAPTED)
 
@@ -145,7 +146,8 @@ def lookups(profile: DataFrame) -> DataFrame:
 def candidates(looked_up: DataFrame, profile: DataFrame, roots: DataFrame | None, percent: int, all_partners: bool) -> DataFrame:
     """Pairs (a, b) that share a looked-up shingle, may be similar and are in different classes.
 
-    Unless ``all_partners``, each text gets one partner per shingle, for a few of its shingles.
+    Unless ``all_partners``, each text gets one partner per shingle, for a few of its shingles. With all
+    partners, the pairs must meet as often as similar texts do.
     """
     rows = looked_up if all_partners else looked_up.filter(F.col("turn") <= FIRST_LOOKUPS)
     if roots is None:
@@ -176,7 +178,10 @@ def candidates(looked_up: DataFrame, profile: DataFrame, roots: DataFrame | None
         if held:
             yield _similar(pa.Table.from_batches(held), percent, all_partners)
 
-    return grouped.repartition("group").sortWithinPartitions("group", "order").mapInArrow(met, "a long, b long").distinct()
+    pairs = grouped.repartition("group").sortWithinPartitions("group", "order").mapInArrow(met, "a long, b long, least int")
+    if not all_partners:
+        return pairs.select("a", "b").distinct()
+    return pairs.groupBy("a", "b", "least").count().filter("count >= least").select("a", "b")
 
 
 def _by_class(group: np.ndarray, root: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +196,7 @@ def _by_class(group: np.ndarray, root: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _similar(rows: pa.Table, percent: int, all_partners: bool) -> pa.RecordBatch:
     """Compare the rows of each group, all groups at once, with the rows of later classes: the first one, the second one and so on."""
-    found = [np.zeros((0, 2), np.int64)]
+    found, least = [np.zeros((0, 2), np.int64)], [np.zeros(0, np.int64)]
     if len(rows):
         group = rows["group"].to_numpy()
         order, class_end = _by_class(group, rows["root"].to_numpy())
@@ -211,9 +216,11 @@ def _similar(rows: pa.Table, percent: int, all_partners: bool) -> pa.RecordBatch
                 # One link joins the whole class.
                 pairs, at = pairs[np.unique(pairs[:, 1], return_index=True)[1]], at[~near]
             found.append(node[pairs])
+            least.append(np.minimum(SHARED, needed(size[pairs].min(axis=1), percent)))
             step += 1
     pairs = np.sort(np.concatenate(found), axis=1)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+    columns = [pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(np.concatenate(least).astype(np.int32))]
+    return pa.RecordBatch.from_arrays(columns, names=["a", "b", "least"])
 
 
 def _matching(pairs: DataFrame, profile: DataFrame) -> DataFrame:

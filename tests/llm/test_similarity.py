@@ -71,8 +71,9 @@ def test_join_of_common_shingles_in_blocks(spark, monkeypatch):
     assert found == expected_classes(texts, 3, 90)
 
 
-@pytest.mark.parametrize(("matches", "common"), [(3, 0), (16, 2)])
-def test_join_of_short_and_long_prefixes(spark, monkeypatch, matches, common):
+@pytest.mark.parametrize(("matches", "shared", "common"), [(3, 1, 0), (6, 3, 0), (24, 8, 2)])
+def test_join_of_short_and_long_prefixes(spark, monkeypatch, matches, shared, common):
+    monkeypatch.setattr("telarana.llm.ngram_join.SHARED", shared)
     monkeypatch.setattr("telarana.llm.ngram_join.MATCHES", matches)
     monkeypatch.setattr("telarana.llm.ngram_join.COMMON", common)
     rng = random.Random(8)
