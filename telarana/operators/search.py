@@ -53,7 +53,7 @@ def query_terms(requests: DataFrame) -> DataFrame:
     )
 
 
-def _query_keys(requests: DataFrame) -> DataFrame:
+def query_keys(requests: DataFrame) -> DataFrame:
     """``(query_id, key)`` where ``key`` is the sorted distinct term set."""
     return requests.select("query_id", F.array_sort(F.array_distinct(analyse(F.col("query")))).alias("key"))
 
@@ -72,17 +72,21 @@ def _key_scores(keys: DataFrame, postings: DataFrame) -> DataFrame:
     )
 
 
+def best_pages(keys: DataFrame, postings: DataFrame, k: int) -> DataFrame:
+    """``(key, url, score, rank)``: the ``k`` best pages per distinct term set, by score descending then URL."""
+    w = Window.partitionBy("key").orderBy(F.col("score").desc(), F.col("url"))
+    return _key_scores(keys, postings).withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+
+
 def search_top_k(requests: DataFrame, postings: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best pages per query id, by score descending then URL."""
-    keys = _query_keys(requests)
-    w = Window.partitionBy("key").orderBy(F.col("score").desc(), F.col("url"))
-    best = _key_scores(keys, postings).withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return keys.where(F.size("key") > 0).join(best, "key").select("query_id", "rank", "url", "score")
+    keys = query_keys(requests)
+    return keys.where(F.size("key") > 0).join(best_pages(keys, postings, k), "key").select("query_id", "rank", "url", "score")
 
 
 def search_hit_counts(requests: DataFrame, postings: DataFrame) -> DataFrame:
     """Per query id: distinct terms, matching pages and the best page score."""
-    keys = _query_keys(requests)
+    keys = query_keys(requests)
     per_key = _key_scores(keys, postings).groupBy("key").agg(
         F.count(F.lit(1)).alias("hits"), F.max("score").alias("best_score")
     )

@@ -19,11 +19,12 @@ from telarana import schemas
 from telarana.functions.html import parse_html
 from telarana.functions.urls import url_is_root
 from telarana.operators import captures as cap
-from telarana.operators import extract, frontier, link_rank, reports, search
+from telarana.operators import extract, frontier, link_rank, reports, search, snippets, versions
 from telarana.plans import crawl as crawls
 from telarana.plans import state
 from telarana.plans.campaign import run_campaign, write_stats
 from telarana.plans.index import BucketedTables, indexed_recorded_fetcher
+from telarana.plans.merge import merge_states, state_records
 from telarana.plans.refresh import refresh_pages
 from telarana.plans.state import CrawlStore, crawl_output
 from telarana.session import fresh_dir
@@ -119,6 +120,11 @@ def extract_capture_pages(spark, folder):
     return spark.read.schema(schemas.VISITED).parquet(f"{out}/visited")
 
 
+def page_versions(spark, folder):
+    """Every version of each captured page, with the time it was current."""
+    return versions.page_versions(_t(spark, folder, "capture_log"), fresh_dir(spark, "page_versions"))
+
+
 # --------------------------------------------------------------- frontier
 
 
@@ -347,6 +353,12 @@ def search_top_k(spark, folder, k: int = 10):
     return search.search_top_k(requests, _asked_postings(spark, folder, requests), k)
 
 
+def search_snippets(spark, folder, k: int = 10, words: int = 30):
+    """The best pages per query, each with its title and the passage that fits the query best."""
+    requests = _t(spark, folder, "search_requests")
+    return snippets.search_snippets(requests, _asked_postings(spark, folder, requests), _t(spark, folder, "visited_pages"), k, words)
+
+
 def search_hit_counts(spark, folder):
     requests = _t(spark, folder, "search_requests")
     return search.search_hit_counts(requests, _asked_postings(spark, folder, requests))
@@ -506,19 +518,33 @@ def _with_source(store: CrawlStore, table: str, columns: list[str]) -> DataFrame
     return base.unionByName(added.select(*columns, F.lit("new").alias("source")))
 
 
+def _crawl_seeds(spark, folder, root: str) -> CrawlStore:
+    """A new store at ``root``, filled by a recursive crawl from the seed file."""
+    store = crawls.initialize_crawl(spark, read_seed_lines(spark, table_path(folder, "seed_list")), root, run="seeds")
+    settings = crawls.CrawlSettings(mode="normal", limit=None, max_depth=1, budget=None, all_links=False, recursive=True)
+    _recorded_crawl(store, _t(spark, folder, "capture_log"), lambda fetch: crawls.crawl(store, fetch, settings, run="crawl"))
+    return store
+
+
 def seed_to_index(spark, folder, state_dir: str | None = None):
     """Seed file -> fresh recursive crawl over recorded captures -> postings.
 
     A restart with the same ``state_dir`` continues after a stop.
     """
     root = state_dir or fresh_dir(spark, "seed_to_index")
-    store = crawls.initialize_crawl(spark, read_seed_lines(spark, table_path(folder, "seed_list")), f"{root}/state", run="seeds")
-    settings = crawls.CrawlSettings(mode="normal", limit=None, max_depth=1, budget=None, all_links=False, recursive=True)
-    _recorded_crawl(store, _t(spark, folder, "capture_log"), lambda fetch: crawls.crawl(store, fetch, settings, run="crawl"))
+    store = _crawl_seeds(spark, folder, f"{root}/state")
     search.build_search_index(store.read("visited")).write.mode("overwrite").parquet(f"{root}/postings")
     return spark.read.schema(schemas.POSTINGS).parquet(f"{root}/postings")
 
 
+def merge_crawl_stores(spark, folder):
+    """Merge the stored crawl with a new one from the seed file. Both stay as they are."""
+    root = fresh_dir(spark, "merge_crawl_stores")
+    seeded = _crawl_seeds(spark, folder, f"{root}/seeded")
+    merged = merge_states(CrawlStore(spark, f"{root}/merged"), [_state(spark, folder), seeded.state()])
+    return state_records(merged).select("url", "state", "depth", "title", "errorType", "lastVisited")
+
+
 def seed_reachability(spark, folder, max_hops: int = 3, all_links: bool = False):
     """Breadth-first hop distance from the seeds over the recorded link graph.
 
