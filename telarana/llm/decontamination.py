@@ -20,9 +20,13 @@ from telarana.llm.columns import hidden
 from telarana.llm.links import stored
 from telarana.llm.shingles import shingle_hashes, text_slices
 
-#: Words per window. A shorter question is one window, and is found only where a document has no more words.
+#: Words per window.
 WIDTH = 8
 
+#: Shorter questions than a window, but of so many words or more, are also found among other words, with their own
+#: values only. Still shorter ones are everyday phrases, and are found where a document has no other words.
+SHORTEST = 4
+
 #: The part of a question's windows that a document must hold.
 SHARE = 0.5
 
@@ -69,31 +73,55 @@ def _slots(words: list[str], originals: list[str]) -> list[str | None]:
     return values[::-1]
 
 
-def windows(texts: DataFrame, key: str, known: np.ndarray | None = None) -> DataFrame:
-    """Rows (key, window, at, slots) for all windows of ``text``, or those whose hash may be ``known``."""
+def windows(texts: DataFrame, key: str, filters: dict[int, np.ndarray | None]) -> DataFrame:
+    """Rows (key, width, window, at, slots) for the windows of ``text``.
+
+    ``filters`` has the widths, in words, each with the bits of the hashes wanted, or None for all.
+    """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
             for part in text_slices(batch["template"]):
-                hashes, counts = shingle_hashes(part, WIDTH)
-                place = (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
-                kept = np.arange(len(hashes)) if known is None else np.flatnonzero(known[place >> 3] >> (place & 7) & 1)
-                ends = np.cumsum(counts)
-                owner = np.searchsorted(ends, kept, side="right")
-                slots, last, values = [], None, []
-                for at, text in zip(kept, owner, strict=True):
-                    if text != last:
-                        last, values = text, _slots(_words(part[text].as_py()), _words(batch["text"][first + text].as_py() or ""))
-                    start = at - ends[text] + counts[text]
-                    slots.append([value for value in values[start : start + WIDTH] if value is not None])
-                places = pa.array(kept - ends[owner] + counts[owner])
-                columns = [batch[key].take(pa.array(first + owner)), pa.array(hashes[kept].view(np.int64)), places, pa.array(slots, pa.list_(pa.string()))]
-                yield pa.RecordBatch.from_arrays(columns, names=[key, "window", "at", "slots"])
+                for width, known in filters.items():
+                    hashes, counts = shingle_hashes(part, width)
+                    place = (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
+                    kept = np.arange(len(hashes)) if known is None else np.flatnonzero(known[place >> 3] >> (place & 7) & 1)
+                    ends = np.cumsum(counts)
+                    owner = np.searchsorted(ends, kept, side="right")
+                    slots, last, values = [], None, []
+                    for at, text in zip(kept, owner, strict=True):
+                        if text != last:
+                            last, values = text, _slots(_words(part[text].as_py()), _words(batch["text"][first + text].as_py() or ""))
+                        start = at - ends[text] + counts[text]
+                        slots.append([value for value in values[start : start + width] if value is not None])
+                    places = pa.array(kept - ends[owner] + counts[owner])
+                    widths = pa.array(np.full(len(kept), width, np.int32))
+                    columns = [batch[key].take(pa.array(first + owner)), widths, pa.array(hashes[kept].view(np.int64)), places, pa.array(slots, pa.list_(pa.string()))]
+                    yield pa.RecordBatch.from_arrays(columns, names=[key, "width", "window", "at", "slots"])
                 first += len(part)
 
     rows = texts.select(key, "text", template(F.col("text")).alias("template"))
-    return rows.mapInArrow(found, f"{key} long, window long, at long, slots array<string>")
+    return rows.mapInArrow(found, f"{key} long, width int, window long, at long, slots array<string>")
+
+
+def _questions(benchmark: DataFrame) -> DataFrame:
+    """The windows of all questions. Those of fewer words than a window have one more, of their own width."""
+    items = benchmark.filter("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
+    length = F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)))
+    asked = windows(items, "item_id", {WIDTH: None})
+    for width in range(SHORTEST, WIDTH):
+        asked = asked.unionByName(windows(items.filter(length == width), "item_id", {width: None}))
+    return asked.distinct()
+
+
+def _filters(asked: DataFrame) -> dict[int, np.ndarray | None]:
+    """For each width of the questions' windows the bits of their hashes."""
+    filters = {WIDTH: np.zeros(FILTER_BITS // 8, np.uint8)}
+    # At most one row per width and bit of the filter.
+    for row in asked.select("width", F.col("window").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit")).distinct().toLocalIterator():
+        filters.setdefault(row.width, np.zeros(FILTER_BITS // 8, np.uint8))[row.bit >> 3] |= 1 << (row.bit & 7)
+    return filters
 
 
 def _words(text: str) -> list[str]:
@@ -130,23 +158,28 @@ def _occurrences(aligned: DataFrame, share: float) -> DataFrame:
 def find_questions(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """``docs`` (text, ...) with ``items``, the ids of the ``benchmark`` items (item_id, text) found in the text.
 
-    An item is found if the text holds ``share`` or more of its windows. Texts and items without
-    words match nothing. Items without an id are left out, and items that share an id count as one
+    An item is found if the text holds ``share`` or more of its windows. One of fewer than ``WIDTH`` words
+    is found as a whole, among other words only with its own values. Texts and items without words match
+    nothing. Items without an id are left out, and items that share an id count as one
     question with all their windows. A column ``items`` is replaced.
     """
-    asked = stored(windows(benchmark.filter("item_id is not null").select(F.col("item_id").cast("long").alias("item_id"), "text"), "item_id").distinct(), "questions")
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    # At most one row per bit of the filter.
-    for row in asked.select(F.col("window").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit")).distinct().toLocalIterator():
-        bits[row.bit >> 3] |= 1 << (row.bit & 7)
+    asked = stored(_questions(benchmark), "questions")
+    filters = _filters(asked)
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
-    question = asked.select("item_id", "window", F.col("at").alias("asked_at"), F.col("slots").alias("asked"))
-    met = windows(texts, "text_key", bits).distinct().join(question, "window")
-    aligned = met.groupBy("text_key", "item_id", (F.col("at") - F.col("asked_at")).alias("shift")).agg(
+    question = asked.select("item_id", "width", "window", F.col("at").alias("asked_at"), F.col("slots").alias("asked"))
+    met = windows(texts, "text_key", filters).distinct().join(question, ["width", "window"])
+    if len(filters) > 1:
+        # Short questions are looked up in the same windows, which are then read twice.
+        met = stored(met, "met")
+    aligned = met.filter(F.col("width") == WIDTH).groupBy("text_key", "item_id", (F.col("at") - F.col("asked_at")).alias("shift")).agg(
         F.collect_set("window").alias("held"), F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("asked", "slots")))).alias("pairs")
     )
-    sizes = asked.groupBy("item_id").agg(F.count_distinct("window").alias("size"))
+    sizes = asked.filter(F.col("width") == WIDTH).groupBy("item_id").agg(F.count_distinct("window").alias("size"))
     leaks = _occurrences(aligned.filter(_one_to_one(F.col("pairs"))).join(sizes, "item_id"), share)
+    if len(filters) > 1:
+        # Items that share an id with longer ones are judged with these.
+        single = met.filter((F.col("width") < WIDTH) & (F.col("asked") == F.col("slots"))).join(sizes.filter("size = 1"), "item_id")
+        leaks = leaks.unionByName(single.select("text_key", "item_id"))
     per_text = stored(leaks.groupBy("text_key").agg(F.sort_array(F.collect_set("item_id")).alias("items")), "leaks")
     carried, restored = hidden(docs, "items")
     rows = docs.select(*carried, F.xxhash64("text").alias("text_key")).join(per_text, "text_key", "left")

@@ -51,6 +51,24 @@ def test_questions_with_words_added_or_left_out(spark):
     assert {row.doc_id: row["items"] for row in found} == {i: items for i, (_, items) in rows.items()}
 
 
+def test_short_questions(spark):
+    short, shorter = "How many legs have 3 spiders?", "Who was it?"
+    rows = {
+        1: (short, [1]),
+        2: (f"Some words before. {short.lower()} And {'some after. ' * 5}", [1]),
+        3: (short.replace("3", "4"), [1]),
+        4: (f"Some words before. {short.replace('3', '4')} And some after.", []),
+        5: (f"Some words before. {shorter} And some after.", []),
+        6: (shorter, [2]),
+        7: ("How many legs have 3", []),
+        8: (f"{QUESTION} {short}", [1, 3]),
+    }
+    docs = spark.createDataFrame([(i, row[0]) for i, row in rows.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, short), (2, shorter), (3, QUESTION), (3, "Nothing of the sort")], "item_id long, text string")
+    found = find_questions(docs, benchmark).collect()
+    assert {row.doc_id: row["items"] for row in found} == {i: items for i, (_, items) in rows.items()}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
