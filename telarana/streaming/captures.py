@@ -7,7 +7,8 @@ declared schema.  Results never depend on micro-batch sizes or arrival order:
   store: exact replays are dropped by ``dropDuplicates`` on the capture
   identity (the body enters as a SHA-256 digest), then an aggregation runs in
   update mode.  Keys never expire, so no watermark is set.
-* ``discovered_link_stream`` aggregates (link, page) pairs with ``min``, which
+* ``discovered_link_stream`` keeps no state: each micro-batch stores the
+  earliest time of its (link, page) pairs, and readers take the minimum, which
   is insensitive to replays and order.
 * ``crawl_stream`` folds captures into crawl state (see ``streaming.fold``); it
   keeps its state in tables rather than the state store, because the state is
@@ -118,23 +119,30 @@ def outcome_count_stream(stream: DataFrame, root: str, checkpoint: str, once: bo
 
 
 def discovered_link_stream(stream: DataFrame, root: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Upsert ``(url, page, first_seen)``: when each link was first seen on
-    each page, over every successful capture."""
-    pairs = (
+    """Store ``(url, page, first_seen)``: when each link was first seen on each
+    page, over every successful capture.
+
+    Each micro-batch writes the earliest times among its own captures and keeps
+    no state, so its cost does not grow with the links found before."""
+    pages = (
         classify(stream)
         .where(F.col("outcome") == "success")
         .select(F.col("url").alias("page"), "fetchedAt", parse_html(F.col("text")).alias("parsed"))
     )
-    pairs = (
-        explode_items(pairs, ["page", "fetchedAt"], F.col("parsed.links"), "url")
-        .groupBy("url", "page")
-        .agg(F.min("fetchedAt").alias("first_seen"))
-    )
-    return _start(pairs, root, checkpoint, once)
+    links = explode_items(pages, ["page", "fetchedAt"], F.col("parsed.links"), "url")
+    sink = _upsert_sink(root)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sink(batch.groupBy("url", "page").agg(F.min("fetchedAt").alias("first_seen")), batch_id)
+
+    writer = links.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if once else writer
+    return writer.start()
 
 
 def discovered_links(spark: SparkSession, root: str) -> DataFrame:
-    pairs = read_upserted(spark, root, ["url", "page"])
+    """When each link was first seen, and on how many pages, over all micro-batches."""
+    pairs = spark.read.parquet(root).groupBy("url", "page").agg(F.min("first_seen").alias("first_seen"))
     return pairs.groupBy("url").agg(F.min("first_seen").alias("first_seen"), F.count(F.lit(1)).alias("pages"))
 
 

@@ -79,6 +79,22 @@ def test_discovered_link_stream_equals_batch(spark, split_folder):
     assert _rows(got, ["url", "first_seen", "pages"]) == _rows(want, ["url", "first_seen", "pages"])
 
 
+def test_discovered_links_resume_without_state(spark):
+    root = fresh_dir(spark, "test_links")
+    # Made-up captures: the second file holds an earlier sight of a link, and a replay.
+    page = b"<a href='http://b.test/'>b</a>"
+    files = [[("http://a.test/", 3), ("http://c.test/", 4)], [("http://a.test/", 2), ("http://a.test/", 3)]]
+    for number, rows in enumerate(files):
+        captures = [(url, 200, None, page, None, None, dt.datetime(2026, 3, day)) for url, day in rows]
+        spark.createDataFrame(captures, schemas.RESPONSES).coalesce(1).write.parquet(f"{root}/in/part{number}")
+        query = sc.discovered_link_stream(sc.capture_stream(spark, f"{root}/in/*"), f"{root}/pairs", f"{root}/checkpoint")
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"] == [] and query.lastProgress["numInputRows"] == 2
+    got = sc.discovered_links(spark, f"{root}/pairs")
+    first = F.date_format("first_seen", "yyyy-MM-dd").alias("day")
+    assert [tuple(r) for r in got.select("url", first, "pages").collect()] == [("http://b.test/", "2026-03-02", 2)]
+
+
 def _fold(spark, folder, root):
     return sc.StreamFold(spark, f"{root}/state", *[read_table(spark, folder, t) for t in STATE_TABLES])
 
