@@ -104,7 +104,8 @@ def initialize_crawl(spark: SparkSession, lines: DataFrame, root: str, run: str
     store = CrawlStore(spark, root)
     done, _ = store.levels_of(run)
     if done:
-        if (store.first_batch() or -1) < done[-1]:
+        first = store.first_batch()
+        if first is None or first < done[-1]:
             store.start_from(done[-1])
         return store
     batch = store.next_batch() if any(b >= 0 for b in store.committed()) else -1
@@ -357,8 +358,8 @@ def crawl(
     else:
         run_start = batch
         level = 0
-        selection = _select(store, batch, settings)
-    tables = BucketedTables(store.spark, f"{store.root}/_index/run={run_start}-{uuid.uuid4().hex[:8]}") if settings.recursive else None
+        selection = store.write_selection(_select(store, batch, settings), batch)
+    tables =BucketedTables(store.spark, f"{store.root}/_index/run={run_start}-{uuid.uuid4().hex[:8]}") if settings.recursive else None
     known = None
     try:
         while selection is not None and not selection.isEmpty():

@@ -52,6 +52,16 @@ class CrawlStore:
     def batch_dir(self, table: str, batch: int) -> str:
         return f"{self.root}/{table}/batch={batch}"
 
+    # -- selections --------------------------------------------------------
+    def write_selection(self, urls: DataFrame, batch: int) -> DataFrame:
+        """Write the ``(url, depth)`` that batch ``batch`` will fetch, and read them back.
+
+        The state is then searched for them once, and Spark knows the size of
+        what it joins with captures: a small selection filters their scan."""
+        path = self.batch_dir("_selection", batch)
+        urls.select("url", F.col("depth").cast("int").alias("depth")).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema("url string, depth int").parquet(path)
+
     # -- reading ----------------------------------------------------------
     def _base(self, table: str) -> DataFrame | None:
         base = self.base.get(table)

@@ -183,6 +183,19 @@ def test_replaying_a_level_changes_nothing(spark):
     assert visited.count() == visited.select("url").distinct().count()
 
 
+def test_selection_is_stored_before_it_is_fetched(spark):
+    _, captures = _site()
+    answer = crawls.recorded_fetcher(spark.createDataFrame(captures, schemas.RESPONSES))
+    read = []
+
+    def fetch(selection):
+        read.extend(selection.inputFiles())
+        return answer(selection)
+
+    _run(spark, CASES[0], fetch=fetch)
+    assert read and all("/_selection/batch=0/" in name for name in read)
+
+
 def test_stats_totals_equal_sum_over_origins(spark):
     store, run, _, _ = _run(spark, CASES[0])
     rows = crawls.crawl_stats(store, run).collect()
