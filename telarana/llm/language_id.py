@@ -180,6 +180,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         best, scores = model.predict(texts)
         return pa.StructArray.from_arrays([pa.array(model.languages, pa.string()).take(pa.array(best)), pa.array(scores)], ["lang", "score"])
 
+    # Or else a later filter on the language would be pushed below, with a second run of the network.
+    predicted = predicted.asNondeterministic()
     carried, restored = hidden(docs, "lang_pred", "score")
     known = has_letter(F.col("text")) & F.lit(bool(model.languages))
     found = docs.select(*carried, known.alias("known"), (predicted("text") if model.languages else F.lit(None).cast("struct<lang: string, score: double>")).alias("found"))
