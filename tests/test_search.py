@@ -53,3 +53,25 @@ def test_query_terms_positions(spark):
     requests = spark.createDataFrame([(7, "Casa perro casas gato")], "query_id bigint, query string")
     got = [(r.position, r.term) for r in search.query_terms(requests).orderBy("position").collect()]
     assert got == [(1, "cas"), (2, "perr"), (4, "gat")]
+
+
+def test_only_the_best_pages_of_each_block_leave_it(spark, monkeypatch):
+    # Made-up pages and search queries for the test: each page matches most queries.
+    monkeypatch.setattr(search, "BLOCK_PAGES", 40)
+    monkeypatch.setattr(search, "BLOCK_KEYS", 7)
+    words = [f"palabr{i}" for i in range(12)]
+    scores = {f"http://a.test/{i % 10}/{i}": {word: 1 + i * j % 5 for j, word in enumerate(words) if i * j % 3 < 2} for i in range(200)}
+    postings = spark.createDataFrame([(word, url, score) for url, held in scores.items() for word, score in held.items()], schemas.POSTINGS)
+    queries = {i: {words[i % 12], words[i * 5 % 12], words[i * 7 % 11]} for i in range(30)}
+    requests = spark.createDataFrame([(i, " ".join(sorted(query))) for i, query in queries.items()], schemas.SEARCH_REQUESTS)
+    want_top, want_hits = set(), {}
+    for i, query in queries.items():
+        totals = {url: sum(score for word, score in held.items() if word in query) for url, held in scores.items()}
+        found = sorted((-total, url) for url, total in totals.items() if total)
+        want_top |= {(i, rank, url, -total) for rank, (total, url) in enumerate(found[:3], 1)}
+        want_hits[i] = (len(query), len(found), -found[0][0])
+    assert {tuple(row) for row in search.search_top_k(requests, postings, 3).collect()} == want_top
+    assert {row.query_id: tuple(row)[1:] for row in search.search_hit_counts(requests, postings).collect()} == want_hits
+    blocks = search._matches(search.query_keys(requests), postings, 3).collect()
+    assert max(len(row.best) for row in blocks) == 3
+    assert sum(row.hits for row in blocks) > 10 * sum(len(row.best) for row in blocks) / 3
