@@ -136,25 +136,11 @@ def search_top_k(requests: DataFrame, postings: DataFrame, k: int = 10) -> DataF
     return keys.where(F.size("key") > 0).join(best_pages(keys, postings, k), "key").select("query_id", "rank", "url", "score")
 
 
-def _key_scores(keys: DataFrame, postings: DataFrame) -> DataFrame:
-    """Score of every matching page per distinct term set.
-
-    Identical queries under many ids are scored once: the join with postings
-    and the aggregation run per distinct key, not per id.
-    """
-    key_terms = keys.select("key").distinct().select("key", F.explode("key").alias("term"))
-    return (
-        key_terms.join(postings, "term")
-        .groupBy("key", "url")
-        .agg(F.sum("score").cast("long").alias("score"))
-    )
-
-
 def search_hit_counts(requests: DataFrame, postings: DataFrame) -> DataFrame:
     """Per query id: distinct terms, matching pages and the best page score."""
     keys = query_keys(requests)
-    per_key = _key_scores(keys, postings).groupBy("key").agg(
-        F.count(F.lit(1)).alias("hits"), F.max("score").alias("best_score")
+    per_key = _matches(keys, postings, 1).groupBy("key").agg(
+        F.sum("hits").alias("hits"), F.max(F.col("best")[0]["score"]).alias("best_score")
     )
     return keys.join(per_key, "key", "left").select(
         "query_id",
