@@ -18,11 +18,13 @@ def _passages(asked: DataFrame, pages: DataFrame, length: int) -> DataFrame:
     """``(key, url, start)``: where the first passage with the most distinct terms of ``key`` starts.
 
     A passage can only be the first of its kind if its last word holds a term, or if it opens the page.
-    So one passage per such word is looked at, not one per word.
+    So one passage per such word is looked at, not one per word. Each page carries the terms asked of it,
+    so that its other words are dropped where they are read.
     """
-    words = pages.select("url", F.posexplode("words").alias("at", "word"))
-    terms = words.select("url", "at", F.explode(F.array_distinct(analyse(F.col("word")))).alias("term"))
-    hits = asked.select("key", "url", F.explode("key").alias("term")).join(terms, ["url", "term"])
+    wanted = asked.select("key", "url", F.explode("key").alias("term"))
+    words = pages.join(wanted.groupBy("url").agg(F.collect_set("term").alias("wanted")), "url").select("url", "wanted", F.posexplode("words").alias("at", "word"))
+    terms = words.select("url", "at", F.explode(F.array_intersect(analyse(F.col("word")), "wanted")).alias("term"))
+    hits = wanted.join(terms, ["url", "term"])
     ending = Window.partitionBy("key", "url").orderBy("at").rangeBetween(1 - length, 0)
     passages = hits.select("key", "url", F.greatest(F.col("at") - length + 2, F.lit(1)).alias("start"), F.size(F.collect_set("term").over(ending)).alias("n"))
     return passages.groupBy("key", "url").agg(F.min_by("start", F.struct(-F.col("n"), "start")).alias("start"))

@@ -7,7 +7,7 @@ import regex
 from telarana import schemas
 from telarana.functions.analysis import spanish_stop_words
 from telarana.operators.search import build_search_index, search_top_k
-from telarana.operators.snippets import search_snippets
+from telarana.operators.snippets import _passages, search_snippets
 from telarana.plans import jobs
 from telarana.sources.tables import read_table
 from tests.test_search_tables import analyse
@@ -52,3 +52,12 @@ def test_short_passages_of_made_up_pages(spark):
     check(spark, requests, visited, search_top_k(requests, postings, 50), got, 4)
     by_query = {i: {row[2:] for row in got.where(f"query_id = {i}").select("query_id", "rank", "url", "snippet").collect()} for i in (0, 1)}
     assert by_query[0] == by_query[1] and ("http://a.test/none", "") in by_query[0]
+
+
+def test_words_that_no_query_asks_for_are_dropped_before_the_join(spark):
+    # Made-up texts for the test.
+    pages = spark.createDataFrame([("http://a.test/", ["sol", "mar"] * 50 + ["ciudad"])], "url string, words array<string>")
+    asked = spark.createDataFrame([(["ciudad"], "http://a.test/")], "key array<string>, url string")
+    assert [row.start for row in _passages(asked, pages, 30).collect()] == [72]
+    plan = _passages(asked, pages, 30)._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_intersect" in plan
