@@ -2,10 +2,12 @@
 
 import time
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from telarana.functions import html
 from telarana.functions.html import parse_page
 from telarana.operators import extract
 
@@ -130,3 +132,11 @@ def test_long_pages_take_time_in_proportion_to_their_length():
         assert parse_page(page + "</div>" * (200_000 if element == "<div>" else 0)) is not None
         # Seconds here, against hours when each end tag searches all open elements.
         assert time.process_time() - start < 30
+
+
+def test_pages_are_handed_back_a_few_at_a_time():
+    # Made-up pages for the test.
+    pages = [f"<title>{i}</title>" for i in range(1000)] + [None]
+    batches = list(html.parse_batches(iter([pa.array(pages), pa.array([], pa.string())])))
+    assert max(map(len, batches)) <= html.PAGES_AT_A_TIME
+    assert [page and page["title"] for batch in batches for page in batch.to_pylist()] == [*map(str, range(1000)), None]
