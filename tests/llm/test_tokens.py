@@ -7,10 +7,12 @@ import base64
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+from telarana.llm import vocabularies
 from telarana.llm.byte_bpe import BpeFile, ByteBpe, decode_ids, encode_text
 from telarana.llm.jobs import SPLIT_PATTERN, byte_vocabulary
 from telarana.llm.token_counts import count_tokens
@@ -118,3 +120,13 @@ def test_learnt_vocabularies_match_merging():
         for _ in range(100):
             piece = "".join(rng.choices("abc", k=rng.randrange(1, 40)))
             assert own.encode_piece(piece) == library.encode_ordinary(piece)
+
+
+def test_new_words_are_encoded_a_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(vocabularies, "ENCODED_WORDS", 10)
+    encoder, sizes = vocabularies.Encoder(TokenizerFile.read(WORD_BPE, by_word=True)), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda words: sizes.append(len(words)) or encode(words))
+    text = " ".join(f"palabra{i}" for i in range(95))
+    assert encoder.encode(pa.array([text, None, text])).to_pylist() == [library_ids(text), [], library_ids(text)]
+    assert max(sizes) == 10
