@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telarana.llm.columns import hidden
+from telarana.llm.links import stored
 from telarana.session import ensure_checkpoint_dir
 
 #: Estimates within this part of the threshold are replaced by exact counts. Sketches of 2^12
@@ -36,11 +37,13 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 5, site: str = "source
     carried, restored = hidden(docs, "text", "n_removed")
     rows = docs.select(*carried, "text", F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"))
     is_passage = F.col("line").rlike(rf"^(?:\S++\s++){{{PASSAGE_WORDS}}}\S")
-    lines = (
+    # Lines are read three times below, and cutting and hashing the texts costs far more than reading this table.
+    lines = stored(
         docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.col(site).cast("string").alias("site"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
         .withColumn("line", F.regexp_replace("line", r"^\s+|\s+$", ""))
         .filter("line != ''")
-        .select(F.col("doc_id").alias("id"), "text_key", "site", "at", F.unhex(F.md5("line")).alias("line_hash"), is_passage.alias("is_passage"))
+        .select(F.col("doc_id").alias("id"), "text_key", "site", "at", F.unhex(F.md5("line")).alias("line_hash"), is_passage.alias("is_passage")),
+        "lines",
     )
     place = F.struct(F.col("id").isNull().alias("no_id"), "id", "at")
     spread = lines.groupBy("line_hash").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", 12)).alias("sites"), F.min(place).alias("first"), F.first("is_passage").alias("is_passage"))

@@ -42,6 +42,13 @@ def test_shared_lines_of_no_rows(spark):
     assert remove_shared_lines(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
 
 
+def test_texts_are_cut_into_lines_once(spark):
+    docs = spark.createDataFrame([(i, f"menu\nown {i}", f"s{i}") for i in range(6)], "doc_id long, text string, source string")
+    cleaned = remove_shared_lines(docs)
+    assert "Generate" not in cleaned._jdf.queryExecution().optimizedPlan().toString()
+    assert {row.doc_id: row.text for row in cleaned.collect()} == {0: "menu\nown 0"} | {i: f"own {i}" for i in range(1, 6)}
+
+
 @pytest.mark.parametrize("hot", [0, 3000])
 def test_shards_are_equal_and_slots_gapless(spark, tmp_path, hot):
     rng = random.Random(3)
