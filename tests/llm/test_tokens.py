@@ -6,11 +6,12 @@ All texts are made up for the tests.
 import base64
 import os
 import random
+import string
 
 import pyarrow as pa
 import pytest
 import tiktoken
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from telarana.llm import vocabularies
 from telarana.llm.byte_bpe import BpeFile, ByteBpe, decode_ids, encode_text
@@ -130,3 +131,39 @@ def test_new_words_are_encoded_a_few_at_a_time(monkeypatch):
     text = " ".join(f"palabra{i}" for i in range(95))
     assert encoder.encode(pa.array([text, None, text])).to_pylist() == [library_ids(text), [], library_ids(text)]
     assert max(sizes) == 10
+
+
+def test_plain_words_go_to_the_model_alone(monkeypatch):
+    encoder, others = vocabularies.Encoder(TokenizerFile.read(WORD_BPE, by_word=True)), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda words: others.extend(words) or encode(words))
+    rng = random.Random(5)
+    letters = "".join(c for c in map(chr, range(256)) if c.isalpha())
+    plain = ["".join(rng.choices(letters, k=rng.randrange(1, 12))) + rng.choice(["", *string.punctuation]) for _ in range(3000)]
+    rest = ["H\u0331a", "it's", "a\tb", "x<|endoftext|>", "end...", "ΟΔΟΣ", "A1", "<|ENDOFTEXT|>", "'s", "a\xa0b", "\u0301e"]
+    texts = [" ".join(plain), *rest, None, "", " \n "]
+    assert encoder.encode(pa.array(texts)).to_pylist() == [library_ids(text) for text in texts]
+    assert set(others) == {"", *rest}
+
+
+def test_words_are_right_after_the_memory_was_emptied(monkeypatch):
+    monkeypatch.setattr(vocabularies, "REMEMBERED_WORDS", 3)
+    encoder = vocabularies.Encoder(TokenizerFile.read(WORD_BPE, by_word=True))
+    for text in ["uno dos tres", "dos cuatro 5", "uno cinco dos", "", "tres 5"]:
+        assert encoder.encode(pa.array([text])).to_pylist() == [library_ids(text)]
+
+
+@pytest.mark.parametrize("change", ["special string", "letters that change together", "punctuation kept"])
+def test_other_tokenizers_see_whole_words(change):
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "aeb": 1, "zAB": 2, "a.": 3}, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Punctuation()])
+    assert vocabularies.PlainWords(tokenizer).usable
+    if change == "special string":
+        tokenizer.add_special_tokens(["eb"])
+    elif change == "letters that change together":
+        tokenizer.normalizer = normalizers.Replace("AB", "zAB")
+    else:
+        tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    file = TokenizerFile(".json", tokenizer.to_str().encode(), by_word=True)
+    texts = ["aeb AB a.", "a. aeb"]
+    assert vocabularies.Encoder(file).encode(pa.array(texts)).to_pylist() == [tokenizer.encode(text).ids for text in texts]
