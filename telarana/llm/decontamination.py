@@ -47,14 +47,18 @@ _OPENERS = (
     "And|But|Or|So|Then|Than|While|Since|Because|Each|Every|All|Some|Both|One|No|Not|Is|Are|Was|Were|Do|Does|Did|Can"
 )
 
-#: Bits of the filter that spares the join all windows the benchmark cannot have. Its size is fixed.
+#: Bits of the filter that spares the join nearly all windows the benchmark does not have. Its size is fixed.
 FILTER_BITS = 1 << 22
 
+#: A window has two bits in the filter, taken from these places of its hash. With one, most that pass are not wanted.
+_FILTER_SHIFTS = (0, 32)
+
 
 def template(text: Column) -> Column:
     """The text with placeholders. White space stays, so template and text have the same words."""
-    numbers = F.regexp_replace(F.coalesce(text, F.lit("")), r"[$€£]?\p{N}++(?:[.,:/]\p{N}++)*+", NUMBER)
-    units = F.regexp_replace(numbers, rf"(?<={NUMBER}|{NUMBER}\s)(?:{_UNITS})(?![\p{{L}}\p{{N}}])", UNIT)
+    # Each pattern begins with what most characters fail at once.
+    numbers = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?=[$€£\p{N}])[$€£]?+\p{N}++(?:[.,:/]\p{N}++)*+", NUMBER)
+    units = F.regexp_replace(numbers, rf"{NUMBER}(\s?)(?:{_UNITS})(?![\p{{L}}\p{{N}}])", f"{NUMBER}$1{UNIT}")
     # A capital letter starts a name.
     return F.regexp_replace(units, rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}'-])(?!(?:{_OPENERS})(?![\p{{L}}'-]))\p{{Lu}}[\p{{Ll}}'-]*+(?!\p{{L}})", NAME)
 
@@ -73,6 +77,15 @@ def _slots(words: list[str], originals: list[str]) -> list[str | None]:
     return values[::-1]
 
 
+def _passing(hashes: np.ndarray, known: np.ndarray | None) -> np.ndarray:
+    """The places of the hashes whose bits are all set in the filter ``known``. None lets all pass."""
+    kept = np.arange(len(hashes))
+    for shift in _FILTER_SHIFTS if known is not None else ():
+        bits = (hashes[kept] >> np.uint64(shift) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+        kept = kept[(known[bits >> 3] >> (bits & 7) & 1).astype(bool)]
+    return kept
+
+
 def windows(texts: DataFrame, key: str, filters: dict[int, np.ndarray | None]) -> DataFrame:
     """Rows (key, width, window, at, slots) for the windows of ``text``.
 
@@ -85,8 +98,7 @@ def windows(texts: DataFrame, key: str, filters: dict[int, np.ndarray | None]) -
             for part in text_slices(batch["template"]):
                 for width, known in filters.items():
                     hashes, counts = shingle_hashes(part, width)
-                    place = (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
-                    kept = np.arange(len(hashes)) if known is None else np.flatnonzero(known[place >> 3] >> (place & 7) & 1)
+                    kept = _passing(hashes, known)
                     ends = np.cumsum(counts)
                     owner = np.searchsorted(ends, kept, side="right")
                     slots, last, values = [], None, []
@@ -119,7 +131,8 @@ def _filters(asked: DataFrame) -> dict[int, np.ndarray | None]:
     """For each width of the questions' windows the bits of their hashes."""
     filters = {WIDTH: np.zeros(FILTER_BITS // 8, np.uint8)}
     # At most one row per width and bit of the filter.
-    for row in asked.select("width", F.col("window").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("bit")).distinct().toLocalIterator():
+    bits = F.array(*(F.shiftright("window", shift).bitwiseAND(F.lit(FILTER_BITS - 1)) for shift in _FILTER_SHIFTS))
+    for row in asked.select("width", F.explode(bits).alias("bit")).distinct().toLocalIterator():
         filters.setdefault(row.width, np.zeros(FILTER_BITS // 8, np.uint8))[row.bit >> 3] |= 1 << (row.bit & 7)
     return filters
 

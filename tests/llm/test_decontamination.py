@@ -1,5 +1,8 @@
 """Benchmark questions in made-up documents."""
 
+from pyspark.sql import functions as F
+
+from telarana.llm import decontamination
 from telarana.llm.decontamination import find_questions
 
 QUESTION = "On his way home Tom buys 12 apples and 7 pears, then Tom gives 12 km of string to Anna and walks on"
@@ -69,6 +72,23 @@ def test_short_questions(spark):
     assert {row.doc_id: row["items"] for row in found} == {i: items for i, (_, items) in rows.items()}
 
 
+def test_few_windows_pass_that_no_question_has(spark):
+    texts = [" ".join(f"{word}{i}x".translate(str.maketrans("0123456789", "abcdefghij")) for i in range(20000)) for word in ("asked", "other")]
+    benchmark = spark.createDataFrame([(1, texts[0])], "item_id long, text string")
+    filters = decontamination._filters(decontamination._questions(benchmark))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    passed = {row.doc_id: row["count"] for row in decontamination.windows(docs, "doc_id", filters).groupBy("doc_id").count().collect()}
+    assert passed[0] == 20000 - decontamination.WIDTH + 1
+    assert passed.get(1, 0) < 20
+
+
+def test_units_after_numbers(spark):
+    number, unit = decontamination.NUMBER, decontamination.UNIT
+    rows = {"5 km and 7km": f"{number} {unit} and {number}{unit}", "5  km, 5 kmx, $3.50 %": f"{number}  km, {number} kmx, {number} {unit}", "$ 5\nh": f"$ {number}\n{unit}", "km 5": f"km {number}"}
+    made = spark.createDataFrame([(text,) for text in rows], "text string").select("text", decontamination.template(F.col("text")).alias("made"))
+    assert {row.text: row.made for row in made.collect()} == rows
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
