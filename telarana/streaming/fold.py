@@ -9,7 +9,7 @@ micro-batch that has its marker is left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,7 +20,7 @@ from telarana.operators.captures import capture_fingerprint, classify, error_rec
 from telarana.operators.extract import explode_items, kept_links, page_records
 from telarana.operators.search import build_search_index
 from telarana.plans.state import crawl_output
-from telarana.session import list_dir, path_exists, write_marker
+from telarana.session import fresh_dir, list_dir, path_exists, write_marker
 
 
 class StreamFold:
@@ -63,15 +63,15 @@ class StreamFold:
         decided = self._batches("decisions", batch_id)
         new = decided.where(F.col("batch_id") == batch_id)
         ok, gone = new.where(F.col("outcome") == "success"), F.lit(True).alias("deleted")
-        pages = page_records(ok).withColumn("deleted", F.lit(False))
-        self._write(pages.unionByName(new.where(F.col("outcome") != "success").select("url", gone), allowMissingColumns=True), "visited", batch_id)
+        self._write(page_records(new, "fetchedAt", (F.col("outcome") != "success").alias("deleted")), "visited", batch_id)
         failed = error_records(new).withColumn("deleted", F.lit(False))
         self._write(failed.unionByName(new.where(F.col("outcome") != "error").select("url", gone), allowMissingColumns=True), "errors", batch_id)
         linking = ok.where(F.col("depth") + 1 <= self.max_depth).withColumn("src", F.col("url"))
         self._write(explode_items(linking, ["src", (F.col("depth") + 1).alias("depth")], kept_links(self.all_links), "url").distinct(), "links", batch_id)
         self._write(self._frontier_rows(decided, new, self._batches("links", batch_id)), "frontier", batch_id)
         if self.index:
-            self._write(build_search_index(page_records(ok)), "postings", batch_id)
+            pages = self._batches("visited", batch_id).where((F.col("batch_id") == batch_id) & ~F.col("deleted"))
+            self._write(build_search_index(pages), "postings", batch_id)
         write_marker(self.spark, f"{self.root}/_finished/{batch_id}", "")
 
     def _decide(self, batch: DataFrame, batch_id: int) -> None:
@@ -136,10 +136,17 @@ class StreamFold:
         A page's terms are those written with its newest record, so an update withdraws the earlier ones.
         """
         first = self.spark.read.schema(schemas.POSTINGS).parquet(f"{self.root}/first_postings")
-        newest, rows = self._newest("visited"), self._batches("postings", self.last_batch())
-        if newest is None:
+        last = self.last_batch()
+        pages, rows = self._batches("visited", last), self._batches("postings", last)
+        if pages is None:
             return first
-        current = rows.join(newest.where("not deleted").select("url", "batch_id"), ["url", "batch_id"], "left_semi")
+        newest = F.max("batch_id").over(Window.partitionBy("url"))
+        replaced = pages.select("url", "batch_id", newest.alias("newest")).where("batch_id < newest").select("url", "batch_id")
+        # Stored, so that Spark knows their size: while they are few, it drops their terms without a shuffle of all postings.
+        path = fresh_dir(self.spark, "replaced_pages")
+        replaced.write.parquet(path)
+        replaced = self.spark.read.schema(replaced.schema).parquet(path)
+        current = rows.where(F.col("url").isNotNull()).join(replaced, ["url", "batch_id"], "left_anti")
         return first.unionByName(current.select(*first.columns))
 
     # -- running -----------------------------------------------------------

@@ -222,3 +222,16 @@ def test_newer_failures_withdraw_pages_their_terms_and_links(spark):
         fold.fold(spark.createDataFrame([row], schemas.RESPONSES), number)
         assert {row.url: row.state for row in fold.output().collect()} == state
         assert {row.term for row in fold.postings().collect()} - {"x"} == terms
+
+
+def test_reading_postings_leaves_out_page_texts_and_pages_without_url(spark):
+    empty = [spark.createDataFrame([], schema) for schema in (schemas.FRONTIER, schemas.VISITED, schemas.ERRORS)]
+    fold = sc.StreamFold(spark, f"{fresh_dir(spark, 'test_read_postings')}/state", *empty, index=True)
+    spark.createDataFrame([], schemas.POSTINGS).write.parquet(f"{fold.root}/first_postings")
+    # Made-up captures: every row comes twice, one has no URL, and one page is captured again later.
+    for number, pages in enumerate([{"http://a.test/": b"<p>ciudad", "http://b.test/": b"<p>playa", None: b"<p>monte"}, {"http://a.test/": b"<p>mar"}]):
+        rows = [(url, 200, None, body, None, None, dt.datetime(2026, 3, 1 + number)) for url, body in pages.items()]
+        fold.fold(spark.createDataFrame(rows * 2, schemas.RESPONSES), number)
+    found = fold.postings()
+    assert sorted(map(tuple, found.collect())) == [("mar", "http://a.test/", 1), ("play", "http://b.test/", 1)]
+    assert "content" not in found._jdf.queryExecution().toString()
