Secrets: fold case once instead of in every pattern

Symptom: op12_secret_scan spent most of its computing time in Python, though few texts hold words such as "token" or "password".
Evidence: Two patterns that ignored case took 8.9 of 9.7 CPU seconds over 8,000 texts; Python tries such patterns at every character.
Fix: Put A to Z of each text in lower case once, with all characters in their places, and look for plain lower-case words. The spans stay the same.
Effect: at 0.6 GB of input CPU 517 -> 376 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 3529 -> 1967 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 55 -> 29 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 290 -> 222 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "novel")
 
-#: Strict patterns, each with the group that must be long and its least length.
+#: Strict patterns, each with the group that must be long and its least length. The first is for folded texts.
 STRICT = (
-    (re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 2, 12),
+    (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)"""), 2, 12),
     # Of a run of letters that is too short, no later part is long enough either.
     (re.compile(r"AKIA[A-Z0-9]{14,}"), 0, 18),
     (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 )
 
-#: Words after which a secret may follow on the same line.
-_CUES = re.compile(r"(?ai:pass(?:word|wd|phrase|code)|pwd|secret|token|api.?key|access.?key|private.?key|credentials?|bearer|authorization)")
+#: Words after which a secret may follow on the same line, in folded texts.
+_CUES = re.compile(r"pass(?:word|wd|phrase|code)|pwd|secret|token|api.?key|access.?key|private.?key|credentials?|bearer|authorization")
 LEAST_LENGTH = 12
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=!@#$%^&*~.-]{{{LEAST_LENGTH},}}")
 
@@ -83,11 +83,19 @@ class NoveltyMeter:
         return (self._size(around + text[start:end]) - self._size(around)) / (end - start)
 
 
-def _strict_spans(text: str) -> list[tuple[int, int, int]]:
+def folded(text: str) -> str:
+    """The text with A to Z in lower case and all characters in their places.
+
+    Patterns that ignore case try every place of a text, which takes several times as long.
+    """
+    return text.encode().lower().decode()
+
+
+def _strict_spans(text: str, in_lower: str) -> list[tuple[int, int, int]]:
     return [
         (match.start(), kind, match.end())
         for kind, (pattern, group, least) in enumerate(STRICT)
-        for match in pattern.finditer(text)
+        for match in pattern.finditer(in_lower if KINDS[kind] == "assign" else text)
         if match.end(group) - match.start(group) >= least
     ]
 
@@ -99,10 +107,11 @@ def _is_mixed(value: str) -> bool:
 
 def secret_spans(text: str, meter: NoveltyMeter) -> list[tuple[int, int, int]]:
     """Spans (start, place of the kind in ``KINDS``, end) of a text, in this order."""
-    spans = _strict_spans(text)
+    in_lower = folded(text)
+    spans = _strict_spans(text, in_lower)
     taken = sorted((start, end) for start, _, end in spans)
     added, done, at = [], 0, 0
-    for cue in _CUES.finditer(text):
+    for cue in _CUES.finditer(in_lower):
         line_end = text.find("\n", cue.end(), cue.end() + REACH)
         last = line_end if line_end >= 0 else cue.end() + REACH
         done = max(done, cue.end())
