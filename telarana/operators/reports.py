Capture log checks: find problem rows in one pass

Symptom: validate_capture_log read the whole capture log four times: for the quarantine, for the clean table, and twice for its result.
Evidence: Over 0.09 GB it read 208,000 rows of a log with 52,000, and looked for broken rows twice.
Fix: Find broken rows and extra copies together, store these few rows, and take both the quarantine and the result from them. The clean table is made as before.
Effect: at 1 GB of input CPU 248 -> 221 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.73 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 792 -> 688 s, shuffle 8.87 -> 8.87 GB, spill 0.00 -> 0.00 GB, read 20.67 -> 10.34 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 304 -> 304 MB; with hot keys, at 1 GB of input CPU 253 -> 258 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 1.73 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -257,23 +257,21 @@ def capture_problems(captures: DataFrame) -> DataFrame:
     return captures.withColumn("problem", problem)
 
 
-def validate_capture_log(checked: DataFrame) -> DataFrame:
+def validate_capture_log(checked: DataFrame, *more: str) -> DataFrame:
     """Rows breaking a rule, and the second and later copies of clean rows.
 
-    ``checked`` is ``capture_problems(captures)``.  Copies are counted per
-    exact row identity, and ``count - 1`` duplicate rows are emitted.
+    ``checked`` is ``capture_problems(captures)``.  Copies are counted per exact
+    row identity, and ``count - 1`` duplicate rows are emitted.  ``url``,
+    ``fetchedAt`` and ``problem`` are followed by the columns ``more`` of the
+    captures; of them, a duplicate row has no ``body``, so that the bodies of
+    clean rows are not shuffled.
     """
-    broken = checked.where(F.col("problem").isNotNull()).select("url", "fetchedAt", "problem")
-    copies = (
-        capture_identity(checked.where(F.col("problem").isNull()))
-        .groupBy(*IDENTITY)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    duplicates = copies.select(
-        "url", "fetchedAt", F.explode(F.array_repeat(F.lit("duplicate_row"), (F.col("copies") - 1).cast("int"))).alias("problem")
-    )
-    return broken.unionByName(duplicates)
+    broken = F.col("problem").isNotNull()
+    kept = capture_identity(checked).withColumn("body", F.when(broken, F.col("body")))
+    copies = kept.groupBy(*IDENTITY, "body", "problem").agg(F.count(F.lit(1)).alias("copies"))
+    reported = F.when(broken, F.col("copies")).otherwise(F.col("copies") - 1)
+    problem = F.coalesce("problem", F.lit("duplicate_row"))
+    return copies.where(reported > 0).select("url", "fetchedAt", F.explode(F.array_repeat(problem, reported.cast("int"))).alias("problem"), *more)
 
 
 def clean_captures(checked: DataFrame) -> DataFrame:

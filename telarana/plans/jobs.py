@@ -282,9 +282,12 @@ def validate_capture_log(spark, folder):
     """Problem rows; writes the quarantine and the clean capture table."""
     out = fresh_dir(spark, "validate_capture_log")
     checked = reports.capture_problems(_t(spark, folder, "capture_log"))
-    checked.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    # Stored, because the quarantine and the result both need these few rows of the log.
+    reports.validate_capture_log(checked, "status", "charset", "body", "failure", "message").write.parquet(f"{out}/problems")
+    found = spark.read.parquet(f"{out}/problems")
+    found.where(F.col("problem") != "duplicate_row").select(*checked.columns).write.mode("overwrite").parquet(f"{out}/quarantine")
     reports.clean_captures(checked).write.mode("overwrite").parquet(f"{out}/clean")
-    return reports.validate_capture_log(checked)
+    return found.select("url", "fetchedAt", "problem")
 
 
 def validate_crawl_state(spark, folder):

@@ -1,14 +1,17 @@
 """Reports without SQL, checked against brute-force Python over collected rows."""
 
+import datetime as dt
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
+from telarana import schemas
 from telarana.functions.html import parse_page
 from telarana.operators import captures as cap
 from telarana.plans import jobs
+from telarana.session import fresh_dir
 from telarana.sources.tables import read_table
 
 URI = re.compile(r"(?s)^(?:([A-Za-z][A-Za-z0-9+.-]*):)?(?://([^/?#]*))?([^?#]*)")
@@ -98,3 +101,33 @@ def test_seed_reachability_breadth_first(spark, folder):
     want = sorted((u, h, u in links) for u, h in hops.items())
     got = sorted(tuple(r) for r in jobs.seed_reachability(spark, folder).collect())
     assert got == want
+
+
+def test_captures_are_checked_once_for_the_problems_and_the_quarantine(spark, monkeypatch):
+    day = dt.datetime(2026, 3, 1)
+    # Made-up captures: broken ones with and without a body, and clean ones, some of them several times.
+    broken = {
+        ("http://a.test/", None, None, b"x", None, None, day): ("no_outcome", 2),
+        (None, 200, None, None, "timeout", None, None): ("two_outcomes", 1),
+        ("http://b.test/", None, None, b"", "URLError", "refused", day): ("body_without_response", 3),
+    }
+    clean = {("http://a.test/", 200, None, b"x", None, None, day): 3, ("http://a.test/", 200, None, b"y", None, None, day): 1, (None, 404, "utf-8", None, None, None, None): 2}
+    root = fresh_dir(spark, "test_validated")
+    monkeypatch.setattr(jobs, "fresh_dir", lambda spark, name: f"{root}/{name}")
+    rows = [row for row, (_, n) in broken.items() for _ in range(n)] + [row for row, n in clean.items() for _ in range(n)]
+    spark.createDataFrame(rows, schemas.RESPONSES).write.parquet(f"{root}/capture_log.parquet")
+    found = jobs.validate_capture_log(spark, root)
+
+    plain = lambda row: tuple(bytes(v) if isinstance(v, bytearray) else v for v in row)
+    stored = lambda name, *columns: Counter(map(plain, spark.read.parquet(f"{root}/validate_capture_log/{name}").select(*columns).collect()))
+    want = Counter({(row[0], row[-1], problem): n for row, (problem, n) in broken.items()})
+    want.update({("http://a.test/", day, "duplicate_row"): 2, (None, None, "duplicate_row"): 1})
+    assert Counter(map(tuple, found.collect())) == want
+    assert stored("quarantine", *schemas.RESPONSES.names, "problem") == {(*row, problem): n for row, (problem, n) in broken.items()}
+    assert stored("clean", *schemas.RESPONSES.names) == dict.fromkeys(clean, 1)
+    assert not any("capture_log.parquet" in file for file in found.inputFiles())
+
+    empty = f"{root}/empty"
+    spark.createDataFrame([], schemas.RESPONSES).write.parquet(f"{empty}/capture_log.parquet")
+    monkeypatch.setattr(jobs, "fresh_dir", lambda spark, name: f"{empty}/{name}")
+    assert jobs.validate_capture_log(spark, empty).collect() == []
